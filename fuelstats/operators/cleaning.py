@@ -4,9 +4,11 @@
 missing value. In a typed table they are ordinary text, and only null and NaN are missing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
 from fuelstats.functions import cells, economy
 from fuelstats.schema import (
@@ -24,6 +26,11 @@ def clean(ratings: DataFrame, null_tokens: bool = True) -> DataFrame:
 
     Equal ratings all stay, since they are separate tests. Extra columns follow the standard ones.
     """
+    require_columns(ratings)
+    # Numbers that need no parsing are checked as they are stored, so that the scan can do it.
+    typed = [name for name in NUMBER_COLUMNS if _is_number(ratings.schema[name])]
+    if typed:
+        ratings = ratings.where(_within_ranges(typed))
     return keep_valid(normalize(ratings, null_tokens))
 
 
@@ -95,8 +102,12 @@ def _is_text(field: StructField) -> bool:
     return isinstance(field.dataType, StringType)
 
 
-def _within_ranges() -> Column:
-    checks = (f"{name} BETWEEN {low}D AND {high}D" for name, (low, high) in VALID_RANGES.items())
+def _is_number(field: StructField) -> bool:
+    return isinstance(field.dataType, NumericType)
+
+
+def _within_ranges(names: Sequence[str] = NUMBER_COLUMNS) -> Column:
+    checks = ("{} BETWEEN {}D AND {}D".format(name, *VALID_RANGES[name]) for name in names)
     return F.expr(" AND ".join(checks))
 
 

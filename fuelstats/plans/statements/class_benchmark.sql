@@ -10,9 +10,11 @@ WITH classes AS (
     SELECT *, dense_rank() OVER (PARTITION BY shelf ORDER BY score DESC) AS rank_on_shelf
     FROM (SELECT *, round(mpg, 9) AS score, floor(score * 1000) AS shelf FROM classes)
 ), shelves AS (
-    SELECT shelf, sum(max(rank_on_shelf)) OVER (ORDER BY shelf DESC) - max(rank_on_shelf) AS ahead
-    FROM shelved
-    GROUP BY shelf
+    -- Reading whole rows here lets Spark reuse the shuffle of `shelved` instead of scanning again.
+    SELECT shelf, sum(ranks) OVER (ORDER BY shelf DESC) - ranks AS ahead
+    FROM (SELECT shelf, max_by(struct(*), rank_on_shelf).rank_on_shelf AS ranks
+          FROM shelved
+          GROUP BY shelf)
 )
 SELECT class,
        observations,

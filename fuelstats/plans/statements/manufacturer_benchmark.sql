@@ -16,9 +16,9 @@ WITH model_years AS (
     SELECT *, rank() OVER (PARTITION BY shelf ORDER BY score DESC) AS rank_on_shelf
     FROM (SELECT *, round(mpg, 9) AS score, floor(score * 1000) AS shelf FROM manufacturers)
 ), shelves AS (
-    SELECT shelf, sum(count(*)) OVER (ORDER BY shelf DESC) - count(*) AS ahead
-    FROM shelved
-    GROUP BY shelf
+    -- Reading whole rows here lets Spark reuse the shuffle of `shelved` instead of scanning again.
+    SELECT shelf, sum(ranks) OVER (ORDER BY shelf DESC) - ranks AS ahead
+    FROM (SELECT shelf, count(DISTINCT struct(*)) AS ranks FROM shelved GROUP BY shelf)
 )
 SELECT manufacturer,
        distinct_models,

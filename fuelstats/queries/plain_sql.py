@@ -31,6 +31,10 @@ FRAGMENTS = {
         try_cast(regexp_extract({_NUMBERS}, {_NUMERAL}, 1) AS DOUBLE),
         len(list_filter([manufacturer, model, displ, year, cyl, trans, drv, cty, hwy, fl, class],
                         lambda cell: cell IS NULL OR cell IN {_NULL_TOKENS})) AS null_cells""",
+    # NaN is found by its text: comparisons may be settled from Parquet statistics, which omit NaN.
+    "typed_cells": f"""
+        regexp_replace({_TEXTS}, {_PADDING}, '', 'g'),
+        try_cast(nullif({_NUMBERS}::VARCHAR, 'nan') AS DOUBLE)""",
     "in_range": """
         coalesce(displ BETWEEN 0.5 AND 10 AND year BETWEEN 1980 AND 2030 AND cyl BETWEEN 2 AND 16
                  AND cty BETWEEN 5 AND 100 AND hwy BETWEEN 5 AND 100, false)""",

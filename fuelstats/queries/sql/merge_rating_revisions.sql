@@ -1,8 +1,6 @@
 WITH winners AS (
-    SELECT config_id, revision_id, change_kind,
-           regexp_replace($texts, $padding, '', 'g'),
-           displ, year, cyl, cty, hwy
-    FROM rating_revisions
+    SELECT *
+    FROM (SELECT config_id, revision_id, revised_at, change_kind, $typed_cells FROM rating_revisions)
     WHERE change_kind = 'delete' OR $in_range
     QUALIFY row_number() OVER (PARTITION BY config_id ORDER BY revised_at DESC, revision_id DESC) = 1
 )

@@ -1,3 +1,2 @@
-SELECT config_id, regexp_replace($texts, $padding, '', 'g'),
-       try_cast(nullif($numbers::VARCHAR, 'nan') AS DOUBLE), remarks, $in_range AS is_valid
-FROM rating_history
+SELECT *, $in_range AS is_valid
+FROM (SELECT config_id, $typed_cells, remarks FROM rating_history)

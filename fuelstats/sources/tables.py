@@ -75,4 +75,11 @@ def publish_table(vehicles: DataFrame, path: str, name: str) -> DataFrame:
         "year", "class", "manufacturer"
     )
     replacing(clustered).saveAsTable(name, format="parquet", partitionBy="year", path=path)
+    # A view from open_table would hide the new table and go on listing the old files.
+    vehicles.sparkSession.catalog.dropTempView(name)
     return vehicles.sparkSession.table(name)
+
+
+def open_table(spark: SparkSession, path: str, name: str) -> None:
+    """Make a table that another session published at ``path`` readable here by ``name``."""
+    read_table(spark, path).createOrReplaceTempView(name)
