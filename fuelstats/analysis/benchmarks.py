@@ -19,19 +19,12 @@ from fuelstats.analysis.model_years import (
 from fuelstats.errors import UnsuitableDataError
 from fuelstats.functions import economy
 from fuelstats.functions.numeric import denoised
-from fuelstats.operators.distribution import (
-    WEIGHT,
-    Distribution,
-    Quantile,
-    count_rows,
-    mean,
-    median,
-    summarize,
-    tally,
-)
+from fuelstats.operators.distribution import Distribution, median, summarize
 from fuelstats.operators.groups import Groups
 from fuelstats.operators.joins import side_by_side
 from fuelstats.operators.ordering import Ties, with_position, with_rank
+from fuelstats.operators.selection import Quantile
+from fuelstats.operators.tally import WEIGHT, count_rows, mean, tally
 from fuelstats.schema import FUEL_INTENSITY, MODEL, MODEL_YEAR
 from fuelstats.workspace import checkpoint
 

@@ -7,19 +7,12 @@ from fuelstats.analysis.model_years import model_year_mpg
 from fuelstats.analysis.pairing import Years, comparison_years, in_year, no_pairs_error, pair_models
 from fuelstats.functions.numeric import round_half_even
 from fuelstats.operators.bootstrap import DEFAULT_BOOTSTRAP, Bootstrap
-from fuelstats.operators.distribution import (
-    Distribution,
-    Quantile,
-    count_rows,
-    count_where,
-    mean,
-    median,
-    summarize,
-    tally,
-)
+from fuelstats.operators.distribution import Distribution, median, summarize
 from fuelstats.operators.joins import side_by_side, stack
+from fuelstats.operators.selection import Quantile
 from fuelstats.operators.shift import hodges_lehmann
 from fuelstats.operators.signed_rank import signed_rank_test
+from fuelstats.operators.tally import count_rows, count_where, mean, tally
 from fuelstats.schema import FUEL_INTENSITY, MODEL, MODEL_YEAR
 from fuelstats.sources.literal import literal_table
 from fuelstats.workspace import checkpoint
@@ -85,9 +78,9 @@ def paired_comparison(
 
 def compare_two_years(vehicles: DataFrame, bootstrap: Bootstrap = DEFAULT_BOOTSTRAP) -> DataFrame:
     """:func:`paired_comparison` of ratings that must hold exactly two years, in one scan."""
-    ratings = checkpoint(tally(vehicles, [*MODEL_YEAR, "combined_mpg"]))
-    years = comparison_years(ratings)
-    return paired_comparison(model_year_mpg(ratings), years, bootstrap)
+    # Ratings without a name pair with nothing, but their year counts.
+    groups = checkpoint(summarize(vehicles, MODEL_YEAR, median_combined_mpg=median("combined_mpg")))
+    return paired_comparison(groups.dropna(subset=MODEL), comparison_years(groups), bootstrap)
 
 
 def bootstrap_medians(pairs: DataFrame, bootstrap: Bootstrap = DEFAULT_BOOTSTRAP) -> DataFrame:
@@ -159,13 +152,14 @@ def describe_pairs(pairs: DataFrame, years: Years) -> DataFrame:
 
 def paired_vs_pooled_change(vehicles: DataFrame, years: Years) -> DataFrame:
     """One row with the within-model change beside what three unpaired comparisons suggest."""
-    ratings = checkpoint(tally(years.restrict(vehicles), [*MODEL_YEAR, "combined_mpg"]))
-    model_years = checkpoint(model_year_mpg(ratings))
+    ratings = Distribution.of(years.restrict(vehicles), MODEL_YEAR, ["combined_mpg"])
+    medians = ratings.summarize(median_combined_mpg=median("combined_mpg"))
+    model_years = checkpoint(medians.dropna(subset=MODEL))
     pairs = pair_models(model_years, years).withColumn("year", F.lit(years.newer))
     grains = {
         "pair": (pairs, "change_mpg"),
         "model": (model_years, "median_combined_mpg"),
-        "configuration": (ratings, "combined_mpg"),
+        "configuration": (ratings.counts, "combined_mpg"),
     }
     values = stack(
         tally(rows, [F.lit(grain).alias("grain"), "year", F.col(column).alias("value")])

@@ -7,11 +7,13 @@ from fuelstats.analysis.change import change_summary, changes_of, summary_with_t
 from fuelstats.analysis.model_years import MIN_MODELS, model_year_mpg, qualifying_manufacturers
 from fuelstats.functions.economy import EFFICIENCY_BANDS
 from fuelstats.functions.numeric import NOISE, denoised
-from fuelstats.operators.distribution import Quantile, count_rows, median, summarize
+from fuelstats.operators.distribution import median, summarize
 from fuelstats.operators.fixed_effects import period_effects
 from fuelstats.operators.groups import Groups
 from fuelstats.operators.joins import join_lookup
 from fuelstats.operators.ordering import with_rank
+from fuelstats.operators.selection import Quantile
+from fuelstats.operators.tally import count_rows
 from fuelstats.schema import MODEL, MODEL_YEARS
 from fuelstats.workspace import checkpoint
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from fuelstats.analysis.model_years import MEDIAN_NAMES, model_year_medians
 from fuelstats.functions.economy import EFFICIENCY_BANDS, efficiency_band
-from fuelstats.operators.distribution import WEIGHT, count_where, tally
 from fuelstats.operators.joins import join_lookup, stack
 from fuelstats.operators.kmeans import refine_clusters, standardized
+from fuelstats.operators.tally import WEIGHT, count_where, tally
 from fuelstats.schema import MODEL, MODEL_YEAR, VALID_RANGES
 from fuelstats.workspace import checkpoint
 
@@ -21,8 +21,9 @@ HOLDOUT_DIVISOR = 5
 
 _SEGMENT_MEASURES = ("displ", "cty", "hwy")
 
+# What the regression knows of a configuration. Codes are hashed, so their number needs no limit.
+_NUMBERS = ("displ", "log_displ", "year", "cyl")
 _CODES = ("trans", "drv", "fl", "class")
-_SPECIFICATION = (*MODEL, "displ", "year", "cyl", *_CODES)
 _CODE_BUCKETS = 256
 
 
@@ -55,17 +56,17 @@ def predict_highway_mpg(training: DataFrame, targets: DataFrame) -> DataFrame:
     training residual, shrunk towards 0 where it has few ratings; an unseen model gets none.
     Without training rows there are no predictions.
     """
-    training = checkpoint(_with_features(training.select(*_SPECIFICATION, F.log("hwy").alias("y"))))
-    if training.isEmpty():
+    training = _with_features(training).withColumn("y", F.log("hwy"))
+    specifications = checkpoint(tally(training, [*_NUMBERS, *_CODES], F.avg("y").alias("y")))
+    if specifications.isEmpty():
         return targets.withColumn("predicted_hwy", F.lit(None).cast("double")).where(F.lit(False))
-    numbers = ["displ", "log_displ", "year", "cyl"]
     regression = Pipeline(
         stages=[
             FeatureHasher(inputCols=list(_CODES), outputCol="codes", numFeatures=_CODE_BUCKETS),
-            VectorAssembler(inputCols=[*numbers, "codes"], outputCol="features"),
-            LinearRegression(labelCol="y", predictionCol="fit", solver="normal", regParam=1e-4),
+            VectorAssembler(inputCols=[*_NUMBERS, "codes"], outputCol="features"),
+            LinearRegression(labelCol="y", weightCol=WEIGHT, predictionCol="fit", regParam=1e-4),
         ]
-    ).fit(training)
+    ).fit(specifications)
 
     # Targets add no residual, but count towards the size of their model's key in the join.
     residuals = regression.transform(training).selectExpr(*MODEL, "y - fit AS residual")

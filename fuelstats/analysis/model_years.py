@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fuelstats.operators.distribution import count_rows, median, summarize
+from fuelstats.operators.distribution import median, summarize
+from fuelstats.operators.tally import count_rows
 from fuelstats.schema import FUEL_INTENSITY, MODEL, MODEL_YEAR
 
 # Each measure of a configuration, and the name of its median.

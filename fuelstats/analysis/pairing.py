@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fuelstats.errors import UnsuitableDataError
 from fuelstats.functions.economy import efficiency_band
-from fuelstats.operators.distribution import total
+from fuelstats.operators.tally import total
 from fuelstats.schema import MODEL
 from fuelstats.workspace import checkpoint
 

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fuelstats.operators.distribution import total
 from fuelstats.operators.joins import stack
+from fuelstats.operators.tally import total
 from fuelstats.schema import MODEL, RATING_COLUMNS
 from fuelstats.workspace import checkpoint
 

@@ -88,7 +88,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     if query is None:
         raise InputError(f"There is no query {options.name}; see the command 'list'")
     stores = "output_dir" in inspect.signature(query).parameters
-    result = query(spark, options.data_dir, **({"output_dir": options.output_dir} if stores else {}))
+    arguments = {"output_dir": options.output_dir} if stores else {}
+    result = query(spark, options.data_dir, **arguments)
     _show(options.name, tables.write_dataset(result, options.save) if options.save else result)
 
 
@@ -114,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     analyze.add_argument("--seed", type=int, default=DEFAULT_BOOTSTRAP.seed)
     analyze.add_argument("--min-models", type=int, default=MIN_MODELS)
     sql = command("sql", _sql, "analysis_dir", "report_dir")
-    sql.add_argument("files", nargs="+", type=Path, help="one statement each, after a title comment")
+    sql.add_argument("files", nargs="+", type=Path, help="one statement each, titled by comment")
     command("review", _review, "analysis_dir")
     command("ingest", _ingest, "csv_dir", "output_dir")
     query = command("query", _query, "name", "data_dir")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelstats.functions import draws
-from fuelstats.operators.distribution import Distribution, count_rows
+from fuelstats.operators.distribution import Distribution
+from fuelstats.operators.tally import count_rows
 
 # The replicates of a group are drawn in runs of this length, which are spread over the tasks.
 _RUN_LENGTH = 500

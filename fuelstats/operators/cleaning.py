@@ -20,6 +20,8 @@ from fuelstats.schema import (
     require_columns,
 )
 
+_NUMBER = "_number_"
+
 
 def clean(ratings: DataFrame, null_tokens: bool = True) -> DataFrame:
     """The valid ratings, normalised and with their derived measures.
@@ -37,24 +39,15 @@ def clean(ratings: DataFrame, null_tokens: bool = True) -> DataFrame:
 def normalize(ratings: DataFrame, null_tokens: bool = True) -> DataFrame:
     """Make missing cells null, strip the text columns and read the numbers as doubles."""
     require_columns(ratings)
-    fields = ratings.schema.fields
-    spelled = [f.name for f in fields if f.name in NUMBER_COLUMNS and _is_text(f)]
-    if spelled:
-        # A filter is not pushed through a generator. Were this a projection, each comparison of
-        # the range check would be given its own copy of the parsing.
-        numbers = F.struct(*(cells.parsed_number(name).alias(name) for name in spelled))
-        others = [cells.quoted(f.name) for f in fields if f.name not in spelled]
-        ratings = ratings.select(*others, F.inline(F.array(numbers)))
-
-    def normalized(field: StructField) -> Column | str:
-        if field.name in spelled:
-            return field.name
+
+    def normalized(field: StructField) -> Column:
+        if field.name in NUMBER_COLUMNS:
+            return F.col(_NUMBER + field.name)
         if field.name in TEXT_COLUMNS:
-            return cells.stripped(field.name, null_tokens).alias(field.name)
-        value = present_value(field, null_tokens)
-        return (value.cast("double") if field.name in NUMBER_COLUMNS else value).alias(field.name)
+            return cells.stripped(field.name, null_tokens)
+        return present_value(field, null_tokens)
 
-    return ratings.select(*map(normalized, fields))
+    return _with_numbers(ratings).select(*(normalized(f).alias(f.name) for f in ratings.schema))
 
 
 def keep_valid(normalized: DataFrame) -> DataFrame:
@@ -86,7 +79,11 @@ def rejected(ratings: DataFrame, null_tokens: bool = True) -> DataFrame:
     """
     require_columns(ratings)
     faults = [_fault(ratings.schema[name], null_tokens) for name in NUMBER_COLUMNS]
-    return ratings.withColumn("reasons", F.concat_ws(",", *faults)).where(F.col("reasons") != "")
+    return (
+        _with_numbers(ratings)
+        .where(~F.coalesce(_within_ranges(prefix=_NUMBER), F.lit(False)))
+        .select(*map(cells.quoted, ratings.columns), F.concat_ws(",", *faults).alias("reasons"))
+    )
 
 
 def present_value(field: StructField, null_tokens: bool) -> Column:
@@ -106,18 +103,31 @@ def _is_number(field: StructField) -> bool:
     return isinstance(field.dataType, NumericType)
 
 
-def _within_ranges(names: Sequence[str] = NUMBER_COLUMNS) -> Column:
-    checks = ("{} BETWEEN {}D AND {}D".format(name, *VALID_RANGES[name]) for name in names)
+def _with_numbers(ratings: DataFrame) -> DataFrame:
+    """Add the five numbers as doubles, named with the prefix ``_NUMBER``."""
+    parsed, converted = [], []
+    for name in NUMBER_COLUMNS:
+        field = ratings.schema[name]
+        if _is_text(field):
+            parsed.append(cells.parsed_number(name).alias(_NUMBER + name))
+        else:
+            converted.append(present_value(field, False).cast("double").alias(_NUMBER + name))
+    # A filter is not pushed through a generator. Were the parsing a plain projection, each
+    # comparison of the range check would be given its own copy of it.
+    once = [F.inline(F.array(F.struct(*parsed)))] if parsed else []
+    return ratings.select("*", *converted, *once)
+
+
+def _within_ranges(names: Sequence[str] = NUMBER_COLUMNS, prefix: str = "") -> Column:
+    checks = ("{} BETWEEN {}D AND {}D".format(prefix + n, *VALID_RANGES[n]) for n in names)
     return F.expr(" AND ".join(checks))
 
 
 def _fault(field: StructField, null_tokens: bool) -> Column:
     name = field.name
-    given = present_value(field, null_tokens)
-    number = cells.parsed_number(name) if _is_text(field) else given
     return (
-        F.when(number.between(*VALID_RANGES[name]), None)
-        .when(given.isNull(), f"{name}:missing")
-        .when(number.isNull(), f"{name}:unparsable")
+        F.when(_within_ranges([name], _NUMBER), None)
+        .when(present_value(field, null_tokens).isNull(), f"{name}:missing")
+        .when(F.isnull(_NUMBER + name), f"{name}:unparsable")
         .otherwise(f"{name}:out_of_range")
     )

@@ -1,32 +1,21 @@
 """Exact medians, quantiles and order statistics for groups of any size.
 
-Rows are first reduced to a count per distinct value. That aggregation combines on the map side and
-has the value in its shuffle key, so a group with a third of all rows is spread over the cluster
-and shrinks to its distinct values before any task sees it whole. If even those are too many for a
-task, their quantiles come from a distributed sort.
+Rows are first reduced to a tally. Spark's percentile aggregate finishes the groups that then fit in
+a task, and :mod:`fuelstats.operators.selection` the others.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fuelstats.operators.groups import Groups, max_group_rows
+from fuelstats.operators.groups import Groups, group_hash, max_group_rows
 from fuelstats.operators.joins import side_by_side, stack
-from fuelstats.operators.ordering import GROUP_WEIGHT, WEIGHT_BEFORE, with_running_total
-
-# In a tally, the number of input rows that a row stands for.
-WEIGHT = "_weight"
-
-
-@dataclass(frozen=True)
-class Quantile:
-    """The value at position ``probability * (n - 1)`` of a sorted column, linearly interpolated."""
-
-    column: str
-    probability: float
+from fuelstats.operators.ordering import WEIGHT_BEFORE, with_running_total
+from fuelstats.operators.selection import Quantile, select_quantiles
+from fuelstats.operators.tally import WEIGHT, count_rows, tally
 
 
 def median(column: str) -> Quantile:
@@ -34,33 +23,6 @@ def median(column: str) -> Quantile:
     return Quantile(column, 0.5)
 
 
-def total(value: Column | str) -> Column:
-    """A sum that is 0, not null, over no rows."""
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
-def count_rows() -> Column:
-    """The number of input rows behind a tally."""
-    return total(WEIGHT)
-
-
-def count_where(condition: Column) -> Column:
-    """The number of input rows behind a tally that meet ``condition``."""
-    return total(F.when(condition, F.col(WEIGHT)))
-
-
-def mean(value: Column | str) -> Column:
-    """The mean of a never-null value over the input rows behind a tally."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.sum(value * F.col(WEIGHT)) / F.sum(WEIGHT)
-
-
-def tally(rows: DataFrame, columns: Sequence[Column | str], *partials: Column) -> DataFrame:
-    """Count the rows per distinct value of ``columns``. The rows may be a finer tally."""
-    weight = F.sum(WEIGHT) if WEIGHT in rows.columns else F.count("*")
-    return rows.groupBy(*columns).agg(weight.alias(WEIGHT), *partials)
-
-
 @dataclass(frozen=True)
 class Distribution:
     """How often each value of some numeric columns occurs in each group."""
@@ -93,17 +55,20 @@ class Distribution:
         keys = self.keys
 
         def in_one_task(counts: DataFrame) -> DataFrame:
-            # A tally is split by value, which leaves a partial aggregation nothing to combine.
-            whole_groups = counts.repartition(*keys) if keys else counts
             aggregates = (_as_aggregate(output).alias(name) for name, output in outputs.items())
-            return whole_groups.groupBy(*keys).agg(*aggregates)
+            if not keys:
+                return counts.agg(*aggregates)
+            # A tally is split by value, which leaves a partial aggregation nothing to combine, so
+            # it is shuffled first. Spark then sorts by the keys, and a leading hash speeds that up.
+            whole_groups = counts.withColumn("_hash", group_hash(keys)).repartition("_hash")
+            return whole_groups.groupBy("_hash", *keys).agg(*aggregates).drop("_hash")
 
         def distributed(counts: DataFrame) -> DataFrame:
             quantiles = {name: q for name, q in outputs.items() if isinstance(q, Quantile)}
-            others = [output.alias(name) for name, output in outputs.items() if name not in quantiles]
+            others = [outputs[name].alias(name) for name in outputs if name not in quantiles]
             parts = [counts.groupBy(*keys).agg(count_rows().alias(WEIGHT), *others)]
             if quantiles:
-                parts.append(_quantiles_by_sorting(counts, keys, quantiles))
+                parts.append(select_quantiles(counts, keys, quantiles))
             return side_by_side(*parts, keys=keys).select(*keys, *outputs)
 
         return self.groups.apply(in_one_task, distributed)
@@ -151,25 +116,3 @@ def _as_aggregate(output: Quantile | Column) -> Column:
     if isinstance(output, Quantile):
         return F.percentile(output.column, output.probability, F.col(WEIGHT))
     return output
-
-
-def _quantiles_by_sorting(
-    counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]
-) -> DataFrame:
-    """Number the values of each column in order, and pick the two around each wanted position."""
-    columns = sorted({quantile.column for quantile in quantiles.values()})
-    series = [*keys, "_column"]
-    values = counts.unpivot([*keys, WEIGHT], columns, "_column", "_value").dropna(subset="_value")
-    groups = Groups.of(tally(values, [*series, "_value"]), series)
-    placed = with_running_total(groups, ["_value"], F.col(WEIGHT))
-
-    def interpolated(quantile: Quantile) -> Column:
-        in_series = F.col("_column") == quantile.column
-        position = quantile.probability * (F.col(GROUP_WEIGHT) - 1)
-        end = F.col(WEIGHT_BEFORE) + F.col(WEIGHT)
-        below = F.min(F.when(in_series & (end > F.floor(position)), F.col("_value")))
-        above = F.min(F.when(in_series & (end > F.ceil(position)), F.col("_value")))
-        share = F.max(F.when(in_series, position - F.floor(position)))
-        return F.when(below == above, below).otherwise((1 - share) * below + share * above)
-
-    return placed.groupBy(*keys).agg(*(interpolated(q).alias(name) for name, q in quantiles.items()))

@@ -2,7 +2,7 @@
 
 Ranks and quantiles need a whole group in order. A window or an aggregate does that fastest, but
 puts the group in a single task, so the operators built on this module use them only for groups of
-a checked size and give the others a distributed sort. Both ways return the same rows.
+a checked size and spread the others over the cluster. Both ways return the same rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from fuelstats.workspace import checkpoint
 
 MAX_GROUP_ROWS_SETTING = "spark.fuelstats.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
+DEFAULT_MAX_GROUP_ROWS = 250_000
 
 # With more oversized groups than this, all groups take the distributed way.
-MAX_LISTED_GROUPS = 1_000
+MAX_LISTED_GROUPS = 10_000
 
 # Sizes are estimated from about this many rows of a group at the limit. A group a quarter above
 # the limit then goes unnoticed with a chance below 1e-12, and that costs time, not accuracy.
@@ -49,7 +49,7 @@ class Groups:
         rows = checkpoint(rows)
         limit = max_group_rows(rows.sparkSession)
         fraction = min(1.0, _ROWS_PER_ESTIMATE / limit)
-        sizes = rows.sample(fraction, seed=0).groupBy(_group_hash(keys).alias("hash")).count()
+        sizes = rows.sample(fraction, seed=0).groupBy(group_hash(keys).alias("hash")).count()
         oversized = sizes.where(F.col("count") > limit * fraction).take(MAX_LISTED_GROUPS + 1)
         return cls(rows, tuple(keys), tuple(group["hash"] for group in oversized))
 
@@ -63,7 +63,7 @@ class Groups:
             return in_one_task(self.rows)
         if not self.keys or len(self.oversized) > MAX_LISTED_GROUPS:
             return distributed(self.rows)
-        is_oversized = _group_hash(self.keys).isin(*self.oversized)
+        is_oversized = group_hash(self.keys).isin(*self.oversized)
         fitting = in_one_task(self.rows.where(~is_oversized))
         return fitting.unionByName(distributed(self.rows.where(is_oversized)))
 
@@ -81,5 +81,6 @@ def group_key(keys: Sequence[str]) -> Column:
     return F.struct(*keys) if keys else F.lit(0)
 
 
-def _group_hash(keys: Sequence[str]) -> Column:
+def group_hash(keys: Sequence[str]) -> Column:
+    """A hash of the keys, for routing rows. Different groups may share one."""
     return F.xxhash64(group_key(keys))

@@ -29,7 +29,8 @@ def side_by_side(*summaries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Merge summaries that have at most one row per key, or one row each if there are no keys."""
     rows = stack(summaries)
     values = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*(F.first(name, ignorenulls=True).alias(name) for name in values))
+    filled = (F.first(name, ignorenulls=True).alias(name) for name in values)
+    return rows.groupBy(*keys).agg(*filled)
 
 
 def join_lookup(

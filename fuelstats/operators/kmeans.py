@@ -36,9 +36,10 @@ def refine_clusters(
 
     ``start`` gives up to ``k`` first clusters. There are fewer than ``k`` in the end only if there
     are fewer distinct points. Each pass is one aggregation that returns ``k`` rows, and the search
-    ends once moving all points to their nearest mean would save less than ``tolerance`` of the cost.
+    ends once moving all points to their nearest mean saves less than ``tolerance`` of the cost.
     """
-    clusters = _describe(points, features, start, _squared_distance(features, [0.0] * len(features)))
+    from_origin = _squared_distance(features, [0.0] * len(features))
+    clusters = _describe(points, features, start, from_origin)
     if not clusters:
         return F.lit(0)
     assignment = None

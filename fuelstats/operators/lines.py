@@ -7,13 +7,13 @@ per series is broadcast or collected; the points of a series are never brought t
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fuelstats.operators.distribution import WEIGHT, count_rows, mean, tally
 from fuelstats.operators.groups import Groups, collect_series
 from fuelstats.operators.joins import join_lookup
 from fuelstats.operators.ordering import Ties, with_rank
+from fuelstats.operators.tally import WEIGHT, count_rows, mean, tally
 from fuelstats.sources.literal import literal_table
 from fuelstats.workspace import checkpoint
 
@@ -49,7 +49,9 @@ def correlations(rows: DataFrame, series: str, x: str, y: str) -> DataFrame:
     )
 
 
-def median_lines(rows: DataFrame, series: str, x: str, y: str, tolerance: float = 1e-4) -> DataFrame:
+def median_lines(
+    rows: DataFrame, series: str, x: str, y: str, tolerance: float = 1e-4
+) -> DataFrame:
     """Per series in which ``x`` varies, a line with the least mean absolute error in ``y``.
 
     The error is convex in the line's level and slope, so its value and gradient at a trial line
@@ -76,14 +78,14 @@ def median_lines(rows: DataFrame, series: str, x: str, y: str, tolerance: float
 
 
 def _centred(rows: DataFrame, points: DataFrame, series: str, x: str, y: str) -> DataFrame:
-    """Add each series' means, taken from ``points``, and the distances ``dx`` and ``dy`` to them."""
-    # The mean of a constant column is that constant exactly, whatever its sum has lost.
+    """Add each series' means, taken from ``points``, and the deviations ``dx`` and ``dy``."""
+
+    def centre(column: str) -> Column:
+        # The mean of a constant column is that constant exactly, whatever its sum has lost.
+        return F.when(F.min(column) == F.max(column), F.min(column)).otherwise(mean(column))
+
     means = points.groupBy(series).agg(
-        count_rows().alias("observations"),
-        *(
-            F.when(F.min(column) == F.max(column), F.min(column)).otherwise(mean(column)).alias(name)
-            for name, column in (("x_mean", x), ("y_mean", y))
-        ),
+        count_rows().alias("observations"), centre(x).alias("x_mean"), centre(y).alias("y_mean")
     )
     return join_lookup(rows, means, [series], weight="observations").withColumns(
         {"dx": F.col(x) - F.col("x_mean"), "dy": F.col(y) - F.col("y_mean")}
@@ -122,7 +124,7 @@ def _score_trials(centred: DataFrame, series: str, trials: Mapping[int, np.ndarr
 
 
 class _LineSearch:
-    """The convex polygon of (level, slope) in which a better line for one series could still lie."""
+    """The convex polygon of (level, slope) in which a series' better line could still lie."""
 
     def __init__(self, start: Row):
         self.start = start

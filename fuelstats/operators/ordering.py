@@ -11,7 +11,6 @@ from fuelstats.operators.joins import join_lookup
 from fuelstats.workspace import checkpoint
 
 WEIGHT_BEFORE = "_weight_before"
-GROUP_WEIGHT = "_group_weight"
 
 Order = Sequence[Column | str]
 
@@ -25,35 +24,33 @@ class Ties(Enum):
 
 
 def with_running_total(groups: Groups, order: Order, weight: Column) -> DataFrame:
-    """Add the weight of a group's earlier rows (``WEIGHT_BEFORE``) and of all (``GROUP_WEIGHT``).
+    """Add the weight of the earlier rows in each row's group as ``WEIGHT_BEFORE``.
 
-    ``order`` must tell all rows of a group apart.
+    ``order`` must tell all rows of a group apart. Oversized groups are cut into ranges; a row's
+    total is then that within its range plus that of the ranges before.
     """
     keys = groups.keys
 
     def in_one_task(rows: DataFrame) -> DataFrame:
-        group_weight = F.sum(weight).over(Window.partitionBy(*keys))
-        return rows.withColumns(
-            {WEIGHT_BEFORE: _sum_before(weight, keys, order), GROUP_WEIGHT: group_weight}
-        )
+        return rows.withColumn(WEIGHT_BEFORE, _sum_before(weight, keys, order))
 
     def distributed(rows: DataFrame) -> DataFrame:
-        # The checkpoint fixes the range boundaries, which both readers below must agree on.
-        ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-        sliced = checkpoint(ranged).withColumn("_group", group_key(keys))
-        piece = ["_slice", "_group"]
+        count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        in_ranges = rows.repartitionByRange(count, *keys, *order).withColumns(
+            {"_range": F.spark_partition_id(), "_group": group_key(keys)}
+        )
+        # The checkpoint fixes the boundaries of the ranges, which both readers must agree on.
+        in_ranges, piece = checkpoint(in_ranges), ["_range", "_group"]
         offsets = (
-            sliced.groupBy(*piece)
-            .agg(F.sum(weight).alias("_slice_weight"))
-            .select(
-                *piece,
-                _sum_before(F.col("_slice_weight"), ["_group"], ["_slice"]).alias("_offset"),
-                F.sum("_slice_weight").over(Window.partitionBy("_group")).alias(GROUP_WEIGHT),
-            )
+            in_ranges.groupBy(*piece)
+            .agg(F.sum(weight).alias("_sum"))
+            .select(*piece, _sum_before(F.col("_sum"), ["_group"], ["_range"]).alias("_offset"))
         )
         before = F.col("_offset") + _sum_before(weight, piece, order)
-        return sliced.join(offsets, piece).select(
-            *rows.columns, before.alias(WEIGHT_BEFORE), GROUP_WEIGHT
+        return (
+            in_ranges.join(offsets, piece)
+            .repartitionById(count, F.col("_range"))
+            .select(*rows.columns, before.alias(WEIGHT_BEFORE))
         )
 
     return groups.apply(in_one_task, distributed)

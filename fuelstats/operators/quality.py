@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fuelstats.functions import cells
 from fuelstats.operators import cleaning
-from fuelstats.operators.distribution import WEIGHT, count_rows, count_where, tally, total
+from fuelstats.operators.tally import WEIGHT, count_rows, count_where, tally, total
 from fuelstats.schema import RATING_COLUMNS, TEXT_COLUMNS, VALID_RANGES, require_columns
 from fuelstats.sources.literal import literal_table
 

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fuelstats.operators.distribution import Distribution, tally
+from fuelstats.operators.distribution import Distribution
 from fuelstats.operators.groups import collect_series
+from fuelstats.operators.tally import tally
 from fuelstats.sources.literal import literal_table
 
 

@@ -4,20 +4,22 @@ The estimate is the median of the n(n+1)/2 means of two values. How many of them
 threshold follows from one sorted pass, so a few passes over many thresholds each close in on it.
 """
 
-from bisect import bisect_right
+from bisect import bisect_left
 from collections.abc import Collection
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fuelstats.operators.distribution import WEIGHT, tally
 from fuelstats.operators.joins import stack
+from fuelstats.operators.tally import WEIGHT, tally
 from fuelstats.sources.literal import literal_table
 from fuelstats.workspace import checkpoint
 
-_THRESHOLDS_PER_PASS = 40
-_CELLS_PER_BLOCK = 1024
+# The search starts from two blocks of cells, and this many thresholds settle those in two passes.
+_CELLS_PER_BLOCK = 512
+_THRESHOLDS_PER_PASS = 33
 
 
 def hodges_lehmann(rows: DataFrame, column: str, resolution: float) -> tuple[int, float | None]:
@@ -27,17 +29,11 @@ def hodges_lehmann(rows: DataFrame, column: str, resolution: float) -> tuple[int
     the span of the values in steps and no longer on their number.
     """
     grid = _Grid(rows, F.round(F.col(column) / resolution).cast("bigint"))
-    n = grid.size
+    n = sum(grid.weights)
     if n == 0:
         return 0, None
     sums = n * (n + 1) // 2
-
-    # Over half of all sums are made of two values from the upper three quarters, and likewise of
-    # two from the lower three quarters. So the median sum lies between twice the quartiles.
-    quarter = (n - 1) // 4
-    lowest = 2 * grid.block_at(quarter) * _CELLS_PER_BLOCK
-    highest = 2 * (grid.block_at(n - 1 - quarter) + 1) * _CELLS_PER_BLOCK
-    candidates = {rank: range(lowest, highest + 1) for rank in {(sums + 1) // 2, sums // 2 + 1}}
+    candidates = {rank: grid.bracket(rank) for rank in {(sums + 1) // 2, sums // 2 + 1}}
 
     while thresholds := {t for span in candidates.values() for t in _dividing_points(span)}:
         counts = grid.sums_up_to(thresholds)
@@ -59,18 +55,23 @@ def _block_of(cell: Column) -> Column:
 
 
 class _Grid:
-    """Counts of values per whole-numbered cell, with running totals per block of cells."""
+    """Counts of values per whole-numbered cell, with totals per block of cells."""
 
     def __init__(self, rows: DataFrame, cell: Column):
-        self.cells = checkpoint(tally(rows.where(cell.isNotNull()), [cell.alias("cell")]))
+        cells = tally(rows.where(cell.isNotNull()), [cell.alias("cell")])
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        self.cells = checkpoint(cells.repartition(cores, "cell"))
         weights = dict(tally(self.cells, [_block_of(F.col("cell"))]).collect())
         self.blocks = range(min(weights, default=0), max(weights, default=0) + 1)
-        self.weight_before = list(accumulate((weights.get(b, 0) for b in self.blocks), initial=0))
-        self.size = self.weight_before.pop()
+        self.weights = [weights.get(block, 0) for block in self.blocks]
 
-    def block_at(self, position: int) -> int:
-        """The block that holds the value at a sorted position, counted from 0."""
-        return self.blocks[bisect_right(self.weight_before, position) - 1]
+    def bracket(self, rank: int) -> range:
+        """Where the sum of a rank, counted from 1, must lie, judged by the totals of the blocks."""
+        weights = np.array(self.weights, dtype=object)
+        twice = np.convolve(weights, weights)
+        twice[::2] += weights
+        block_sum = 2 * self.blocks.start + bisect_left(twice.cumsum(), 2 * rank)
+        return range(block_sum * _CELLS_PER_BLOCK, (block_sum + 2) * _CELLS_PER_BLOCK)
 
     def sums_up_to(self, thresholds: Collection[int]) -> dict[int, int]:
         """For each threshold, how many sums of two values, or of one with itself, do not exceed it.
@@ -86,9 +87,10 @@ class _Grid:
             F.col(WEIGHT).cast("decimal(19, 0)").alias("askers"),
             (2 * cell <= threshold).cast("int").alias("with_itself"),
         )
+        starts = (block * _CELLS_PER_BLOCK for block in self.blocks)
         carried = literal_table(
             self.cells.sparkSession,
-            [(b * _CELLS_PER_BLOCK, w) for b, w in zip(self.blocks, self.weight_before, strict=True)],
+            list(zip(starts, accumulate(self.weights[:-1], initial=0), strict=True)),
             f"cell bigint, {WEIGHT} bigint",
         )
         partners = F.sum(WEIGHT).over(Window.partitionBy(_block_of(cell)).orderBy(cell))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelstats.functions.numeric import two_sided_normal_pvalue
-from fuelstats.operators.distribution import Distribution, count_where, total
+from fuelstats.operators.distribution import Distribution
 from fuelstats.operators.groups import Groups
 from fuelstats.operators.ordering import WEIGHT_BEFORE, Ties, with_rank, with_running_total
+from fuelstats.operators.tally import count_where, total
 
 
 def with_signed_ranks(pairs: DataFrame, change: str, keys: Sequence[str] = ()) -> DataFrame:

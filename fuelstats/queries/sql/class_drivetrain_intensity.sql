@@ -1,4 +1,5 @@
-SELECT *, avg_gal_per_100mi / max(avg_gal_per_100mi) FILTER (level = 'all') OVER () AS intensity_ratio
+SELECT *,
+       avg_gal_per_100mi / max(avg_gal_per_100mi) FILTER (level = 'all') OVER () AS intensity_ratio
 FROM (
     SELECT ['class_drv', 'class', 'drv', 'all'][grouping(class, drv) + 1] AS level, class, drv,
            count(*) AS observations, favg(fuel_intensity_gal_per_100mi) AS avg_gal_per_100mi,

@@ -15,7 +15,8 @@ FROM (
            sum(tied * tied - 1) FILTER (change <> 0) AS tie_term
     FROM (
         SELECT *,
-               rank() OVER (PARTITION BY split_by, label, change = 0 ORDER BY abs(change)) AS lowest,
+               rank() OVER (PARTITION BY split_by, label, change = 0 ORDER BY abs(change))
+                   AS lowest,
                count(*) OVER (PARTITION BY split_by, label, abs(change)) AS tied
         FROM grouped_changes
     )

@@ -36,3 +36,9 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     storage, location = locate(spark, path)
     return storage.getContentSummary(location).getLength()
+
+
+def largest_file_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the largest file that Spark would read at ``path``. No content is read."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.selectExpr("coalesce(max(length), 0)").first()[0]

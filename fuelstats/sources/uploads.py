@@ -1,8 +1,7 @@
 """CSV files held as text in a table, one upload per row, each with a header of its own.
 
 Spark's CSV reader takes one header for all its files and cannot reject a file on its own, so
-uploads are cut into records and cells with regular expressions. Every quantifier is possessive:
-a match never backtracks, which keeps it linear in time and flat in stack for a file of any length.
+uploads are cut into records and cells with regular expressions, which run in the JVM.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from fuelstats.functions.cells import NULL_TOKENS
 from fuelstats.schema import RATING_COLUMNS
 from fuelstats.sources import filesystem
+from fuelstats.sources.csv_syntax import CELL, CLOSED_CELL, NEXT_RECORD, QUOTED_TEXT
 
 OK = "ok"
 
@@ -19,15 +19,6 @@ EXTRA_CELLS = "extra_cells"
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# A quote opens only at the start of a cell, and text after the closing quote still belongs to the
-# cell. Lines end in LF or CRLF; a lone CR is text.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_BARE_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_CELL = rf'(?:"{_QUOTED_TEXT}"?+)?+{_BARE_TEXT}'
-_CLOSED_CELL = rf'(?:"{_QUOTED_TEXT}"|(?!")){_BARE_TEXT}'
-_EMPTY_LINES = r"(?:\r?\n)*+"
-_NEXT_RECORD = rf"{_EMPTY_LINES}(?!\z)({_CELL}(?:,{_CELL})*+)"
-
 # Larger files are cut into blocks of records, which are dealt out to all tasks.
 _LARGE_FILE_BYTES = 1024**2
 _RECORDS_PER_BLOCK = 2_000
@@ -55,7 +46,7 @@ def inspect(uploads: DataFrame) -> DataFrame:
     first_record = F.col("_first_record")
     absent = F.array_except(F.lit(sorted(RATING_COLUMNS)), header)
     well_formed = F.format_string(
-        rf"\A(?:{_CLOSED_CELL}(?:,{_CLOSED_CELL}){{0,%d}}+(?:\r?\n|\z))*+\z", F.size(header) - 1
+        rf"\A(?:{CLOSED_CELL}(?:,{CLOSED_CELL}){{0,%d}}+(?:\r?\n|\z))*+\z", F.size(header) - 1
     )
     verdict = (
         F.when(first_record.isNull() | (first_record == ""), "empty")
@@ -63,7 +54,7 @@ def inspect(uploads: DataFrame) -> DataFrame:
         .when(~F.rlike(content, well_formed), "malformed")
         .otherwise(OK)
     )
-    records = F.regexp_count(content, F.lit(rf"\G{_NEXT_RECORD}")).cast("bigint") - 1
+    records = F.regexp_count(content, F.lit(rf"\G{NEXT_RECORD}")).cast("bigint") - 1
     findings = {
         "missing_columns": F.when(status == "missing_columns", F.array_join(absent, ", ")),
         "records": F.when(status == OK, records),
@@ -71,7 +62,7 @@ def inspect(uploads: DataFrame) -> DataFrame:
     without_mark = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
     return (
         uploads.withColumn("content", without_mark.otherwise(content))
-        .withColumn("_first_record", F.regexp_extract(content, rf"\A{_NEXT_RECORD}", 1))
+        .withColumn("_first_record", F.regexp_extract(content, rf"\A{NEXT_RECORD}", 1))
         .withColumn("header", _cells(first_record))
         .withColumn("status", verdict)
         .withColumns(findings)
@@ -90,7 +81,7 @@ def read_records(inspected: DataFrame, *carry: str) -> DataFrame:
     layout = [*carry, "_places", "_extra_places"]
 
     def blocks_of(files: DataFrame) -> DataFrame:
-        block = F.lit(rf"\G(?:{_NEXT_RECORD}){{1,{_RECORDS_PER_BLOCK}}}+")
+        block = F.lit(rf"\G(?:{NEXT_RECORD}){{1,{_RECORDS_PER_BLOCK}}}+")
         blocks = F.when(F.col("status") == OK, F.regexp_extract_all("content", block, 0))
         every_place = F.sequence(F.lit(1), F.size(header))
         return (
@@ -101,7 +92,7 @@ def read_records(inspected: DataFrame, *carry: str) -> DataFrame:
 
     is_large = F.octet_length("content") > _LARGE_FILE_BYTES
     dealt_out = blocks_of(inspected.where(is_large)).repartition(*carry, "_block_number")
-    records = F.regexp_extract_all("_block", F.lit(rf"\G{_NEXT_RECORD}"), 1)
+    records = F.regexp_extract_all("_block", F.lit(rf"\G{NEXT_RECORD}"), 1)
 
     def extra_cell(place: Column) -> Column:
         cell = F.try_element_at(cells, place)
@@ -126,13 +117,13 @@ def read_records(inspected: DataFrame, *carry: str) -> DataFrame:
 
 def _cells(record: Column) -> Column:
     """The texts of a record's cells. Most records hold no quote, and a split is enough for them."""
-    spelled = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_CELL})"), 1)
+    spelled = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({CELL})"), 1)
     with_quotes = F.when(record.contains('"'), F.transform(spelled, _unquoted))
     return with_quotes.otherwise(F.split(record, ","))
 
 
 def _unquoted(cell: Column) -> Column:
-    parts = rf'(?s)\A"({_QUOTED_TEXT})"?+(.*+)'
+    parts = rf'(?s)\A"({QUOTED_TEXT})"?+(.*+)'
     inside = F.replace(F.regexp_extract(cell, parts, 1), F.lit('""'), F.lit('"'))
     text = F.concat(inside, F.regexp_extract(cell, parts, 2))
     return F.when(cell.startswith('"'), text).otherwise(cell)

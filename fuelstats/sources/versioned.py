@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fuelstats.operators.joins import rows_with_keys
 from fuelstats.sources import filesystem
 from fuelstats.sources.tables import replacing
 
@@ -60,17 +61,25 @@ class VersionedTable:
         """Apply ``rows``, at most one per key, as the changes of ``version``."""
         self._write(rows, _Part(version, _CHANGES))
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, or the latest. Only changes are aggregated by key."""
+    def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The rows as of ``version``, or the latest.
+
+        ``only`` holds distinct, already computed values of some key columns. Other rows are then
+        dropped as they are scanned, before snapshot and changes are merged.
+        """
         snapshot, changes = self._parts_in_force(version)
+
+        def scan(parts: list[_Part]) -> DataFrame:
+            return self._scan(parts) if only is None else rows_with_keys(self._scan(parts), only)
+
         if not self.keys or not changes:
-            return self._scan(snapshot + changes).select(*self.columns)
-        latest = self._latest_per_key(changes)
+            return scan(snapshot + changes).select(*self.columns)
+        latest = scan(changes) if len(changes) == 1 else self._latest_per_key(scan(changes))
         live = latest.where(~F.col(DELETED)).select(*self.columns)
         if not snapshot:
             return live
         key = F.struct(*self.keys).alias("_key")
-        kept = self._scan(snapshot).select("*", key).join(latest.select(key), "_key", "left_anti")
+        kept = scan(snapshot).select("*", key).join(latest.select(key), "_key", "left_anti")
         return kept.select(*self.columns).unionByName(live)
 
     def changes(self, after: int, until: int) -> DataFrame:
@@ -107,10 +116,7 @@ class VersionedTable:
         reader = self.spark.read.schema(f"{self.schema}, _version bigint, {DELETED} boolean")
         return reader.parquet(*map(self._folder, parts))
 
-    def _latest_per_key(self, changes: list[_Part]) -> DataFrame:
-        rows = self._scan(changes)
-        if len(changes) == 1:
-            return rows
+    def _latest_per_key(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self.keys))
         latest = rows.groupBy(*self.keys).agg(F.max_by(values, "_version").alias("_latest"))
         return latest.select(*self.keys, "_latest.*")

@@ -10,10 +10,10 @@ from fuelstats.analysis.pairing import Years, pair_models
 from fuelstats.functions import economy
 from fuelstats.functions.numeric import denoised, round_half_up
 from fuelstats.operators import cleaning
-from fuelstats.operators.distribution import WEIGHT, Distribution, median, tally
+from fuelstats.operators.distribution import Distribution, median
 from fuelstats.operators.groups import Groups
-from fuelstats.operators.joins import rows_with_keys
 from fuelstats.operators.ordering import Ties, with_rank
+from fuelstats.operators.tally import WEIGHT, tally
 from fuelstats.schema import FUEL_INTENSITY, MODEL, MODEL_YEAR
 from fuelstats.streaming.feed import first_deliveries
 from fuelstats.streaming.job import StreamJob
@@ -80,7 +80,7 @@ class _MedianJob(StreamJob):
     def write_batch(self, batch: DataFrame, number: int) -> None:
         self.counts.upsert(batch, number)
         touched = self.counts.changes(number - 1, number).select(*self.group).distinct()
-        ratings = rows_with_keys(self.counts.read(number), checkpoint(touched)).withColumns(
+        ratings = self.counts.read(number, only=checkpoint(touched)).withColumns(
             {"combined_mpg": economy.combined_mpg(), FUEL_INTENSITY: economy.fuel_intensity()}
         )
         self.update(ratings, number)

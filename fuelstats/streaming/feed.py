@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelstats.operators import cleaning, quality
-from fuelstats.operators.distribution import total
 from fuelstats.operators.joins import stack
+from fuelstats.operators.tally import total
 from fuelstats.schema import CLEAN_SCHEMA, RATING_COLUMNS, RAW_SCHEMA, TEXT_COLUMNS, require_columns
 from fuelstats.streaming.job import StreamJob
 from fuelstats.workspace import checkpoint

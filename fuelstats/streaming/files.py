@@ -39,12 +39,10 @@ class FileIngest(StreamJob):
     def write_batch(self, batch: DataFrame, number: int) -> None:
         version = ["file_name", "digest"]
         arrivals = checkpoint(batch.drop("content"))
-        first_copies = (
-            arrivals.groupBy(*version)
-            .agg(F.min("file_id").alias("file_id"))
-            .join(self.log.read(number - 1).where(F.col("status") != RESENT), version, "left_anti")
-            .select("file_id")
-        )
+        versions = arrivals.groupBy(*version).agg(F.min("file_id").alias("file_id"))
+        seen = self.log.read(number - 1, only=versions.select(*version))
+        handled = seen.where(F.col("status") != RESENT)
+        first_copies = versions.join(handled, version, "left_anti").select("file_id")
         inspected = checkpoint(uploads.inspect(batch.join(first_copies, "file_id")).drop("records"))
         verdicts = inspected.select("file_id", "status", "missing_columns")
         entries = arrivals.join(verdicts, "file_id", "left").fillna({"status": RESENT})

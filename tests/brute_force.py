@@ -57,7 +57,7 @@ class Upload(NamedTuple):
 
 def check_upload(content: str | None) -> Upload:
     """Check and read a CSV file one character at a time."""
-    records, closed = _split_csv((content or "").removeprefix("﻿"))
+    records, closed = _split_csv((content or "").removeprefix("\ufeff"))
     if not records:
         return Upload("empty")
     header, *body = records

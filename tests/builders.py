@@ -139,9 +139,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-_MAKERS = ["a", "a:b", "A", 'say "hi", ok', "two\nlines", "back\\", "￮", "\U0001f697", " ", " NA"]
-_MODELS = ["c", "b:c", "x\r\ny", "é", "é", "m​", "\t", "#1"]
-_CLASSES = ["wagon", "Wagon", "roadster", "van/bus", "　"]
+_MAKERS = [
+    *("a", "a:b", "A", " ", " NA"),
+    *('say "hi", ok', "two\nlines", "back\\", "\uffee", "\U0001f697"),
+]
+_MODELS = ["c", "b:c", "x\r\ny", "\u00e9", "e\u0301", "m\u200b", "\t", "#1"]
+_CLASSES = ["wagon", "Wagon", "roadster", "van/bus", "\u3000"]
 _BAD_NUMBERS = [None, "", " ", "NA", "nan", "20d", "2,5", "0x14", "-0", "1e999", "Infinity", "999"]
 
 
@@ -160,7 +163,7 @@ def _typed_rating(draw: random.Random, years: list[int]) -> dict:
     )
     for name in TEXT_COLUMNS:
         if draw.random() < 0.08:
-            row[name] = draw.choice([None, f"\x1f{row[name]} ", f"{row[name]}\n"])
+            row[name] = draw.choice([None, f"\x1f{row[name]}\u00a0", f"{row[name]}\n"])
     return row
 
 

@@ -53,7 +53,7 @@ def test_year_and_cylinders_are_truncated_only_after_the_check(spark):
 
 
 def test_equal_ratings_are_kept_and_reported(spark):
-    rows = [rating(), rating(manufacturer="\tnorvane ", cty="2e1")]
+    rows = [rating(), rating(manufacturer="\tnorvane\u2003", cty="2e1")]
     found = counters(spark, rows)
     assert (found["rows_clean"], found["duplicate_rows_detected"]) == (2, 1)
 

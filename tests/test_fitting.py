@@ -109,7 +109,8 @@ def test_years_that_no_model_links_to_the_base_year_have_no_index(spark):
 
 def test_clusters_are_stable_ordered_and_no_worse_than_the_bands(spark, awkward_dir):
     measures = ["displ", "cty", "hwy"]
-    cells = clean_history(awkward_dir).groupby(list(MODEL_YEAR))[[*measures, "combined_mpg"]].median()
+    model_years = clean_history(awkward_dir).groupby(list(MODEL_YEAR))
+    cells = model_years[[*measures, "combined_mpg"]].median()
     points = (cells[measures] - cells[measures].mean()) / cells[measures].std()
     found = trends.efficiency_clusters(spark, awkward_dir).toPandas()
     segments = found.set_index(list(MODEL_YEAR))["segment"].loc[cells.index]
@@ -128,7 +129,7 @@ def test_clusters_are_stable_ordered_and_no_worse_than_the_bands(spark, awkward_
 
 @pytest.mark.parametrize("distinct", [0, 1, 3, 4])
 def test_few_distinct_points_within_one_band_each_get_a_segment(spark, distinct):
-    rows = [rating(model=f"{i}{copy}", hwy=30.1 + i / 10) for i in range(distinct) for copy in "abc"]
+    rows = [rating(model=f"{i}{c}", hwy=30.1 + i / 10) for i in range(distinct) for c in "abc"]
     segments = learning.efficiency_clusters(vehicles(spark, rows)).select("model", "segment")
     assert dict(segments.collect()) == {row["model"]: int(row["model"][0]) + 1 for row in rows}
 
@@ -202,11 +203,12 @@ def test_distinct_counts_are_close(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     everything = clean_history(data_dir)
     parts = {None: everything, **dict(list(everything.groupby("year")))}
-    found = {row["year"]: row[1:] for row in trends.approx_distinct_counts(spark, data_dir).collect()}
+    estimates = trends.approx_distinct_counts(spark, data_dir)
+    found = {row["year"]: row[1:] for row in estimates.collect()}
     assert found.keys() == parts.keys()
     for year, rows in parts.items():
-        distinct_ratings = len(rows.drop_duplicates(list(RATING_COLUMNS)))
-        exact = (rows["manufacturer"].nunique(), rows.groupby(list(MODEL)).ngroups, distinct_ratings)
+        ratings = len(rows.drop_duplicates(list(RATING_COLUMNS)))
+        exact = (rows["manufacturer"].nunique(), rows.groupby(list(MODEL)).ngroups, ratings)
         assert found[year][0] == len(rows)
         assert found[year][1:] == pytest.approx(exact, rel=0.03)
 

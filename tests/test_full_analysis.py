@@ -79,7 +79,8 @@ def test_an_indented_document_with_nulls_reads_and_writes_back(spark, analysed,
     (tmp_path / "indented.json").write_text(json.dumps(document, indent=2))
     read = metrics.read_metrics(spark, str(tmp_path / "indented.json"))
     assert metrics.paired_record(read).first().asDict() == document["paired_comparison"]
-    assert metrics.headline(read).first()["ci_high"] == document[metrics.PAIRED][metrics.INTERVAL][1]
+    interval = metrics.headline(read).select("ci_low", "ci_high").first()
+    assert list(interval) == document["paired_comparison"][metrics.INTERVAL]
     metrics.write_metrics(read, str(tmp_path / "metrics"))
     assert stored_document(tmp_path) == document
 
@@ -126,7 +127,7 @@ def test_sql_files_run_on_a_stored_analysis(spark, analysed, tmp_path):
         file.write_text(text)
     cli.main(["sql", str(analysed), str(tmp_path / "report"), *map(str, files)])
     report = sql_report.read_report(spark, str(tmp_path / "report"))
-    assert [(r.title, rows_of(r.rows)) for r in report] == [("Rows", [(36,)]), ("Query 2", [(2008,)])]
+    assert {r.title: rows_of(r.rows) for r in report} == {"Rows": [(36,)], "Query 2": [(2008,)]}
 
 
 def test_review_prints_the_stored_findings(spark, analysed, capsys):
@@ -161,8 +162,9 @@ def test_any_title_gets_a_folder_of_its_own_inside_the_report(spark, tmp_path):
 
 def test_a_faulty_statement_leaves_the_earlier_report(spark, tmp_path):
     sql_report.write_report(spark, [Statement("SELECT 1 AS n WHERE false")], str(tmp_path))
+    faulty = [Statement("SELECT 2"), Statement("SELECT x")]
     with pytest.raises(AnalysisException):
-        sql_report.write_report(spark, [Statement("SELECT 2"), Statement("SELECT x")], str(tmp_path))
+        sql_report.write_report(spark, faulty, str(tmp_path))
     (result,) = sql_report.read_report(spark, str(tmp_path))
     assert (result.title, result.rows.columns, result.rows.count()) == ("Query 1", ["n"], 0)
 

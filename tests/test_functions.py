@@ -12,6 +12,9 @@ from fuelstats.functions import cells, draws, economy, numeric
 from fuelstats.sources.literal import literal_table
 from tests.brute_force import distribution_distance, read_cell
 
+NEAR_DIGITS = "0123456789+-.eEdfxp_, \t\x0b\x00\x1f\uff12"
+NEAR_SPACE = "aN~!\u00e9\x00\u200b\U0001f697" + cells.WHITE_SPACE
+
 few_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
 
 
@@ -21,7 +24,7 @@ def evaluate(spark, expression, values, kind="double"):
 
 
 @few_examples
-@given(texts=st.lists(st.text("0123456789+-.eEdfxp_, \t\x0b\x00\x1f２", max_size=6), min_size=150))
+@given(texts=st.lists(st.text(NEAR_DIGITS, max_size=6), min_size=150))
 def test_numbers_parse_like_the_decimal_grammar(spark, texts):
     assert evaluate(spark, cells.parsed_number("x"), texts, "string") == [
         read_cell("cty", text) for text in texts
@@ -29,7 +32,7 @@ def test_numbers_parse_like_the_decimal_grammar(spark, texts):
 
 
 @few_examples
-@given(texts=st.lists(st.text("aN~!é\x00​\U0001f697" + cells.WHITE_SPACE, max_size=4), min_size=150))
+@given(texts=st.lists(st.text(NEAR_SPACE, max_size=4), min_size=150))
 def test_stripping_agrees_with_python(spark, texts):
     assert evaluate(spark, cells.stripped("x"), texts, "string") == [t.strip() for t in texts]
 

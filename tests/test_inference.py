@@ -116,7 +116,7 @@ def test_comparison_of_a_small_panel_and_of_its_mirror_image(spark):
     [
         ([], "exactly two years"),
         ([*panel(), rating(year=2015, model=None)], r"exactly two years.*1999, 2008, 2015"),
-        ([rating(year=1999), rating(manufacturer="other")], "No model occurs in both 1999 and 2008"),
+        ([rating(year=1999), rating(manufacturer="other")], "No model .* both 1999 and 2008"),
     ],
 )
 def test_unsuitable_ratings_fail_with_a_reason(spark, rows, message):
@@ -152,7 +152,8 @@ def test_comparison_of_the_sample_tables(spark, sample_dir):
 
 def test_change_by_class_on_awkward_tables(spark, awkward_dir):
     clean = run_plain_sql("clean_vehicles", awkward_dir).to_pandas()
-    mpg = clean.groupby(["class", "manufacturer", "model", "year"])["combined_mpg"].median().unstack()
+    model_years = clean.groupby(["class", "manufacturer", "model", "year"])
+    mpg = model_years["combined_mpg"].median().unstack()
     expected = dict(list((mpg[2008] - mpg[1999]).dropna().groupby("class")))
     found = paired.paired_change_by_class(spark, awkward_dir).collect()
     assert sorted(row["class"] for row in found) == sorted(expected)

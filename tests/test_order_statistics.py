@@ -7,18 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fuelstats.operators import groups
-from fuelstats.operators.distribution import (
-    Distribution,
-    Quantile,
-    count_rows,
-    mean,
-    median,
-    summarize,
-)
+from fuelstats.operators.distribution import Distribution, median, summarize
 from fuelstats.operators.groups import Groups
 from fuelstats.operators.joins import join_lookup, rows_with_keys, side_by_side
 from fuelstats.operators.ordering import Ties, with_position, with_rank
 from fuelstats.operators.sampling import sample_per_series
+from fuelstats.operators.selection import Quantile
+from fuelstats.operators.tally import count_rows, mean
 from fuelstats.sources.literal import literal_table
 from tests.brute_force import distribution_distance, is_sub_bag
 from tests.compare import assert_same_rows, rows_of
@@ -49,7 +44,8 @@ def test_only_groups_above_the_limit_are_oversized(rows, tiny_tasks):
 
 
 def test_a_large_group_is_found_at_the_default_limit(spark):
-    skewed = spark.range(450_000).withColumn("key", F.greatest("id", F.lit(150_000)))
+    hot_rows = groups.DEFAULT_MAX_GROUP_ROWS * 5 // 4
+    skewed = spark.range(3 * hot_rows).withColumn("key", F.greatest("id", F.lit(hot_rows)))
     assert len(Groups.of(skewed, ["key"]).oversized) == 1
 
 

@@ -42,7 +42,8 @@ def test_unused_text_columns_are_not_read(raw_scan):
 
 
 def test_range_checks_of_a_typed_table_reach_the_scan(spark, sample_dir):
-    pushed = re.search("PushedFilters: (.*)", plan_of(inputs.history_vehicles(spark, sample_dir)))[1]
+    plan = plan_of(inputs.history_vehicles(spark, sample_dir))
+    pushed = re.search("PushedFilters: (.*)", plan)[1]
     assert "GreaterThanOrEqual(year,1980)" in pushed
     assert "LessThanOrEqual(hwy,100.0)" in pushed
 

@@ -1,5 +1,6 @@
 """CSV datasets, published and versioned tables, and the shared workspace."""
 
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,27 +15,53 @@ from tests.builders import panel, rating, settings, vehicles
 from tests.compare import assert_same_rows, rows_of
 
 ODD_TEXTS = [
-    *('a "b", c', '"', '""', '"a', 'a"', '\\"', "back\\", "\\", "#first", " padded\t", "﻿mark"),
-    *("a\nb", "a\r\nb", "a\rb", "\n", "\r", "a\x00b", "\x00", "\U0001f697", "x" * 70_000),
+    *('a "b", c', '"', '""', '"a', 'a"', '\\"', "back\\", "\\", "#first", " padded\t"),
+    *("a\nb", "a\r\nb", "a\rb", "\n", "\r", ',\n"\n\n",'),
+    *("\ufeffmark", "a\x00b", "\x00", "\U0001f697", "x" * 70_000),
 ]
 
 
-def test_csv_keeps_every_character(spark, tmp_path):
+@pytest.fixture(params=["whole_files", "split_files"])
+def either_reader(request, monkeypatch):
+    """Run a test once as for small CSV files and once as for very large ones."""
+    if request.param == "split_files":
+        monkeypatch.setattr(csv, "MAX_WHOLE_FILE_BYTES", 0)
+
+
+def test_csv_keeps_every_character(spark, tmp_path, either_reader):
     rows = [(first, second) for first in ODD_TEXTS for second in (first, "plain", None)]
     csv.write_csv(literal_table(spark, rows, "a string, b string"), str(tmp_path))
     assert_same_rows(csv.read_csv(spark, str(tmp_path)).collect(), rows)
 
 
-def test_csv_from_other_tools_is_bound_by_its_header(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_csv_is_split_even_inside_quoted_cells(spark, tmp_path, monkeypatch, line_end):
+    spellings = {
+        "plain": "plain",
+        '5" rim': '5" rim',
+        '"a,""b"""': 'a,"b"',
+        '"ends in a break\n"': "ends in a break\n",
+        '"\n\n1,2\n""3"",4\n' + "long line\n" * 12 + '"': '\n\n1,2\n"3",4\n' + "long line\n" * 12,
+    }
+    records = list(product(spellings, repeat=2))
+    lines = ["\ufeffa,b", "", *map(",".join, records)]
+    (tmp_path / "large.csv").write_bytes(line_end.join(lines).encode())
+    monkeypatch.setattr(csv, "MAX_WHOLE_FILE_BYTES", 100)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+        read = csv.read_csv(spark, str(tmp_path / "large.csv")).select("a", "b").collect()
+    assert_same_rows(read, [(spellings[a], spellings[b]) for a, b in records])
+
+
+def test_csv_from_other_tools_is_bound_by_its_header(spark, tmp_path, either_reader):
     path = tmp_path / "input.csv"
-    path.write_bytes('﻿b,"a"\r\n"x ""y""",NA\r\n\r\nshort\r\n'.encode())
+    path.write_bytes('\ufeffb,"a"\r\n"x ""y""",NA\r\n\r\nshort\r\n'.encode())
     read = csv.read_csv(spark, str(path))
     assert_same_rows(read.select("a", "b").collect(), [("NA", 'x "y"'), (None, "short")])
 
 
-def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
+def test_csv_files_with_different_headers_are_refused(spark, tmp_path, either_reader):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "two.csv").write_text("b,a\n2,1\n")
+    (tmp_path / "two.csv").write_text('b,a\n2,"1\n"\n')
     with pytest.raises(Exception, match="header"):
         csv.read_csv(spark, str(tmp_path)).collect()
 
