@@ -11,7 +11,7 @@ from fuelstats.operators.distribution import median, summarize
 from fuelstats.operators.fixed_effects import period_effects
 from fuelstats.operators.groups import Groups
 from fuelstats.operators.joins import join_lookup
-from fuelstats.operators.ordering import with_rank
+from fuelstats.operators.ordering import best_ranked, with_rank
 from fuelstats.operators.selection import Quantile
 from fuelstats.operators.tally import count_rows
 from fuelstats.schema import MODEL, MODEL_YEARS
@@ -77,19 +77,14 @@ def manufacturer_yearly_ranks(model_years: DataFrame, min_models: int = MIN_MODE
     )
 
 
-def top_models_per_class(vehicles: DataFrame, count: int = 10) -> DataFrame:
-    """The models ranked ``count`` or better in each year and class; ties can make them more.
-
-    Spark applies the limit within each partition before it shuffles for the window.
-    """
-    best_first = Window.partitionBy("year", "class").orderBy(denoised("median_combined_mpg").desc())
-    return (
-        model_year_mpg(vehicles, within=["class"])
-        .select("year", "class", *MODEL, "configurations", "median_combined_mpg")
-        .withColumn("efficiency_rank", F.rank().over(best_first))
-        .where(F.col("efficiency_rank") <= count)
-        .withColumn("efficiency_rank", F.col("efficiency_rank").cast("bigint"))
+def top_models_per_class(vehicles: DataFrame, places: int = 10) -> DataFrame:
+    """The models ranked ``places`` or better in each year and class; ties can make them more."""
+    contest = ["year", "class"]
+    candidates = model_year_mpg(vehicles, within=["class"]).select(
+        *contest, *MODEL, "configurations", "median_combined_mpg"
     )
+    score = -denoised("median_combined_mpg")
+    return best_ranked(candidates, contest, "efficiency_rank", score, places)
 
 
 def rating_outliers(vehicles: DataFrame, reach: float = 1.5) -> DataFrame:

@@ -1,6 +1,7 @@
 """Segments, estimates and missing classes learned from the ratings themselves."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -85,8 +86,10 @@ def predict_highway_mpg(training: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def predict_class(training: DataFrame, targets: DataFrame) -> DataFrame:
-    """A ``predicted_class`` for each ``config_id`` of ``targets``; their own class is not read.
+def predict_class(
+    training: DataFrame, targets: DataFrame, identity: Sequence[str] = ("config_id",)
+) -> DataFrame:
+    """The ``identity`` columns and a ``predicted_class`` of each target; its own class is not read.
 
     It is the commonest training class in the narrowest neighbourhood that has training rows: the
     same model, else a like drivetrain, engine and MPG, else a like MPG, else all. Ties go to the
@@ -94,10 +97,11 @@ def predict_class(training: DataFrame, targets: DataFrame) -> DataFrame:
     """
     neighbourhood = ["level", "place"]
     around = F.posexplode(_neighbourhoods()).alias(*neighbourhood)
-    asking = targets.select("config_id", around)
+    asking = targets.select(*identity, around)
 
     # Targets cast no vote, but count towards the size of their neighbourhood in the join.
-    votes = tally(stack([training.select("class", around), asking]), [*neighbourhood, "class"])
+    present = stack([training.select("class", around), asking.select(*neighbourhood)])
+    votes = tally(present, [*neighbourhood, "class"])
     is_vote = F.col("class").isNotNull()
     commonest = F.min(F.when(is_vote, F.struct(-F.col(WEIGHT), "class")))["class"]
     winners = (
@@ -108,7 +112,7 @@ def predict_class(training: DataFrame, targets: DataFrame) -> DataFrame:
     return (
         join_lookup(asking, winners, neighbourhood, weight="askers")
         .dropna(subset="winner")
-        .groupBy("config_id")
+        .groupBy(*identity)
         .agg(F.min_by("winner", "level").alias("predicted_class"))
     )
 
@@ -123,9 +127,7 @@ def impute_classes(vehicles: DataFrame) -> DataFrame:
     """Predict the class of ratings that lack one, and of held-out ones with a ``known_class``."""
     known = vehicles.withColumn("known_class", F.nullif("class", F.lit("")))
     trains = F.col("known_class").isNotNull() & ~is_held_out()
-    targets = known.where(~trains)
-    predicted = predict_class(known.where(trains), targets)
-    return targets.select("config_id", "known_class").join(predicted, "config_id")
+    return predict_class(known.where(trains), known.where(~trains), ["config_id", "known_class"])
 
 
 def _with_features(rows: DataFrame) -> DataFrame:

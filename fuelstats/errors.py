@@ -2,7 +2,7 @@
 
 
 class InputError(ValueError):
-    """The input is absent or lacks required columns."""
+    """An input is absent or lacks required columns, or an output path is taken."""
 
 
 class UnsuitableDataError(InputError):

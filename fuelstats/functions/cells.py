@@ -1,7 +1,7 @@
 """What a single cell means: whether it is missing, its stripped text, its number.
 
-These expressions run on every cell of the input, so each settles ordinary values with a few
-comparisons and leaves the general rule to the rare others.
+The functions take column names and spell their expression as SQL. Every query applies them to
+every column, and building the literals one call at a time would cost more than a small query does.
 """
 
 from pyspark.sql import Column
@@ -40,27 +40,17 @@ def stripped(name: str, null_tokens: bool = False) -> Column:
     With ``null_tokens``, a cell that is exactly a token becomes null. A padded token is text.
     """
     cell = f"CAST({quoted(name)} AS STRING)"
-    missing = f"{cell} IN ({_TOKENS_SQL})" if null_tokens else "FALSE"
-    return F.expr(
-        f"""CASE WHEN {missing} THEN NULL
-                 WHEN {cell} BETWEEN '!' AND '~' AND substr({cell}, -1) BETWEEN '!' AND '~'
-                 THEN {cell}
-                 ELSE btrim({cell}, '{_WHITE_SPACE_SQL}') END"""
-    )
+    text = f"btrim({cell}, '{_WHITE_SPACE_SQL}')"
+    return F.expr(f"IF({cell} IN ({_TOKENS_SQL}), NULL, {text})" if null_tokens else text)
 
 
 def parsed_number(name: str) -> Column:
     """The double that a text column spells, or null.
 
-    A cast alone also accepts ``20d``, ``0x1p4`` and ``Infinity``. None of those forms begins with
-    1 to 9 and ends in a digit, so such cells need no pattern match. Adding 0 turns -0 into 0.
+    A cast alone would also accept ``20d``, ``0x1p4`` and ``Infinity``. Adding 0 turns -0 into 0.
     """
     cell = quoted(name)
-    plain = f"{cell} >= '1' AND {cell} < ':' AND substr({cell}, -1) BETWEEN '0' AND '9'"
-    return F.expr(
-        f"""IF(({plain}) OR {cell} RLIKE r'{DECIMAL_PATTERN}',
-               TRY_CAST({cell} AS DOUBLE) + 0D, NULL)"""
-    )
+    return F.expr(f"IF({cell} RLIKE r'{DECIMAL_PATTERN}', TRY_CAST({cell} AS DOUBLE) + 0D, NULL)")
 
 
 def without_nan(name: str) -> Column:

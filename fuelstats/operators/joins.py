@@ -11,9 +11,6 @@ from fuelstats.workspace import checkpoint
 MAX_BROADCAST_KEYS_SETTING = "spark.fuelstats.maxBroadcastKeys"
 DEFAULT_MAX_BROADCAST_KEYS = 100_000
 
-# A shuffled key filter deals each key's rows out to this many tasks.
-_SALTS = 64
-
 
 def max_broadcast_keys(spark: SparkSession) -> int:
     """The most rows, one per key, that a join sends to every executor."""
@@ -56,11 +53,11 @@ def join_lookup(
 def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose key is among the distinct, already computed ``wanted`` ones.
 
-    A short list is broadcast. A long one is joined with a salt, which splits any hot key.
+    A short list is broadcast. For a long one, the rows of each key are counted first, so that the
+    hot keys can be kept out of the shuffle.
     """
     keys = wanted.columns
     if wanted.count() <= max_broadcast_keys(rows.sparkSession):
-        return rows.join(F.broadcast(wanted), keys, "left_semi")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
-    every_salt = wanted.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(every_salt, [*keys, "_salt"], "left_semi").drop("_salt")
+        return rows.join(F.broadcast(wanted), keys, "left_semi").select(*rows.columns)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).join(wanted, keys, "left_semi")
+    return join_lookup(rows, sizes, keys, weight="_rows").select(*rows.columns)

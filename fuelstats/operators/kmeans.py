@@ -6,7 +6,6 @@ grouping makes the result reproducible, and it can only cost less than that grou
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -22,10 +21,11 @@ Point = tuple[float, ...]
 
 def standardized(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
     """Each column as its distance from the mean in standard deviations, or 0 if it is constant."""
-    moments = rows.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in columns)).first()
+    spreads = (F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in columns)
+    moments = rows.agg(F.array(*map(F.avg, columns)), F.array(*spreads)).first()
     return [
         (F.col(name) - _steady(centre)) / _steady(spread) if spread else F.lit(0.0)
-        for name, (centre, spread) in zip(columns, moments, strict=True)
+        for name, centre, spread in zip(columns, *moments, strict=True)
     ]
 
 
@@ -38,42 +38,43 @@ def refine_clusters(
     are fewer distinct points. Each pass is one aggregation that returns ``k`` rows, and the search
     ends once moving all points to their nearest mean saves less than ``tolerance`` of the cost.
     """
-    from_origin = _squared_distance(features, [0.0] * len(features))
-    clusters = _describe(points, features, start, from_origin)
+    clusters = _describe(points, features, start, F.lit(0.0))
     if not clusters:
         return F.lit(0)
     assignment = None
     for _ in range(_MAX_PASSES):
         centres = [tuple(map(_steady, cluster["mean"])) for cluster in clusters]
-        divisible = [cluster["outlier"] for cluster in clusters if cluster["divisible"]]
-        complete = len(centres) == k or not divisible
+        complete = len(centres) == k or not any(cluster["divisible"] for cluster in clusters)
         if not complete:
-            centres.append(tuple(max(divisible)["point"]))
-        nearest = _nearest(features, centres)
-        moved = _describe(points, features, nearest["cluster"], nearest["distance"])
+            centres.append(_farthest_point(points, features, centres))
+        nearest, distance = _nearest(features, centres)
+        moved = _describe(points, features, nearest, distance)
         cost = sum(cluster["cost"] for cluster in clusters)
         cost_after_move = sum(cluster["distance"] for cluster in moved)
         if assignment is not None and complete and cost - cost_after_move <= tolerance * cost:
             break
-        assignment, clusters = nearest["cluster"], moved
+        assignment, clusters = nearest, moved
     return assignment
 
 
 def _steady(value: float) -> float:
-    return float(np.format_float_scientific(value, precision=_DIGITS))
+    return float(f"{value:.{_DIGITS}g}")
 
 
-def _squared_distance(features: Sequence[str], centre: Sequence[float]) -> Column:
-    gaps = [f"({quoted(name)} - ({at!r}D))" for name, at in zip(features, centre, strict=True)]
-    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+def _nearest(features: Sequence[str], centres: Sequence[Point]) -> tuple[Column, Column]:
+    """The number of the first among the nearest centres, and the squared distance to it."""
 
+    def squared_distance(centre: Point) -> str:
+        gaps = (f"({quoted(name)} - ({at!r}D))" for name, at in zip(features, centre, strict=True))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-def _nearest(features: Sequence[str], centres: Sequence[Point]) -> Column:
-    options = [
-        F.struct(_squared_distance(features, centre).alias("distance"), F.lit(i).alias("cluster"))
-        for i, centre in enumerate(centres)
-    ]
-    return F.array_min(F.array(*options))
+    distances = F.array(*(F.expr(squared_distance(centre)) for centre in centres))
+    return F.array_position(distances, F.array_min(distances)).cast("int"), F.array_min(distances)
+
+
+def _farthest_point(points: DataFrame, features: Sequence[str], centres: Sequence[Point]) -> Point:
+    _, distance = _nearest(features, centres)
+    return tuple(points.orderBy(distance.desc(), *features).select(*features).first())
 
 
 def _describe(
@@ -87,6 +88,5 @@ def _describe(
         (F.count("*") * sum(map(F.var_pop, features))).alias("cost"),
         F.sum("distance").alias("distance"),
         F.array_max(varies).alias("divisible"),
-        F.max(F.struct("distance", F.array(*features).alias("point"))).alias("outlier"),
     )
     return sorted(clusters.collect(), key=lambda row: row["cluster"])

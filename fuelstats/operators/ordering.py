@@ -88,17 +88,42 @@ def with_rank(
             F.sum(copies).alias("_tied"), F.count("*").alias("_rows")
         )
         step = F.lit(1) if ties is Ties.DENSE else F.col("_tied")
-        tie_key = group_key([*keys, "_score"]).alias("_tie")
-        ranks = with_running_total(Groups.of(scores, keys), ["_score"], step).select(
-            tie_key, "_rows", rank_from(F.col(WEIGHT_BEFORE), F.col("_tied")).alias(name)
-        )
-        ranked = join_lookup(rows.select("*", tie_key), ranks, ["_tie"], weight="_rows")
-        return ranked.select(*rows.columns, name)
+        placed = with_running_total(Groups.of(scores, keys), ["_score"], step)
+        ranks = placed.withColumn(name, rank_from(F.col(WEIGHT_BEFORE), F.col("_tied")))
+        return _join_ranks(rows, ranks, keys, name)
 
     scored = groups.with_rows(groups.rows.withColumn("_score", score))
     return scored.apply(in_one_task, distributed).drop("_score")
 
 
+def best_ranked(
+    rows: DataFrame, keys: Sequence[str], name: str, score: Column, places: int
+) -> DataFrame:
+    """The rows ranked ``places`` or better in their group, lowest ``score`` first, with gaps.
+
+    Only that many distinct scores of a group can qualify. Spark picks them within each partition
+    before it shuffles, so no task sees a whole group, however many of its rows tie.
+    """
+    scored = checkpoint(rows.withColumn("_score", score))
+    by_score = Window.partitionBy(*keys).orderBy("_score")
+    ranks = (
+        scored.groupBy(*keys, "_score")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_place", F.row_number().over(by_score))
+        .where(F.col("_place") <= places)
+        .withColumn(name, _sum_before(F.col("_rows"), keys, ["_score"]) + 1)
+        .where(F.col(name) <= places)
+    )
+    return _join_ranks(scored, ranks, keys, name).drop("_score")
+
+
+def _join_ranks(rows: DataFrame, ranks: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Give rows the rank of their ``_score``; ``ranks`` says in ``_rows`` how many have it."""
+    tie = group_key([*keys, "_score"]).alias("_tie")
+    ranked = join_lookup(rows.select("*", tie), ranks.select(tie, "_rows", name), ["_tie"], "_rows")
+    return ranked.select(*rows.columns, name)
+
+
 def _sum_before(weight: Column, keys: Sequence[str], order: Order) -> Column:
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum(weight).over(so_far) - weight

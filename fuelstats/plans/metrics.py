@@ -89,7 +89,7 @@ def metrics_document(
 
 def write_metrics(document: DataFrame, path: str) -> None:
     """Replace the JSON document at ``path``. Null fields are written too."""
-    replacing(document).json(path, ignoreNullFields=False)
+    replacing(document, path).save(format="json", ignoreNullFields=False)
 
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:

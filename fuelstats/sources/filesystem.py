@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 from fuelstats.errors import InputError
 
+# What a Spark write puts in a folder: data files, partitions, markers, checksums and staging.
+_DATASET_ENTRIES = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
+
 
 def join(folder: str | os.PathLike, *names: str) -> str:
     """Extend a local path or a URI."""
@@ -17,7 +20,13 @@ def join(folder: str | os.PathLike, *names: str) -> str:
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    storage = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return storage, storage.makeQualified(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI."""
+    return locate(spark, path)[1].toString()
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -32,6 +41,15 @@ def require_input(spark: SparkSession, path: str) -> None:
         raise InputError(f"No input found at {path}")
 
 
+def is_free_or_dataset(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is unused, or a folder of what a finished or stopped Spark write leaves."""
+    storage, location = locate(spark, path)
+    if not storage.isDirectory(location):
+        return not storage.exists(location)
+    _, written_by_spark = locate(spark, join(path, _DATASET_ENTRIES))
+    return len(storage.globStatus(written_by_spark)) >= len(storage.listStatus(location))
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     storage, location = locate(spark, path)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from fuelstats.errors import InputError
 from fuelstats.schema import require_columns
 from fuelstats.sources import filesystem
 
@@ -53,14 +54,20 @@ def read_stream(
     return stream
 
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces a dataset whole, even if the session overwrites by partition."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the dataset at ``path`` whole, whatever the session's overwrite mode.
+
+    Spark clears a folder that it overwrites, so a path that holds anything but Spark's own output
+    is refused.
+    """
+    if not filesystem.is_free_or_dataset(rows.sparkSession, path):
+        raise InputError(f"{path} holds other files than a dataset and will not be replaced")
+    return rows.write.mode("overwrite").options(path=path, partitionOverwriteMode="static")
 
 
 def write_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet dataset at ``path`` and return what is now stored there."""
-    replacing(rows).parquet(path, partitionBy=list(partition_by) or None)
+    replacing(rows, path).save(format="parquet", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -74,10 +81,13 @@ def publish_table(vehicles: DataFrame, path: str, name: str) -> DataFrame:
     clustered = vehicles.hint("rebalance", "year", "class").sortWithinPartitions(
         "year", "class", "manufacturer"
     )
-    replacing(clustered).saveAsTable(name, format="parquet", partitionBy="year", path=path)
+    spark = vehicles.sparkSession
+    # The catalog would take a relative path to lie in its warehouse folder.
+    writer = replacing(clustered, filesystem.qualified(spark, path))
+    writer.saveAsTable(name, format="parquet", partitionBy="year")
     # A view from open_table would hide the new table and go on listing the old files.
-    vehicles.sparkSession.catalog.dropTempView(name)
-    return vehicles.sparkSession.table(name)
+    spark.catalog.dropTempView(name)
+    return spark.table(name)
 
 
 def open_table(spark: SparkSession, path: str, name: str) -> None:

@@ -127,5 +127,5 @@ class VersionedTable:
             F.lit(part.version).cast("bigint").alias("_version"),
             DELETED if DELETED in rows.columns else F.lit(False).alias(DELETED),
         )
-        writer = replacing(stored).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(part))
+        writer = replacing(stored, self._folder(part)).format("parquet")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save()

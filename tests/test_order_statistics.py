@@ -10,7 +10,7 @@ from fuelstats.operators import groups
 from fuelstats.operators.distribution import Distribution, median, summarize
 from fuelstats.operators.groups import Groups
 from fuelstats.operators.joins import join_lookup, rows_with_keys, side_by_side
-from fuelstats.operators.ordering import Ties, with_position, with_rank
+from fuelstats.operators.ordering import Ties, best_ranked, with_position, with_rank
 from fuelstats.operators.sampling import sample_per_series
 from fuelstats.operators.selection import Quantile
 from fuelstats.operators.tally import count_rows, mean
@@ -111,6 +111,17 @@ def test_ranks(rows, either_route, ties):
     assert_same_rows(ranked.collect(), expected)
 
 
+def test_a_shortlist_keeps_all_that_tie_for_a_place(rows, either_route):
+    expected = [
+        (key, x, rank)
+        for key, values in VALUES.items()
+        for x in values
+        if (rank := 1 + sum(other < x for other in values)) <= 3
+    ]
+    shortlist = best_ranked(rows, ["key"], "rank", F.col("x"), places=3).drop("id")
+    assert_same_rows(shortlist.collect(), expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_join_equals_a_plain_join(rows, either_route, how):
     lookup = rows.where("x > 0").groupBy("x").count()
@@ -120,7 +131,7 @@ def test_a_lookup_join_equals_a_plain_join(rows, either_route, how):
 
 def test_a_key_filter_equals_a_semi_join(rows, either_route):
     wanted = rows.where("x > 0").select("x").distinct()
-    kept = rows_with_keys(rows, wanted).select(*rows.columns)
+    kept = rows_with_keys(rows, wanted)
     assert_same_rows(kept.collect(), rows.where("x > 0").collect())
 
 

@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from fuelstats.analysis import history, pairing
-from fuelstats.operators import cleaning, quality
+from fuelstats.operators import cleaning, joins, quality
 from fuelstats.operators.signed_rank import with_signed_ranks
 from fuelstats.plans.sql_report import STANDARD_TITLES, run_standard_statement
 from fuelstats.queries import inputs, reports
@@ -68,9 +68,12 @@ def test_lookups_prune_the_published_table(spark, sample_dir):
     assert "EqualTo(manufacturer,belthorix)" in plan
 
 
-def test_shortlists_are_cut_before_their_shuffle(spark, sample_dir, changes):
-    top_models = history.top_models_per_class(inputs.history_vehicles(spark, sample_dir))
-    for shortlist in (top_models, pairing.most_changed_models(changes)):
+def test_shortlists_are_cut_before_their_shuffle(spark, sample_dir, changes, monkeypatch):
+    shortlists = [pairing.most_changed_models(changes)]
+    monkeypatch.setattr(joins, "checkpoint", lambda ranks: shortlists.append(ranks) or ranks)
+    history.top_models_per_class(inputs.history_vehicles(spark, sample_dir))
+    assert len(shortlists) == 2
+    for shortlist in shortlists:
         assert re.search("WindowGroupLimit.*Partial", plan_of(shortlist, "simple"))
 
 

@@ -79,6 +79,15 @@ def test_a_missing_input_is_named(spark, tmp_path):
         csv.read_csv(spark, str(tmp_path / "absent.csv"))
 
 
+def test_only_datasets_are_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("not a dataset")
+    for path in (tmp_path, notes):
+        with pytest.raises(InputError, match="will not be replaced"):
+            tables.write_dataset(spark.range(1), str(path))
+    assert notes.read_text() == "not a dataset"
+
+
 def test_publishing_replaces_the_whole_table(spark, tmp_path):
     path = str(tmp_path / "new" / "folder")
     names = [None, " ", "a/b=c", "x" * 2_000]
