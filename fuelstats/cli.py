@@ -37,9 +37,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, function in named_queries().items():
             print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
         return
+    spark = build_session(options.master)
+    spark.sparkContext.setLogLevel(options.log_level)
     try:
-        options.run(build_session(options.master), options)
-    except InputError as error:
+        options.run(spark, options)
+    except (InputError, FileNotFoundError) as error:
         raise SystemExit(f"fuelstats: {error}") from error
 
 
@@ -49,7 +51,8 @@ def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
     document = full_analysis.run_analysis(
         spark, options.csv_path, options.output_dir, bootstrap, options.min_models
     )
-    print(json.dumps(document.first().asDict(recursive=True), indent=2, ensure_ascii=False))
+    (text,) = document.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").first()
+    print(json.dumps(json.loads(text), indent=2, ensure_ascii=False))
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,6 +104,7 @@ def _show(title: str, rows: DataFrame) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fuelstats", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    parser.add_argument("--log-level", default="ERROR", help="how much Spark logs, such as WARN")
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, run: Callable, *positionals: str) -> argparse.ArgumentParser:

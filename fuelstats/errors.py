@@ -2,7 +2,7 @@
 
 
 class InputError(ValueError):
-    """An input is absent or lacks required columns, or an output path is taken."""
+    """An input is absent or lacks required columns, or an argument cannot be used."""
 
 
 class UnsuitableDataError(InputError):

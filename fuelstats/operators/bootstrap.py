@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fuelstats.errors import InputError
 from fuelstats.functions import draws
 from fuelstats.operators.distribution import Distribution
 from fuelstats.operators.tally import count_rows
@@ -28,7 +29,7 @@ class Bootstrap:
 
     def __post_init__(self) -> None:
         if self.resamples < 1:
-            raise ValueError(f"A bootstrap needs at least one resample, not {self.resamples}")
+            raise InputError(f"A bootstrap needs at least one resample, not {self.resamples}")
 
     def medians(self, values: Distribution) -> DataFrame:
         """Per group and ``replicate``, numbered from 0, the ``resample_median``."""

@@ -11,6 +11,8 @@ from fuelstats.errors import InputError
 # What a Spark write puts in a folder: data files, partitions, markers, checksums and staging.
 _DATASET_ENTRIES = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
 
+_PATTERN_CHARACTERS = "*?[]{}"
+
 
 def join(folder: str | os.PathLike, *names: str) -> str:
     """Extend a local path or a URI."""
@@ -41,13 +43,18 @@ def require_input(spark: SparkSession, path: str) -> None:
         raise InputError(f"No input found at {path}")
 
 
-def is_free_or_dataset(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is unused, or a folder of what a finished or stopped Spark write leaves."""
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless ``path`` is unused, or holds only what a finished or stopped write leaves.
+
+    Spark clears a folder that it overwrites, so this keeps a mistyped path from costing any files.
+    """
+    if set(path) & set(_PATTERN_CHARACTERS):
+        raise InputError(f"{path} could not be read back: {_PATTERN_CHARACTERS} make it a pattern")
     storage, location = locate(spark, path)
-    if not storage.isDirectory(location):
-        return not storage.exists(location)
-    _, written_by_spark = locate(spark, join(path, _DATASET_ENTRIES))
-    return len(storage.globStatus(written_by_spark)) >= len(storage.listStatus(location))
+    if storage.exists(location):
+        _, written_by_spark = locate(spark, join(path, _DATASET_ENTRIES))
+        if len(storage.globStatus(written_by_spark) or []) < len(storage.listStatus(location)):
+            raise InputError(f"{path} holds other files than a dataset and will not be replaced")
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from fuelstats.errors import InputError
 from fuelstats.schema import require_columns
 from fuelstats.sources import filesystem
 
@@ -55,13 +54,8 @@ def read_stream(
 
 
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces the dataset at ``path`` whole, whatever the session's overwrite mode.
-
-    Spark clears a folder that it overwrites, so a path that holds anything but Spark's own output
-    is refused.
-    """
-    if not filesystem.is_free_or_dataset(rows.sparkSession, path):
-        raise InputError(f"{path} holds other files than a dataset and will not be replaced")
+    """A writer that replaces the dataset at ``path`` whole, in any session's overwrite mode."""
+    filesystem.require_replaceable(rows.sparkSession, path)
     return rows.write.mode("overwrite").options(path=path, partitionOverwriteMode="static")
 
 

@@ -5,7 +5,6 @@ import shutil
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from fuelstats import cli
 from fuelstats.errors import InputError
@@ -115,6 +114,16 @@ def test_unsuitable_input_leaves_earlier_outputs_alone(spark, earlier_run, tmp_p
     assert files_in(earlier_run) == before
 
 
+def test_output_paths_are_checked_before_anything_is_replaced(spark, earlier_run, tmp_path):
+    before, source = files_in(earlier_run), write_input(tmp_path, csv_text(panel()))
+    (earlier_run / "charts" / "class" / "drawn.svg").write_text("")
+    with pytest.raises(InputError, match="will not be replaced"):
+        run_analysis(spark, source, str(earlier_run))
+    assert files_in(earlier_run) == before
+    with pytest.raises(InputError, match="make it a pattern"):
+        run_analysis(spark, source, str(tmp_path / "run [2]"))
+
+
 def test_a_missing_input_ends_the_command_with_a_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="No input found"):
         cli.main(["analyze", str(tmp_path / "absent.csv"), str(tmp_path / "outputs")])
@@ -163,7 +172,7 @@ def test_any_title_gets_a_folder_of_its_own_inside_the_report(spark, tmp_path):
 def test_a_faulty_statement_leaves_the_earlier_report(spark, tmp_path):
     sql_report.write_report(spark, [Statement("SELECT 1 AS n WHERE false")], str(tmp_path))
     faulty = [Statement("SELECT 2"), Statement("SELECT x")]
-    with pytest.raises(AnalysisException):
+    with pytest.raises(InputError, match="Query 2: .*UNRESOLVED_COLUMN"):
         sql_report.write_report(spark, faulty, str(tmp_path))
     (result,) = sql_report.read_report(spark, str(tmp_path))
     assert (result.title, result.rows.columns, result.rows.count()) == ("Query 1", ["n"], 0)

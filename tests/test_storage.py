@@ -59,6 +59,14 @@ def test_csv_from_other_tools_is_bound_by_its_header(spark, tmp_path, either_rea
     assert_same_rows(read.select("a", "b").collect(), [("NA", 'x "y"'), (None, "short")])
 
 
+def test_csv_with_blank_and_repeated_names(spark, tmp_path):
+    for name in ("one", "two"):
+        (tmp_path / f"{name}.csv").write_text(f",Year,year,cty,cty\n{name},x,2008,20,99\n")
+    read = csv.read_csv(spark, str(tmp_path))
+    assert rows_of(read.select("year", "cty")) == [("2008", "20")] * 2
+    assert_same_rows(read.drop("year", "cty").collect(), [("one", "x", "99"), ("two", "x", "99")])
+
+
 def test_csv_files_with_different_headers_are_refused(spark, tmp_path, either_reader):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text('b,a\n2,"1\n"\n')
