@@ -20,6 +20,7 @@ from fuelstats.schema import (
     require_columns,
 )
 
+# The prefix of the working columns that hold a row's numbers beside its cells as given.
 _NUMBER = "_number_"
 
 

@@ -20,8 +20,9 @@ DEFAULT_MAX_GROUP_ROWS = 250_000
 # With more oversized groups than this, all groups take the distributed way.
 MAX_LISTED_GROUPS = 10_000
 
-# Sizes are estimated from about this many rows of a group at the limit. A group a quarter above
-# the limit then goes unnoticed with a chance below 1e-12, and that costs time, not accuracy.
+# Sizes are estimated from a sample with about this many rows of a group at the limit, so a group a
+# quarter above it goes unnoticed with a chance below 1e-12. The estimate only picks the route:
+# results always come from all rows.
 _ROWS_PER_ESTIMATE = 1_000
 
 # A series is one of a few groups, such as the model years, of which one row each is collected.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from fuelstats.analysis import benchmarks, change, coverage
-from fuelstats.analysis.pairing import comparison_years
+from fuelstats.analysis.pairing import Years
 from fuelstats.operators.bootstrap import DEFAULT_BOOTSTRAP, Bootstrap
 from fuelstats.operators.joins import side_by_side
 from fuelstats.plans.standings import Standings
@@ -46,37 +46,42 @@ METRICS_SCHEMA = f"""
 """
 
 
+def dataset_figures(vehicles: DataFrame, quality: DataFrame) -> DataFrame:
+    """Compute, as one row, the part of the document that describes the dataset as a whole."""
+    observations = _by_year(F.col("count")).alias("source_observations_by_year")
+    return checkpoint(
+        side_by_side(
+            _nested(quality, "data_quality"),
+            coverage.dataset_overview(vehicles),
+            vehicles.groupBy("year").count().agg(observations),
+        )
+    )
+
+
 def metrics_document(
-    vehicles: DataFrame,
-    quality: DataFrame,
-    standings: Standings,
-    bootstrap: Bootstrap = DEFAULT_BOOTSTRAP,
+    figures: DataFrame, standings: Standings, years: Years, bootstrap: Bootstrap = DEFAULT_BOOTSTRAP
 ) -> DataFrame:
-    """Compute the document, as one row with ``METRICS_SCHEMA``.
+    """Complete :func:`dataset_figures` to the document, one row with ``METRICS_SCHEMA``.
 
-    Fails unless the ratings hold exactly two years, a model in both, a class and a qualifying
-    manufacturer.
+    Fails unless there are a model rated in both years, a class and a qualifying manufacturer.
     """
-    observations = checkpoint(vehicles.groupBy("year").count())
-    years = comparison_years(observations)
 
     def paired() -> DataFrame:
         record = change.paired_comparison(standings.model_years, years, bootstrap)
-        return _nested(record.withColumn(INTERVAL, F.array("ci_low", "ci_high")), PAIRED)
+        return checkpoint(record.withColumn(INTERVAL, F.array("ci_low", "ci_high")))
 
-    parts = run_together(
-        vehicles.sparkSession,
-        lambda: checkpoint(paired()),
+    comparison, leaders = run_together(
+        figures.sparkSession,
+        paired,
         lambda: benchmarks.efficiency_leaders(
             standings.classes, standings.manufacturers, standings.min_models
         ),
-        lambda: checkpoint(_nested(quality, "data_quality")),
-        lambda: checkpoint(coverage.dataset_overview(vehicles)),
     )
     year_figures = F.struct(*(name for name in standings.years.columns if name != "year"))
     document = side_by_side(
-        *parts,
-        observations.agg(_by_year(F.col("count")).alias("source_observations_by_year")),
+        figures,
+        leaders,
+        _nested(comparison, PAIRED),
         standings.years.agg(_by_year(year_figures).alias("year_comparison")),
     ).withColumns(
         {

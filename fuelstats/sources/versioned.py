@@ -2,7 +2,7 @@
 
 Each write makes one numbered folder, which counts only once Spark has marked it complete. Writing
 the same version again replaces that folder, so a repeated batch changes nothing. No earlier folder
-is ever altered: an upsert costs as much as its own rows, however large the table is.
+is ever altered, so between snapshots an upsert costs as much as its own rows.
 """
 
 import re
@@ -20,6 +20,9 @@ from fuelstats.sources.tables import replacing
 # In rows to upsert, an optional flag that removes the row's key from the table.
 DELETED = "_deleted"
 
+# Upserts are folded into a new snapshot after this many versions.
+SNAPSHOT_EVERY = 50
+
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _COMPLETE_FOLDER = re.compile(rf"/({_SNAPSHOT}|{_CHANGES})-(\d+)/_SUCCESS\Z")
 
@@ -57,9 +60,20 @@ class VersionedTable:
         """Make ``rows`` the whole table as of ``version``."""
         self._write(rows, _Part(version, _SNAPSHOT))
 
+    def append(self, rows: DataFrame, version: int) -> None:
+        """Add ``rows`` as the changes of ``version``."""
+        self._write(rows, _Part(version, _CHANGES))
+
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Apply ``rows``, at most one per key, as the changes of ``version``."""
-        self._write(rows, _Part(version, _CHANGES))
+        self.append(rows, version)
+        if self.is_due_for_snapshot():
+            self.replace(self.read(version), version)
+
+    def is_due_for_snapshot(self) -> bool:
+        """Whether so many changes wait that readers would gain from having them folded."""
+        _, changes = self._parts_in_force(None)
+        return len(changes) >= SNAPSHOT_EVERY
 
     def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The rows as of ``version``, or the latest.
@@ -87,12 +101,6 @@ class VersionedTable:
         parts = [p for p in self._parts() if p.kind == _CHANGES and after < p.version <= until]
         return self._scan(parts).select(*self.columns)
 
-    def compact(self, min_changes: int = 1) -> None:
-        """Fold the changes into a new snapshot, if at least ``min_changes`` versions wait."""
-        _, changes = self._parts_in_force(None)
-        if changes and len(changes) >= min_changes:
-            self.replace(self.read(), changes[-1].version)
-
     def _folder(self, part: _Part) -> str:
         return filesystem.join(self.path, f"{part.kind}-{part.version:010d}")
 

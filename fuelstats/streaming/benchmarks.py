@@ -56,12 +56,11 @@ class ClassBenchmark(StreamJob):
 class _MedianJob(StreamJob):
     """A job that keeps exact medians, which no running total can do.
 
-    Its state is a count per model-year and distinct rating, so a much tested model is spread over
-    many small entries. Changed counts go to a table, from which the groups that a batch touched
-    are computed again.
+    It stores a count per model-year and distinct rating, so a much tested model is many small rows
+    and never one large state. A batch appends its counts, and one scan of them picks out the
+    groups that it touched; only those are shuffled and computed again.
     """
 
-    output_mode = "update"
     group: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -70,15 +69,19 @@ class _MedianJob(StreamJob):
             "rating_counts",
             "manufacturer string, model string, year int, cty double, hwy double, "
             f"{WEIGHT} bigint, first_received_at timestamp",
-            keys=(*MODEL_YEAR, "cty", "hwy"),
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        vehicles = cleaning.clean(first_deliveries(stream)).dropna(subset=MODEL)
-        return tally(vehicles, self.counts.keys, F.min("received_at").alias("first_received_at"))
+        return cleaning.clean(first_deliveries(stream)).dropna(subset=MODEL)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        self.counts.upsert(batch, number)
+        def counted(rows: DataFrame, arrival: str) -> DataFrame:
+            earliest = F.min(arrival).alias("first_received_at")
+            return tally(rows, [*MODEL_YEAR, "cty", "hwy"], earliest)
+
+        self.counts.append(counted(batch, "received_at"), number)
+        if self.counts.is_due_for_snapshot():
+            self.counts.replace(counted(self.counts.read(number), "first_received_at"), number)
         touched = self.counts.changes(number - 1, number).select(*self.group).distinct()
         ratings = self.counts.read(number, only=checkpoint(touched)).withColumns(
             {"combined_mpg": economy.combined_mpg(), FUEL_INTENSITY: economy.fuel_intensity()}

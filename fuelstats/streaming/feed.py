@@ -40,8 +40,8 @@ class CleanIngest(StreamJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         messages = checkpoint(batch)
-        self.ratings.upsert(cleaning.clean(messages), number)
-        self.quarantine.upsert(cleaning.rejected(messages), number)
+        self.ratings.append(cleaning.clean(messages), number)
+        self.quarantine.append(cleaning.rejected(messages), number)
 
     def result(self) -> DataFrame:
         return self.ratings.read()

@@ -46,8 +46,8 @@ class FileIngest(StreamJob):
         inspected = checkpoint(uploads.inspect(batch.join(first_copies, "file_id")).drop("records"))
         verdicts = inspected.select("file_id", "status", "missing_columns")
         entries = arrivals.join(verdicts, "file_id", "left").fillna({"status": RESENT})
-        self.ratings.upsert(clean_records(inspected, "file_id", "file_name"), number)
-        self.log.upsert(entries, number)
+        self.ratings.append(clean_records(inspected, "file_id", "file_name"), number)
+        self.log.append(entries, number)
 
     def rejected_files(self) -> DataFrame:
         """The log entries of the versions that were not loaded, with the reason as ``status``."""

@@ -11,9 +11,6 @@ from fuelstats.sources.versioned import VersionedTable
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Tables that take upserts are folded into a snapshot after this many micro-batches.
-COMPACT_EVERY = 50
-
 
 class StreamJob(ABC):
     """A job that keeps tables below ``folder`` current, and resumes from there after a stop.
@@ -28,7 +25,6 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._tables: list[VersionedTable] = []
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -49,7 +45,7 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", filesystem.join(self.folder, "checkpoint"))
-            .foreachBatch(self._process)
+            .foreachBatch(self.write_batch)
             .trigger(**trigger)
         )
         # State never expires, so it belongs on disk. A query reads this setting as it starts.
@@ -69,12 +65,4 @@ class StreamJob(ABC):
 
     def table(self, name: str, schema: str, keys: tuple[str, ...] = ()) -> VersionedTable:
         """Declare one of the job's tables."""
-        table = VersionedTable(self.spark, filesystem.join(self.folder, name), schema, keys)
-        self._tables.append(table)
-        return table
-
-    def _process(self, batch: DataFrame, number: int) -> None:
-        self.write_batch(batch, number)
-        for table in self._tables:
-            if table.keys:
-                table.compact(COMPACT_EVERY)
+        return VersionedTable(self.spark, filesystem.join(self.folder, name), schema, keys)

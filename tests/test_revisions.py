@@ -7,6 +7,7 @@ import pytest
 from fuelstats.analysis.model_years import model_year_mpg
 from fuelstats.errors import InputError
 from fuelstats.plans.revisions import RatingStore
+from fuelstats.sources import versioned
 from tests.builders import START, awkward_tables, rating, table
 from tests.compare import assert_matches_plain_sql, assert_same_rows, rows_of
 
@@ -22,14 +23,14 @@ def store(spark, tmp_path):
     return RatingStore(spark, str(tmp_path))
 
 
-def test_batches_order_and_repeats_do_not_matter(spark, store, awkward_dir):
+def test_batches_order_and_repeats_do_not_matter(spark, store, awkward_dir, monkeypatch):
+    monkeypatch.setattr(versioned, "SNAPSHOT_EVERY", 2)
     tables = awkward_tables()
     revisions = tables["rating_revisions"]
     store.load(table(spark, "rating_history", tables["rating_history"]))
     store.merge(table(spark, "rating_revisions", revisions[150:]))
     store.refresh_medians()
     store.merge(table(spark, "rating_revisions", revisions[:100]))
-    store.configurations.compact()
     store.merge(table(spark, "rating_revisions", revisions[50:200]))
     store.refresh_medians()
     assert_matches_plain_sql(store.ratings(), "merge_rating_revisions", awkward_dir)

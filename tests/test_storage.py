@@ -8,7 +8,7 @@ import pytest
 
 from fuelstats import workspace
 from fuelstats.errors import InputError
-from fuelstats.sources import csv, filesystem, tables
+from fuelstats.sources import csv, filesystem, tables, versioned
 from fuelstats.sources.literal import literal_table
 from fuelstats.sources.versioned import DELETED, VersionedTable
 from tests.builders import panel, rating, settings, vehicles
@@ -116,7 +116,7 @@ def changes(spark, *rows):
     return literal_table(spark, rows, f"key string, value int, {DELETED} boolean")
 
 
-def test_upserts_deletes_old_versions_and_compaction(spark, keyed):
+def test_upserts_deletes_old_versions_and_snapshots(spark, keyed, monkeypatch):
     assert keyed.latest_version() is None
     assert keyed.read().isEmpty()
     keyed.replace(changes(spark, ("a", 1, False), ("b", 1, False), (None, 1, False)), 0)
@@ -124,7 +124,8 @@ def test_upserts_deletes_old_versions_and_compaction(spark, keyed):
     keyed.upsert(changes(spark, ("c", None, False)), 2)
     latest = {"a": 1, None: 2, "c": None}
     assert_same_rows(keyed.read().collect(), latest.items())
-    keyed.compact()
+    monkeypatch.setattr(versioned, "SNAPSHOT_EVERY", 3)
+    keyed.upsert(changes(spark), 3)
     assert len({Path(file).parent for file in keyed.read().inputFiles()}) == 1
     assert_same_rows(keyed.read().collect(), latest.items())
     assert_same_rows(keyed.read(1).collect(), {**latest, "c": 2}.items())
