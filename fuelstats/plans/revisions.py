@@ -17,7 +17,7 @@ from fuelstats.workspace import checkpoint
 REVISION_TYPES = {
     "revision_id": "bigint",
     "config_id": "bigint",
-    "revised_at": "timestamp",
+    "revised_at": "timestamp_ltz",
     "change_kind": "string",
     **RATING_TYPES,
 }
@@ -37,7 +37,7 @@ class RatingStore:
         self.configurations = VersionedTable(
             spark,
             filesystem.join(folder, "configurations"),
-            f"config_id bigint, {CLEAN_SCHEMA}, revision_id bigint, revised_at timestamp, "
+            f"config_id bigint, {CLEAN_SCHEMA}, revision_id bigint, revised_at timestamp_ltz, "
             "withdrawn boolean",
             keys=("config_id",),
         )

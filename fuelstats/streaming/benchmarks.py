@@ -68,7 +68,7 @@ class _MedianJob(StreamJob):
         self.counts = self.table(
             "rating_counts",
             "manufacturer string, model string, year int, cty double, hwy double, "
-            f"{WEIGHT} bigint, first_received_at timestamp",
+            f"{WEIGHT} bigint, first_received_at timestamp_ltz",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ class PairedChange(_MedianJob):
         self.pairs = self.table(
             "paired_models",
             "manufacturer string, model string, older_mpg double, newer_mpg double, "
-            "change_mpg double, paired_at timestamp",
+            "change_mpg double, paired_at timestamp_ltz",
             keys=MODEL,
         )
 

@@ -10,7 +10,7 @@ from fuelstats.schema import CLEAN_SCHEMA, RATING_COLUMNS, RAW_SCHEMA, TEXT_COLU
 from fuelstats.streaming.job import StreamJob
 from fuelstats.workspace import checkpoint
 
-FEED_SCHEMA = f"message_id bigint, issued_at timestamp, received_at timestamp, {RAW_SCHEMA}"
+FEED_SCHEMA = f"message_id bigint, issued_at timestamp_ltz, received_at timestamp_ltz, {RAW_SCHEMA}"
 FEED_COLUMNS = ("message_id", "issued_at", "received_at", *RATING_COLUMNS)
 
 _SECONDS_PER_DAY = 24 * 60 * 60
@@ -20,9 +20,18 @@ LATE_AFTER_SECONDS = _SECONDS_PER_DAY
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each message once, however long after its first delivery it is sent again."""
+    """Each message once, however long after its first delivery it is sent again.
+
+    A stream is not combined before its shuffle, so a sender that repeats one message without end
+    would flood one task. Copies are therefore first dropped per input partition.
+    """
     require_columns(feed, FEED_COLUMNS)
-    return feed.dropDuplicates(["message_id"])
+    return (
+        feed.withColumn("_salt", F.spark_partition_id())
+        .dropDuplicates(["message_id", "_salt"])
+        .dropDuplicates(["message_id"])
+        .drop("_salt")
+    )
 
 
 class CleanIngest(StreamJob):
@@ -31,7 +40,7 @@ class CleanIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.ratings = self.table(
-            "ratings", f"message_id bigint, received_at timestamp, {CLEAN_SCHEMA}"
+            "ratings", f"message_id bigint, received_at timestamp_ltz, {CLEAN_SCHEMA}"
         )
         self.quarantine = self.table("quarantine", f"{FEED_SCHEMA}, reasons string")
 
@@ -104,8 +113,8 @@ class DuplicateDetection(StreamJob):
         )
         self.duplicates = self.table(
             "duplicates",
-            f"{rating}, first_message_id bigint, copies bigint, first_received_at timestamp, "
-            "last_received_at timestamp",
+            f"{rating}, first_message_id bigint, copies bigint, first_received_at timestamp_ltz, "
+            "last_received_at timestamp_ltz",
             keys=RATING_COLUMNS,
         )
 

@@ -10,7 +10,7 @@ from fuelstats.sources import uploads
 from fuelstats.streaming.job import StreamJob
 from fuelstats.workspace import checkpoint
 
-UPLOAD_SCHEMA = "file_id bigint, file_name string, received_at timestamp, content string"
+UPLOAD_SCHEMA = "file_id bigint, file_name string, received_at timestamp_ltz, content string"
 
 # The logged status of an upload whose name and content had come before.
 RESENT = "resent"
@@ -28,7 +28,7 @@ class FileIngest(StreamJob):
         self.ratings = self.table("ratings", f"file_id bigint, file_name string, {CLEAN_SCHEMA}")
         self.log = self.table(
             "load_log",
-            "file_id bigint, file_name string, received_at timestamp, digest string, "
+            "file_id bigint, file_name string, received_at timestamp_ltz, digest string, "
             "status string, missing_columns string",
         )
 
