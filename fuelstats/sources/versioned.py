@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fuelstats.errors import InputError
 from fuelstats.operators.joins import rows_with_keys
 from fuelstats.sources import filesystem
 from fuelstats.sources.tables import replacing
@@ -130,6 +131,11 @@ class VersionedTable:
         return latest.select(*self.keys, "_latest.*")
 
     def _write(self, rows: DataFrame, part: _Part) -> None:
+        if any(other.version > part.version for other in self._parts()):
+            raise InputError(
+                f"{self.path} is already past version {part.version}. "
+                "A job that has lost its checkpoint must start again in a new folder."
+            )
         stored = rows.select(
             *(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)),
             F.lit(part.version).cast("bigint").alias("_version"),

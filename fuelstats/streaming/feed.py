@@ -13,6 +13,7 @@ from fuelstats.workspace import checkpoint
 FEED_SCHEMA = f"message_id bigint, issued_at timestamp_ltz, received_at timestamp_ltz, {RAW_SCHEMA}"
 FEED_COLUMNS = ("message_id", "issued_at", "received_at", *RATING_COLUMNS)
 
+_SALTS = 64
 _SECONDS_PER_DAY = 24 * 60 * 60
 
 # A message is late if it arrives more than a day after it was issued.
@@ -23,11 +24,12 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each message once, however long after its first delivery it is sent again.
 
     A stream is not combined before its shuffle, so a sender that repeats one message without end
-    would flood one task. Copies are therefore first dropped per input partition.
+    would flood one task. A first step, salted by input partition, leaves at most ``_SALTS`` copies
+    to meet; it costs a second shuffle and a second entry of state per message.
     """
     require_columns(feed, FEED_COLUMNS)
     return (
-        feed.withColumn("_salt", F.spark_partition_id())
+        feed.withColumn("_salt", F.spark_partition_id() % _SALTS)
         .dropDuplicates(["message_id", "_salt"])
         .dropDuplicates(["message_id"])
         .drop("_salt")

@@ -132,6 +132,12 @@ def test_upserts_deletes_old_versions_and_snapshots(spark, keyed, monkeypatch):
     assert rows_of(keyed.changes(1, 2)) == [("c", None)]
 
 
+def test_an_earlier_version_cannot_be_written(spark, keyed):
+    keyed.upsert(changes(spark), 5)
+    with pytest.raises(InputError, match="already past version 0"):
+        keyed.upsert(changes(spark), 0)
+
+
 def test_a_half_written_version_is_invisible_and_can_be_written_again(spark, keyed):
     keyed.upsert(changes(spark, ("a", 1, False)), 0)
     unfinished = Path(keyed.path, "changes-0000000001")
