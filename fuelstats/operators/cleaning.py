@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
+from fuelstats.errors import InputError
 from fuelstats.functions import cells, economy
+from fuelstats.operators.tally import WEIGHT
 from fuelstats.schema import (
     CLEAN_COLUMNS,
     FUEL_INTENSITY,
@@ -40,6 +42,8 @@ def clean(ratings: DataFrame, null_tokens: bool = True) -> DataFrame:
 def normalize(ratings: DataFrame, null_tokens: bool = True) -> DataFrame:
     """Make missing cells null, strip the text columns and read the numbers as doubles."""
     require_columns(ratings)
+    if WEIGHT in ratings.columns:
+        raise InputError(f"A column {WEIGHT} would be taken for a count of rows; rename it")
 
     def normalized(field: StructField) -> Column:
         if field.name in NUMBER_COLUMNS:
@@ -53,7 +57,7 @@ def normalize(ratings: DataFrame, null_tokens: bool = True) -> DataFrame:
 
 def keep_valid(normalized: DataFrame) -> DataFrame:
     """Drop invalid rows, then truncate year and cylinders and derive the economy measures."""
-    extras = [cells.quoted(name) for name in normalized.columns if name not in CLEAN_COLUMNS]
+    extras = [name for name in normalized.columns if name.lower() not in CLEAN_COLUMNS]
     derived = {
         "year": F.col("year").cast("int"),
         "cyl": F.col("cyl").cast("int"),
@@ -64,7 +68,7 @@ def keep_valid(normalized: DataFrame) -> DataFrame:
         normalized.where(_within_ranges())
         .withColumns(derived)
         .withColumn("efficiency_band", economy.efficiency_band(F.col("combined_mpg")))
-        .select(*CLEAN_COLUMNS, *extras)
+        .select(*CLEAN_COLUMNS, *map(cells.quoted, extras))
     )
 
 

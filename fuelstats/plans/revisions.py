@@ -108,11 +108,9 @@ class RatingStore:
         """
         current, reflected = self._loaded_version(), self.medians.latest_version()
         if reflected is None:
-            reflected = 0
+            reflected = 0 if self.configurations.has_history_since(0) else current
             self.medians.replace(model_year_mpg(self.ratings(reflected)), reflected)
-        changed = self.configurations.changes(reflected, current)
-        left = self.ratings(reflected).join(changed, "config_id", "left_semi")
-        touched = checkpoint(stack([left, changed]).select(*MODEL_YEAR).distinct())
+        touched = checkpoint(self._touched_model_years(reflected, current))
         values = self.ratings(current).select("config_id", *MODEL_YEAR, "combined_mpg")
         new = model_year_mpg(rows_with_keys(values, touched))
         old = self.medians.read(reflected).join(touched, list(MODEL_YEAR), "left_semi")
@@ -121,6 +119,15 @@ class RatingStore:
             self.medians.upsert(_as_changes(compared), current)
         return compared.dropna(subset="status")
 
+    def _touched_model_years(self, reflected: int, current: int) -> DataFrame:
+        """Those that revisions may have changed, which is all if the old versions have expired."""
+        if self.configurations.has_history_since(reflected):
+            joined = self.configurations.changes(reflected, current)
+            left = self.ratings(reflected).join(joined, "config_id", "left_semi")
+        else:
+            joined, left = self.ratings(current), self.medians.read(reflected)
+        return stack([left, joined]).select(*MODEL_YEAR).distinct()
+
     def _loaded_version(self) -> int:
         version = self.configurations.latest_version()
         if version is None:

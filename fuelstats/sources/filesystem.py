@@ -2,6 +2,7 @@
 
 import os
 import posixpath
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import SparkSession
 from fuelstats.errors import InputError
 
 # What a Spark write puts in a folder: data files, partitions, markers, checksums and staging.
-_DATASET_ENTRIES = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
+_DATASET_ENTRIES = "{part-[0-9]*,*=*,_SUCCESS,_temporary,__magic*,.*.crc,.spark-staging-*}"
 
 _PATTERN_CHARACTERS = "*?[]{}"
 
@@ -33,13 +34,12 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, sorted."""
-    storage, location = locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in storage.globStatus(location) or [])
+    return sorted(status.getPath().toString() for status in _matches(spark, pattern))
 
 
 def require_input(spark: SparkSession, path: str) -> None:
     """Fail with a plain message if nothing matches ``path``."""
-    if not glob(spark, path):
+    if not _matches(spark, path):
         raise InputError(f"No input found at {path}")
 
 
@@ -51,19 +51,29 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
     if set(path) & set(_PATTERN_CHARACTERS):
         raise InputError(f"{path} could not be read back: {_PATTERN_CHARACTERS} make it a pattern")
     storage, location = locate(spark, path)
-    if storage.exists(location):
-        _, written_by_spark = locate(spark, join(path, _DATASET_ENTRIES))
-        if len(storage.globStatus(written_by_spark) or []) < len(storage.listStatus(location)):
-            raise InputError(f"{path} holds other files than a dataset and will not be replaced")
+    levels = [path, join(path, "*=*")] if storage.isDirectory(location) else []
+    if storage.isFile(location) or any(_has_foreign_entries(spark, level) for level in levels):
+        raise InputError(f"{path} holds other files than a dataset and will not be replaced")
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    storage, location = locate(spark, path)
-    return storage.getContentSummary(location).getLength()
+    """The size of the files that ``path`` matches, and of all below the folders it matches."""
+    storage, _ = locate(spark, path)
+    summaries = (storage.getContentSummary(status.getPath()) for status in _matches(spark, path))
+    return sum(summary.getLength() for summary in summaries)
 
 
 def largest_file_bytes(spark: SparkSession, path: str) -> int:
     """The size of the largest file that Spark would read at ``path``. No content is read."""
-    files = spark.read.format("binaryFile").load(path)
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     return files.selectExpr("coalesce(max(length), 0)").first()[0]
+
+
+def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    storage, location = locate(spark, pattern)
+    return storage.globStatus(location) or []
+
+
+def _has_foreign_entries(spark: SparkSession, folders: str) -> bool:
+    own = _matches(spark, join(folders, _DATASET_ENTRIES))
+    return len(own) < len(_matches(spark, join(folders, "*")))

@@ -25,7 +25,10 @@ _RECORDS_PER_BLOCK = 2_000
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The UTF-8 ``.csv`` files below a folder as uploads, identified by a hash of their path."""
+    """The UTF-8 ``.csv`` files below a folder as uploads, identified by a hash of their path.
+
+    As everywhere in Spark, files of no bytes and names that begin with ``_`` or ``.`` are not seen.
+    """
     filesystem.require_input(spark, folder)
     reader = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
     return reader.text(folder, wholetext=True).select(

@@ -97,6 +97,14 @@ class VersionedTable:
         kept = scan(snapshot).select("*", key).join(latest.select(key), "_key", "left_anti")
         return kept.select(*self.columns).unionByName(live)
 
+    def has_history_since(self, version: int) -> bool:
+        """Whether a snapshot from before ``version`` or of it, and every later version, remain."""
+        snapshot, _ = self._parts_in_force(version)
+        if not snapshot:
+            return False
+        later = range(snapshot[0].version + 1, self.latest_version() + 1)
+        return {_Part(number, _CHANGES) for number in later} <= set(self._parts())
+
     def changes(self, after: int, until: int) -> DataFrame:
         """The rows that were upserted in versions above ``after`` and up to ``until``."""
         parts = [p for p in self._parts() if p.kind == _CHANGES and after < p.version <= until]

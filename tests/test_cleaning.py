@@ -78,6 +78,12 @@ def test_extra_columns_pass_through_and_count(spark):
     assert (found["duplicate_rows_detected"], found["null_cells_raw"]) == (0, 1)
 
 
+def test_extra_columns_cannot_shadow_derived_or_working_ones(spark):
+    assert vehicles(spark, [rating(Combined_MPG="1")]).columns == list(CLEAN_COLUMNS)
+    with pytest.raises(InputError, match="rename it"):
+        vehicles(spark, [rating(_weight="1200")])
+
+
 def test_no_rows_give_zeros(spark):
     assert set(counters(spark, []).values()) == {0}
     profile = rows_of(quality.column_profile(raw(spark, [])).drop("column_name"))

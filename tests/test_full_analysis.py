@@ -169,11 +169,18 @@ def test_any_title_gets_a_folder_of_its_own_inside_the_report(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["report"]
 
 
-def test_a_faulty_statement_leaves_the_earlier_report(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("text", "message"),
+    [
+        ("SELECT x", "Query 2: .*UNRESOLVED_COLUMN"),
+        ("SELECT 1 AS n, 2 AS N", "Query 2: .*distinct column names"),
+        ("SELECT 1 / id FROM range(1)", "DIVIDE_BY_ZERO"),
+    ],
+)
+def test_a_faulty_statement_leaves_the_earlier_report(spark, tmp_path, text, message):
     sql_report.write_report(spark, [Statement("SELECT 1 AS n WHERE false")], str(tmp_path))
-    faulty = [Statement("SELECT 2"), Statement("SELECT x")]
-    with pytest.raises(InputError, match="Query 2: .*UNRESOLVED_COLUMN"):
-        sql_report.write_report(spark, faulty, str(tmp_path))
+    with pytest.raises(Exception, match=message):
+        sql_report.write_report(spark, [Statement("SELECT 2"), Statement(text)], str(tmp_path))
     (result,) = sql_report.read_report(spark, str(tmp_path))
     assert (result.title, result.rows.columns, result.rows.count()) == ("Query 1", ["n"], 0)
 

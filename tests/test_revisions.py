@@ -1,6 +1,7 @@
 """Merging revisions, in any order and any number of times."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -55,6 +56,16 @@ def test_a_rerun_changes_nothing_and_an_older_upsert_undoes_no_deletion(spark, s
     assert rows_of(quarantined) == [(3, "hwy:out_of_range")]
 
 
+def test_medians_are_refreshed_even_if_old_versions_have_expired(spark, store, monkeypatch):
+    monkeypatch.setattr(versioned, "SNAPSHOT_EVERY", 1)
+    store.load(table(spark, "rating_history", [{"config_id": 1, **rating()}]))
+    store.refresh_medians()
+    store.merge(table(spark, "rating_revisions", [revision(1, 1, day=1, year=2009)]))
+    Path(store.configurations.path, "snapshot-0000000000", "_SUCCESS").unlink()
+    report = store.refresh_medians().select("year", "status")
+    assert dict(report.collect()) == {2008: "removed", 2009: "added"}
+
+
 def test_revisions_need_loaded_ratings(spark, store):
     with pytest.raises(InputError, match="No ratings have been loaded"):
         store.merge(table(spark, "rating_revisions", []))

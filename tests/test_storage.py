@@ -67,6 +67,14 @@ def test_csv_with_blank_and_repeated_names(spark, tmp_path):
     assert_same_rows(read.drop("year", "cty").collect(), [("one", "x", "99"), ("two", "x", "99")])
 
 
+def test_csv_files_in_subfolders_add_no_columns(spark, tmp_path, either_reader):
+    for number in (1, 2):
+        (tmp_path / f"batch={number}").mkdir()
+        (tmp_path / f"batch={number}" / "rows.csv").write_text(f'a,b\n{number},"x\n"\n')
+    assert_same_rows(csv.read_csv(spark, str(tmp_path)).collect(), [("1", "x\n"), ("2", "x\n")])
+    assert filesystem.size_in_bytes(spark, str(tmp_path / "batch=*")) == 22
+
+
 def test_csv_files_with_different_headers_are_refused(spark, tmp_path, either_reader):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text('b,a\n2,"1\n"\n')
@@ -87,8 +95,10 @@ def test_a_missing_input_is_named(spark, tmp_path):
         csv.read_csv(spark, str(tmp_path / "absent.csv"))
 
 
-def test_only_datasets_are_replaced(spark, tmp_path):
-    notes = tmp_path / "notes.txt"
+@pytest.mark.parametrize("name", ["notes.txt", "part-list.txt", "_drafts/a.txt", "year=1/a.txt"])
+def test_only_datasets_are_replaced(spark, tmp_path, name):
+    notes = tmp_path / name
+    notes.parent.mkdir(exist_ok=True)
     notes.write_text("not a dataset")
     for path in (tmp_path, notes):
         with pytest.raises(InputError, match="will not be replaced"):
