@@ -13,7 +13,7 @@ from fuelstats.analysis.model_years import MIN_MODELS
 from fuelstats.analysis.pairing import comparison_years
 from fuelstats.errors import InputError
 from fuelstats.operators.bootstrap import DEFAULT_BOOTSTRAP, Bootstrap
-from fuelstats.plans import full_analysis, ingest, sql_report
+from fuelstats.plans import full_analysis, ingest, metrics, sql_report
 from fuelstats.plans.full_analysis import Outputs
 from fuelstats.queries import paired, preparation, rankings, reports, streams, trends
 from fuelstats.session import build_session
@@ -75,8 +75,7 @@ def _review(spark: SparkSession, options: argparse.Namespace) -> None:
     review = full_analysis.review_pairs(spark, outputs, comparison_years(vehicles))
     _show("Paired models", review.description)
     _show("Class medians", review.class_medians)
-    if review.saved_record is not None:
-        _show("Saved comparison", review.saved_record)
+    _show("Saved comparison", metrics.paired_record(metrics.read_metrics(spark, outputs.metrics)))
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:

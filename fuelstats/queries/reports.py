@@ -122,17 +122,20 @@ def paired_analysis_review(
     cannot carry a metrics document are still described.
     """
     outputs = _outputs(spark, output_dir)
-    with suppress(UnsuitableDataError):
-        run_together(
-            spark,
-            lambda: csv.write_csv(inputs.vehicles(spark, data_dir), outputs.clean_csv),
-            lambda: full_analysis.summarize_ratings(inputs.raw_ratings(spark, data_dir), outputs),
-        )
-    review = full_analysis.review_pairs(spark, outputs, years)
     folder = filesystem.join(outputs.folder, "review")
-    write_dataset(review.class_medians, filesystem.join(folder, "class_medians"))
-    if review.saved_record is not None:
-        write_dataset(review.saved_record, filesystem.join(folder, "paired_comparison"))
+
+    def review_clean_csv() -> full_analysis.PairedReview:
+        csv.write_csv(inputs.vehicles(spark, data_dir), outputs.clean_csv)
+        found = full_analysis.review_pairs(spark, outputs, years)
+        write_dataset(found.class_medians, filesystem.join(folder, "class_medians"))
+        return found
+
+    def review_metrics() -> None:
+        with suppress(UnsuitableDataError):
+            stored = full_analysis.summarize_ratings(inputs.raw_ratings(spark, data_dir), outputs)
+            write_dataset(metrics.paired_record(stored), filesystem.join(folder, metrics.PAIRED))
+
+    review, _ = run_together(spark, review_clean_csv, review_metrics)
     return review.description
 
 

@@ -12,7 +12,8 @@ from fuelstats.operators.bootstrap import Bootstrap
 from fuelstats.plans import metrics, sql_report
 from fuelstats.plans.full_analysis import Outputs, run_analysis
 from fuelstats.plans.sql_report import Statement
-from tests.builders import csv_text, panel, rating, vehicles
+from fuelstats.queries import reports
+from tests.builders import as_text, csv_text, panel, rating, vehicles, write_table
 from tests.compare import rows_of
 
 
@@ -145,6 +146,14 @@ def test_review_prints_the_stored_findings(spark, analysed, capsys):
     assert all(part in printed for part in ("source_rows", "24.49", "1.03", metrics.INTERVAL))
 
 
+def test_ratings_without_pairs_are_still_reviewed(spark, tmp_path):
+    write_table(tmp_path, "ratings_raw", [as_text(rating())])
+    described = reports.paired_analysis_review(spark, str(tmp_path), str(tmp_path / "out"))
+    assert [row["pairs"] for row in described.collect()] == [0, 0, 0]
+    (kept,) = (tmp_path / "out" / "review").iterdir()
+    assert rows_of(spark.read.parquet(str(kept))) == [("wagon", 1, 23.53, 1)]
+
+
 def test_ingest_reads_a_folder_of_files(spark, tmp_path, capsys):
     (tmp_path / "in" / "site").mkdir(parents=True)
     (tmp_path / "in" / "site" / "good.csv").write_text(csv_text(panel()))
@@ -187,7 +196,7 @@ def test_a_faulty_statement_leaves_the_earlier_report(spark, tmp_path, text, mes
 
 def test_a_custom_report_returns_rows_of_any_shape(spark, awkward_dir):
     statements = [Statement("SELECT DISTINCT year, NULL::int AS gap FROM vehicles")]
-    report = cli.named_queries()["custom_sql_report"](spark, awkward_dir, statements=statements)
+    report = reports.custom_sql_report(spark, awkward_dir, statements=statements)
     assert sorted(rows_of(report)) == [
         (1, "Query 1", '{"year":1999,"gap":null}'),
         (1, "Query 1", '{"year":2008,"gap":null}'),
