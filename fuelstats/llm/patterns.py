@@ -53,7 +53,8 @@ def fit_repeats(patterns: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         active, repeats = np.append(active, gain.argmax()), np.append(repeats, 0)
         design = np.vstack([design, uses])
         while (free := np.linalg.solve(design @ design.T, design @ wanted)).min() <= 0:
-            steps = np.where(free <= 0, repeats / np.maximum(repeats - free, 1e-300), np.inf)
+            shares = repeats / np.where(repeats > 0, repeats + np.abs(free), 1)
+            steps = np.where(free <= 0, shares, np.inf)
             repeats += steps.min() * (free - repeats)
             stays = steps > steps.min()
             active, repeats, design = active[stays], repeats[stays], design[stays]
