@@ -9,7 +9,7 @@
 4. The matches within a document are merged into maximal repeats, which are cut out.
 
 A seed with too many occurrences for one task is extended before the shuffle instead, to each
-whole window that picked it. Equal windows are then counted with a partial aggregation.
+whole window that picked it. Equal windows are counted where they lie, and the counts added up.
 """
 
 from dataclasses import dataclass
@@ -25,7 +25,7 @@ from fuelstats.llm import arrays
 from fuelstats.llm.arrays import Batches
 from fuelstats.llm.frames import freeing_shuffles, texts_of
 from fuelstats.llm.words import Words, sequence_hashes
-from fuelstats.operators.joins import join_lookup
+from fuelstats.operators.joins import join_lookup, stack
 from fuelstats.workspace import checkpoint, staged
 
 _SPAN = "start bigint, end bigint"
@@ -62,10 +62,19 @@ def cut_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataF
     """
     texts = texts_of(docs)
     seeds = _seeds(texts, search)
-    matches = _extended(texts, seeds, search).union(_counted(texts, seeds, search))
-    spans = matches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return texts.join(spans, "doc_id", "left").mapInArrow(
-        _cut,
+    span = F.struct("start", "end").alias("spans")
+    findings = stack(
+        [
+            _extended(texts, seeds, search).select("doc_id", span),
+            _single_windows(texts, seeds, search).select("doc_id", F.col("start").alias("singles")),
+            seeds.where(F.size("crowded") > 0).select("doc_id", "crowded"),
+        ]
+    )
+    listed = (F.collect_list(name).alias(name) for name in ("spans", "singles"))
+    crowded = F.flatten(F.collect_list("crowded")).alias("seeds")
+    findings = findings.groupBy("doc_id").agg(*listed, crowded)
+    return texts.join(findings, "doc_id", "left").mapInArrow(
+        partial(_cut, search=search),
         "doc_id bigint, text string, n_words bigint, n_removed bigint, "
         f"repeats array<struct<{_SPAN}>>",
     )
@@ -119,24 +128,17 @@ def _extended(texts: DataFrame, seeds: DataFrame, search: RepeatSearch) -> DataF
     )
 
 
-def _counted(texts: DataFrame, seeds: DataFrame, search: RepeatSearch) -> DataFrame:
-    """The matches around crowded seeds: all their windows but those that occur only once."""
+def _single_windows(texts: DataFrame, seeds: DataFrame, search: RepeatSearch) -> DataFrame:
+    """The windows around crowded seeds that occur only once. All the others are matches."""
     windows = _with_seeds(texts, seeds, "crowded").mapInArrow(
-        partial(_whole_windows, search=search),
-        "anchor bigint, window bigint, doc_id bigint, start bigint",
+        partial(_count_windows, search=search),
+        "anchor bigint, window bigint, n bigint, doc_id bigint, start bigint",
     )
-    single = (
+    return (
         windows.groupBy("anchor", "window")
-        .agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in ("doc_id", "start")))
+        .agg(F.sum("n").alias("n"), *(F.min(name).alias(name) for name in ("doc_id", "start")))
         .where(F.col("n") == 1)
     )
-    starts = F.sequence(F.col("at") - F.col("before"), F.col("at") + F.col("after") - search.reach)
-    return (
-        seeds.select("doc_id", F.inline("crowded"))
-        .select("doc_id", F.explode(starts).alias("start"))
-        .join(single, ["doc_id", "start"], "left_anti")
-        .withColumn("end", F.col("start") + search.min_words)
-    )
 
 
 def _winnow(batches: Batches, search: RepeatSearch) -> Batches:
@@ -232,32 +234,43 @@ def _grow(anchors: np.ndarray, flanks: pa.Array, reach: int) -> tuple[np.ndarray
     return grown, sizes
 
 
-def _whole_windows(batches: Batches, search: RepeatSearch) -> Batches:
+def _seed_windows(batch: pa.RecordBatch, words: Words, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where in ``words`` each window that picked one of the ``seeds`` starts, and that seed."""
+    owners, at, before, after = _listed(batch, "seeds")
+    places, counts = words.bounds[owners] + at, before + after - reach + 1
+    return arrays.ranges(places - before, counts), np.repeat(places, counts)
+
+
+def _count_windows(batches: Batches, search: RepeatSearch) -> Batches:
     for batch in arrays.slices(batches):
         words = Words(batch["text"])
         hashes = words.hashes()
-        owners, at, before, after = _listed(batch, "seeds")
-        counts = before + after - search.reach + 1
-        starts = arrays.ranges(at - before, counts)
-        owners, at = np.repeat(owners, counts), np.repeat(at, counts)
-        anchors = sequence_hashes(hashes, search.anchor_words)[words.bounds[owners] + at]
-        windows = sequence_hashes(hashes, search.min_words)[words.bounds[owners] + starts]
+        starts, seeds = _seed_windows(batch, words, search.reach)
+        windows = sequence_hashes(hashes, search.min_words)[starts].view(np.int64)
+        windows, firsts, counts = np.unique(windows, return_index=True, return_counts=True)
+        starts, seeds = starts[firsts], seeds[firsts]
+        owners = np.searchsorted(words.bounds, starts, side="right") - 1
         yield pa.record_batch(
             {
-                "anchor": anchors.view(np.int64),
-                "window": windows.view(np.int64),
+                "anchor": sequence_hashes(hashes, search.anchor_words)[seeds].view(np.int64),
+                "window": windows,
+                "n": counts,
                 "doc_id": batch["doc_id"].take(owners),
-                "start": starts,
+                "start": starts - words.bounds[owners],
             }
         )
 
 
-def _cut(batches: Batches) -> Batches:
+def _cut(batches: Batches, search: RepeatSearch) -> Batches:
     for batch in arrays.slices(batches):
         words = Words(batch["text"])
+        singles, listed = arrays.flat(batch["singles"])
+        singles = singles + words.bounds[arrays.owners_of(listed)]
+        windows = np.setdiff1d(_seed_windows(batch, words, search.reach)[0], singles, True)
         owners, starts, ends = _listed(batch, "spans")
-        opened = np.bincount(words.bounds[owners] + starts, minlength=len(words.starts) + 1)
-        closed = np.bincount(words.bounds[owners] + ends, minlength=len(opened))
+        starts = np.append(words.bounds[owners] + starts, windows)
+        ends = np.append(words.bounds[owners] + ends, windows + search.min_words)
+        opened, closed = (np.bincount(at, minlength=words.bounds[-1] + 1) for at in (starts, ends))
         covered = np.cumsum(opened - closed)[:-1] > 0
 
         owners = arrays.owners_of(words.bounds)
