@@ -12,16 +12,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fuelstats.llm import arrays
 from fuelstats.llm.arrays import Batches
-from fuelstats.llm.frames import texts_of
+from fuelstats.llm.frames import shuffle_partitions, texts_of
 from fuelstats.llm.patterns import Pattern, plan_packing
 from fuelstats.llm.word_cache import ENCODING_BYTES, WordCache, encode_whole, use_threads
-from fuelstats.operators.ordering import with_position
 from fuelstats.sources.literal import literal_table
 from fuelstats.workspace import checkpoint
 
@@ -63,8 +62,8 @@ def cut_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
     """Add to each row of ``cut_pieces`` its ``sequence_id`` and its ``offset`` in that sequence.
 
-    Sequences are numbered from 0 and filled from offset 0 without gaps. Pieces of equal length
-    take their slots in order of document and piece, so the result is the same on every run.
+    Sequences are numbered from 0 and filled from offset 0 without gaps. The result does not depend
+    on the order of the rows or on which tasks are repeated.
     """
     pieces = checkpoint(pieces)
     histogram = np.zeros(capacity + 1, np.int64)
@@ -79,7 +78,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFram
     )
     place = F.col("position") - F.col("first")
     return (
-        with_position(pieces, ["doc_id", "piece"], keys=["length"])
+        _with_positions(pieces)
         .join(F.broadcast(slots), "length")
         .where(F.col("position").between(F.col("first"), F.col("last")))
         .select(
@@ -98,6 +97,16 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _with_positions(pieces: DataFrame) -> DataFrame:
+    """Number the pieces of each length from 1, in salted parts, as one length may dominate."""
+    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shuffle_partitions(pieces.sparkSession)))
+    salted, part = pieces.withColumn("salt", salt), ["length", "salt"]
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
+    offsets = salted.groupBy(*part).count().select(*part, earlier.alias("earlier"))
+    within = F.row_number().over(Window.partitionBy(*part).orderBy("doc_id", "piece"))
+    return salted.join(offsets, part).withColumn("position", F.col("earlier") + within)
+
+
 def _splits_at_spaces(definition: dict) -> bool:
     """Whether a tokenizer is plain byte-level BPE, in which no token spans two words."""
     splitter = definition["pre_tokenizer"] or {}
