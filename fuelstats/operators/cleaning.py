@@ -30,6 +30,8 @@ def clean(ratings: DataFrame, null_tokens: bool = True) -> DataFrame:
     """The valid ratings, normalised and with their derived measures.
 
     Equal ratings all stay, since they are separate tests. Extra columns follow the standard ones.
+    Derived columns that the input already has are computed anew, and any other clash of names
+    raises ``InputError``.
     """
     require_columns(ratings)
     # Numbers that need no parsing are checked as they are stored, so that the scan can do it.
@@ -42,8 +44,10 @@ def clean(ratings: DataFrame, null_tokens: bool = True) -> DataFrame:
 def normalize(ratings: DataFrame, null_tokens: bool = True) -> DataFrame:
     """Make missing cells null, strip the text columns and read the numbers as doubles."""
     require_columns(ratings)
-    if WEIGHT in ratings.columns:
-        raise InputError(f"A column {WEIGHT} would be taken for a count of rows; rename it")
+    for name in ratings.columns:
+        reserved = name.lower() in (*CLEAN_COLUMNS, WEIGHT) or name.lower().startswith(_NUMBER)
+        if reserved and name not in CLEAN_COLUMNS:
+            raise InputError(f"Spark cannot tell the column {name} from one of ours; rename it")
 
     def normalized(field: StructField) -> Column:
         if field.name in NUMBER_COLUMNS:

@@ -16,12 +16,12 @@ def counters(spark, rows) -> dict:
 
 
 def test_combined_mpg_is_a_harmonic_mean(spark):
-    clean = vehicles(spark, [rating(cty=20, hwy=30)])
+    clean = vehicles(spark, [rating(cty=11, hwy=18)])
     (row,) = clean.collect()
     assert dict(clean.dtypes) == CLEAN_TYPES
-    assert row["combined_mpg"] == pytest.approx(400 / 17)
-    assert row[FUEL_INTENSITY] == pytest.approx(4.25)
-    assert row["efficiency_band"] == "Efficient"
+    assert row["combined_mpg"] == pytest.approx(40 / 3)
+    assert row[FUEL_INTENSITY] == pytest.approx(7.5)
+    assert row["efficiency_band"] == "Low"
 
 
 def test_a_rating_exactly_on_a_band_edge_takes_the_lower_band(spark):
@@ -53,7 +53,7 @@ def test_year_and_cylinders_are_truncated_only_after_the_check(spark):
 
 
 def test_equal_ratings_are_kept_and_reported(spark):
-    rows = [rating(), rating(manufacturer="\tnorvane\u2003", cty="2e1")]
+    rows = [rating(), rating(manufacturer="\ttessaly\u2003", cty="1.1e1")]
     found = counters(spark, rows)
     assert (found["rows_clean"], found["duplicate_rows_detected"]) == (2, 1)
 
@@ -78,10 +78,10 @@ def test_extra_columns_pass_through_and_count(spark):
     assert (found["duplicate_rows_detected"], found["null_cells_raw"]) == (0, 1)
 
 
-def test_extra_columns_cannot_shadow_derived_or_working_ones(spark):
-    assert vehicles(spark, [rating(Combined_MPG="1")]).columns == list(CLEAN_COLUMNS)
-    with pytest.raises(InputError, match="rename it"):
-        vehicles(spark, [rating(_weight="1200")])
+@pytest.mark.parametrize("name", ["Combined_MPG", "YEAR", "_weight", "_number_cty"])
+def test_an_extra_column_that_clashes_is_reported_and_not_dropped(spark, name):
+    with pytest.raises(InputError, match=f"{name} .* rename it"):
+        vehicles(spark, [rating(**{name: "1200"})])
 
 
 def test_no_rows_give_zeros(spark):

@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations_with_replacement
+from statistics import NormalDist
 
 import numpy as np
 import pytest
@@ -101,9 +102,11 @@ def test_shift_estimate_of_nothing(spark):
 
 def test_comparison_of_a_small_panel_and_of_its_mirror_image(spark):
     found = change.compare_two_years(vehicles(spark, panel()), Bootstrap(500)).first()
-    assert found[:3] == (1999, 2008, 9)
-    assert found["median_change_mpg"] == pytest.approx(1.026651, abs=1e-6)
-    assert found[6:] == (6, 0, 3, 12.0, pytest.approx(0.213524, abs=1e-6))
+    assert found[:3] == (1999, 2008, 7)
+    assert found["median_change_mpg"] == pytest.approx(2)
+    # The one loss ties for ranks 3 and 4 of six; the rank sum has mean 10.5 and variance 22.625.
+    pvalue = 2 * NormalDist(10.5, 22.625**0.5).cdf(3.5)
+    assert found[6:] == (5, 1, 1, 3.5, pytest.approx(pvalue))
 
     mirrored = change.compare_two_years(vehicles(spark, panel((2020, 2001))), Bootstrap(1)).first()
     assert mirrored[:2] == (2001, 2020)
