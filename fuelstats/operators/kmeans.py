@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from fuelstats.functions.cells import quoted
 
-_MAX_PASSES = 200
-
 # Means are kept to this many digits, so that the order of summation moves no point.
 _DIGITS = 12
 
@@ -37,24 +35,24 @@ def refine_clusters(
     ``start`` gives up to ``k`` first clusters. There are fewer than ``k`` in the end only if there
     are fewer distinct points. Each pass is one aggregation that returns ``k`` rows, and the search
     ends once moving all points to their nearest mean saves less than ``tolerance`` of the cost.
+    Every other pass adds a cluster or lowers the cost by that share, so their number is finite.
     """
     clusters = _describe(points, features, start, F.lit(0.0))
     if not clusters:
         return F.lit(0)
     assignment = None
-    for _ in range(_MAX_PASSES):
+    while True:
         centres = [tuple(map(_steady, cluster["mean"])) for cluster in clusters]
-        complete = len(centres) == k or not any(cluster["divisible"] for cluster in clusters)
-        if not complete:
+        if len(centres) < k and any(cluster["divisible"] for cluster in clusters):
             centres.append(_farthest_point(points, features, centres))
         nearest, distance = _nearest(features, centres)
         moved = _describe(points, features, nearest, distance)
         cost = sum(cluster["cost"] for cluster in clusters)
         cost_after_move = sum(cluster["distance"] for cluster in moved)
-        if assignment is not None and complete and cost - cost_after_move <= tolerance * cost:
-            break
+        settled = len(moved) <= len(clusters) and cost - cost_after_move <= tolerance * cost
+        if assignment is not None and settled:
+            return assignment
         assignment, clusters = nearest, moved
-    return assignment
 
 
 def _steady(value: float) -> float:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fuelstats.analysis import engine_size, history, learning, sketches
 from fuelstats.analysis.model_years import model_year_mpg
 from fuelstats.operators.cleaning import clean
+from fuelstats.operators.kmeans import refine_clusters
 from fuelstats.queries import inputs, rankings, trends
 from fuelstats.schema import MODEL, MODEL_YEAR, RATING_COLUMNS
 from tests.brute_force import distribution_distance, is_sub_bag
@@ -134,6 +135,17 @@ def test_few_distinct_points_within_one_band_each_get_a_segment(spark, distinct)
     assert dict(segments.collect()) == {row["model"]: int(row["model"][0]) + 1 for row in rows}
 
 
+def test_clusters_are_refined_for_as_many_passes_as_they_need(spark):
+    # From four clusters at one end of a line, each pass moves the borders only a little.
+    points = spark.range(400, numPartitions=1).select(F.col("id").cast("double").alias("x"))
+    cluster = refine_clusters(points, ["x"], F.least("x", F.lit(3)), k=4, tolerance=1e-9)
+    found = points.select("x", cluster.alias("cluster")).toPandas()
+    means = found.groupby("cluster")["x"].mean()
+    to_own = (found["x"] - found["cluster"].map(means)).abs()
+    assert len(means) == 4
+    assert (to_own <= np.abs(found[["x"]].to_numpy() - means.to_numpy()).min(axis=1)).all()
+
+
 def test_highway_prediction_beats_a_line_on_held_out_rows(spark, sample_dir):
     rows = clean_history(sample_dir)
     held_out, training = rows[rows["config_id"] % 5 == 0], rows[rows["config_id"] % 5 != 0]
@@ -183,7 +195,7 @@ def test_learners_with_one_training_row_or_none(spark, learner):
     unseen = rating("van", manufacturer=None, model="new", trans=None, displ=9.0, hwy=11.0)
     assert learner(typed_vehicles(spark, [unseen])).isEmpty()
     (row,) = learner(typed_vehicles(spark, [unseen, rating()])).collect()
-    assert row[-1] in ("wagon", pytest.approx(30))
+    assert row[-1] in ("wagon", pytest.approx(18))
 
 
 def test_quantile_sketches_keep_their_rank_error(spark, data_root):
