@@ -1,12 +1,13 @@
 """Compare years, classes, drivetrains and manufacturers by their fuel economy.
 
 Classes and drivetrains are compared over configurations; years and manufacturers over model-years.
-Equal scores are ordered by name, so no result depends on how the data is partitioned.
+Equal scores are ordered by name, so no result depends on how the data is partitioned. Where a
+function takes ``by``, each value of those columns is a dataset of its own.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fuelstats.analysis.model_years import (
@@ -32,60 +33,81 @@ from fuelstats.workspace import checkpoint
 CITY_PERCENTS = (0, 25, economy.CITY_PERCENT, 75, 100)
 
 
-def year_medians(model_years: DataFrame) -> DataFrame:
+def year_medians(model_years: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per year, the number of ``models`` and the median of each of their medians."""
-    return summarize(model_years, ["year"], models=count_rows(), **_medians_of(ECONOMY_MEASURES))
+    medians = _medians_of(ECONOMY_MEASURES)
+    return summarize(model_years, [*by, "year"], models=count_rows(), **medians)
+
+
+def group_medians(vehicles: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """The ``observations`` and the median combined MPG of each value of ``key`` but null."""
+    return summarize(
+        vehicles.dropna(subset=key),
+        [*by, key],
+        observations=count_rows(),
+        median_combined_mpg=median("combined_mpg"),
+    )
 
 
 def class_medians(vehicles: DataFrame) -> DataFrame:
     """Each class's median combined MPG, with its ``position`` from the most efficient."""
-    return _ranked_medians(vehicles, "class", F.desc("median_combined_mpg"))
+    return with_position(group_medians(vehicles, "class"), [F.desc("median_combined_mpg"), "class"])
 
 
 def drivetrain_medians(vehicles: DataFrame) -> DataFrame:
     """Each drivetrain's median combined MPG, with its ``position`` from the least efficient."""
-    return _ranked_medians(vehicles, "drv", F.asc("median_combined_mpg"))
+    return with_position(group_medians(vehicles, "drv"), ["median_combined_mpg", "drv"])
+
+
+def manufacturer_scores(
+    model_years: DataFrame, min_models: int = MIN_MODELS, by: Sequence[str] = ()
+) -> DataFrame:
+    """The manufacturers with enough models, and the medians of their model-year medians."""
+    keys, medians = [*by, "manufacturer"], _medians_of(MPG_MEASURES)
+    scores = summarize(model_years, keys, model_year_observations=count_rows(), **medians)
+    return qualifying_manufacturers(model_years, min_models, by).join(scores, keys)
 
 
 def manufacturer_medians(model_years: DataFrame, min_models: int = MIN_MODELS) -> DataFrame:
     """Rank the manufacturers with enough models by the median of their model-year medians."""
-    model_years = checkpoint(model_years)
-    scores = summarize(
-        model_years,
-        ["manufacturer"],
-        model_year_observations=count_rows(),
-        **_medians_of(MPG_MEASURES),
-    )
-    qualified = qualifying_manufacturers(model_years, min_models).join(scores, "manufacturer")
+    qualified = manufacturer_scores(checkpoint(model_years), min_models)
     return with_position(qualified, [F.desc("median_combined_mpg"), "manufacturer"])
 
 
-def efficiency_leaders(
-    classes: DataFrame, manufacturers: DataFrame, min_models: int = MIN_MODELS
-) -> DataFrame:
-    """One row naming the most and least efficient class and the top manufacturer.
-
-    Takes the results of :func:`class_medians` and :func:`manufacturer_medians`, and fails if
-    either is empty; ``min_models`` is the threshold to name in that message.
-    """
+def leaders(classes: DataFrame, manufacturers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The most and least efficient class and the top manufacturer; null where there is none."""
     score = F.col("median_combined_mpg")
 
     def leader(title: str, name: str, order: Column) -> list[Column]:
         first = F.min(F.struct(order.alias("order"), name, score.alias("score")))
         return [first[name].alias(title), first["score"].alias(f"{title}_median_mpg")]
 
-    extremes = classes.agg(
+    extremes = classes.groupBy(*by).agg(
         *leader("most_efficient_class", "class", -score),
         *leader("least_efficient_class", "class", score),
     )
-    top = manufacturers.agg(*leader("top_manufacturer", "manufacturer", -score))
-    leaders = checkpoint(side_by_side(extremes, top))
-    named = leaders.first()
-    if named["top_manufacturer"] is None:
+    top = manufacturers.groupBy(*by).agg(*leader("top_manufacturer", "manufacturer", -score))
+    return side_by_side(extremes, top, keys=by)
+
+
+def efficiency_leaders(
+    classes: DataFrame, manufacturers: DataFrame, min_models: int = MIN_MODELS
+) -> DataFrame:
+    """The one row of :func:`leaders`, or an error if there is no class or no manufacturer.
+
+    ``min_models`` is the threshold to name in that message.
+    """
+    found = checkpoint(leaders(classes, manufacturers))
+    require_leaders(found.first(), min_models)
+    return found
+
+
+def require_leaders(found: Row, min_models: int) -> None:
+    """Fail unless a row of :func:`leaders` names a manufacturer and a class."""
+    if found["top_manufacturer"] is None:
         raise UnsuitableDataError(f"Every manufacturer has fewer than {min_models} distinct models")
-    if named["most_efficient_class"] is None:
+    if found["most_efficient_class"] is None:
         raise UnsuitableDataError("No clean rating has a vehicle class")
-    return leaders
 
 
 def manufacturer_rank_agreement(vehicles: DataFrame, min_models: int = MIN_MODELS) -> DataFrame:
@@ -158,13 +180,3 @@ def city_weight_sensitivity(
 
 def _medians_of(measures: Sequence[str]) -> dict[str, Quantile]:
     return {MEDIAN_NAMES[measure]: median(MEDIAN_NAMES[measure]) for measure in measures}
-
-
-def _ranked_medians(vehicles: DataFrame, key: str, order: Column) -> DataFrame:
-    medians = summarize(
-        vehicles.dropna(subset=key),
-        [key],
-        observations=count_rows(),
-        median_combined_mpg=median("combined_mpg"),
-    )
-    return with_position(medians, [order, key])

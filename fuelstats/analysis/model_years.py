@@ -49,11 +49,13 @@ def model_year_means(vehicles: DataFrame) -> DataFrame:
     )
 
 
-def qualifying_manufacturers(rows: DataFrame, min_models: int = MIN_MODELS) -> DataFrame:
+def qualifying_manufacturers(
+    rows: DataFrame, min_models: int = MIN_MODELS, by: Sequence[str] = ()
+) -> DataFrame:
     """The manufacturers with enough ``distinct_models``, however often each model was tested."""
     return (
         rows.dropna(subset=MODEL)
-        .groupBy("manufacturer")
+        .groupBy(*by, "manufacturer")
         .agg(F.count_distinct("model").alias("distinct_models"))
         .where(F.col("distinct_models") >= min_models)
     )

@@ -26,7 +26,11 @@ class Years(NamedTuple):
 
 def comparison_years(vehicles: DataFrame) -> Years:
     """The years of a dataset, which must hold exactly two."""
-    years = sorted(year for (year,) in vehicles.select("year").distinct().collect())
+    return two_years(sorted(year for (year,) in vehicles.select("year").distinct().collect()))
+
+
+def two_years(years: list[int]) -> Years:
+    """Sorted years as a comparison; fails unless there are exactly two."""
     if len(years) != 2:
         raise UnsuitableDataError(f"Pairing needs exactly two years; the clean rows hold {years}")
     return Years(*years)

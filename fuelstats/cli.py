@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,11 @@ from fuelstats.errors import InputError
 from fuelstats.operators.bootstrap import DEFAULT_BOOTSTRAP, Bootstrap
 from fuelstats.plans import full_analysis, ingest, metrics, sql_report
 from fuelstats.plans.full_analysis import Outputs
+from fuelstats.plans.rating_versions import ratings_as_of
 from fuelstats.queries import paired, preparation, rankings, reports, streams, trends
 from fuelstats.session import build_session
-from fuelstats.sources import csv, tables, uploads
+from fuelstats.sources import csv, filesystem, tables, uploads
+from fuelstats.workspace import staged
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -48,8 +51,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the whole analysis on a CSV file or folder and print its metrics."""
     bootstrap = Bootstrap(options.resamples, options.seed)
+    statements = _statements(options.sql) if options.sql else None
     document = full_analysis.run_analysis(
-        spark, options.csv_path, options.output_dir, bootstrap, options.min_models
+        spark, options.csv_path, options.output_dir, bootstrap, options.min_models, statements
     )
     (text,) = document.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").first()
     print(json.dumps(json.loads(text), indent=2, ensure_ascii=False))
@@ -58,21 +62,17 @@ def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run SQL files on the table "vehicles" of an analysis and save their results."""
     tables.open_table(spark, Outputs(options.analysis_dir).table, sql_report.VEHICLES_TABLE)
-    statements = [
-        sql_report.Statement.titled_by_comment(path.read_text(encoding="utf-8"))
-        for path in options.files
-    ]
-    for result in sql_report.write_report(spark, statements, options.report_dir):
+    for result in sql_report.write_report(spark, _statements(options.files), options.report_dir):
         _show(result.title, result.rows)
 
 
 def _review(spark: SparkSession, options: argparse.Namespace) -> None:
     """Inspect the stored outputs of an analysis."""
     outputs = Outputs(options.analysis_dir)
-    vehicles = csv.read_clean_csv(spark, outputs.clean_csv)
-    _show("Clean data", coverage.clean_profile(vehicles))
-    _show("Years", coverage.year_coverage(vehicles).orderBy("year"))
-    review = full_analysis.review_pairs(spark, outputs, comparison_years(vehicles))
+    with staged(csv.read_clean_csv(spark, outputs.clean_csv)) as vehicles:
+        _show("Clean data", coverage.clean_profile(vehicles))
+        _show("Years", coverage.year_coverage(vehicles).orderBy("year"))
+        review = full_analysis.review_pairs(vehicles, comparison_years(vehicles))
     _show("Paired models", review.description)
     _show("Class medians", review.class_medians)
     _show("Saved comparison", metrics.paired_record(metrics.read_metrics(spark, outputs.metrics)))
@@ -80,8 +80,22 @@ def _review(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a folder of CSV files with differing headers into one clean table."""
-    stored = ingest.ingest_files(uploads.read_uploads(spark, options.csv_dir), options.output_dir)
-    print(f"Loaded {stored.count()} ratings")
+    checked = uploads.from_folder(spark, options.csv_dir)
+    ratings, rejected = ingest.ingest_files(checked, options.output_dir)
+    print(f"Loaded {ratings.count()} ratings; rejected {rejected.count()} files")
+
+
+def _faults(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Locate the unclosed quotes and overlong records in a CSV file or folder."""
+    faults = csv.find_faults(spark, options.csv_path).orderBy("file_name", "record_number")
+    _show("Faults", faults, options.save)
+
+
+def _as_of(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give the clean ratings as they stood at a time, from a stored version history."""
+    moment = options.time if options.time.tzinfo else options.time.replace(tzinfo=UTC)
+    ratings = ratings_as_of(tables.read_table(spark, options.versions_path), moment)
+    _show(f"Ratings as of {moment}", ratings, options.save)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -90,14 +104,21 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     if query is None:
         raise InputError(f"There is no query {options.name}; see the command 'list'")
     stores = "output_dir" in inspect.signature(query).parameters
+    if stores and not options.output_dir:
+        raise InputError(f"{options.name} stores its outputs; say where with --output-dir")
     arguments = {"output_dir": options.output_dir} if stores else {}
-    result = query(spark, options.data_dir, **arguments)
-    _show(options.name, tables.write_dataset(result, options.save) if options.save else result)
+    _show(options.name, query(spark, options.data_dir, **arguments), options.save)
+    if stores:
+        print(f"Stored in {filesystem.qualified(spark, options.output_dir)}")
+
+
+def _statements(files: Sequence[Path]) -> list[sql_report.Statement]:
+    return [sql_report.Statement.titled_by_comment(file.read_text("utf-8")) for file in files]
 
 
-def _show(title: str, rows: DataFrame) -> None:
+def _show(title: str, rows: DataFrame, save: str | None = None) -> None:
     print(title)
-    rows.show(truncate=40)
+    (tables.write_dataset(rows, save) if save else rows).show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -117,12 +138,16 @@ def _parser() -> argparse.ArgumentParser:
     analyze.add_argument("--resamples", type=int, default=DEFAULT_BOOTSTRAP.resamples)
     analyze.add_argument("--seed", type=int, default=DEFAULT_BOOTSTRAP.seed)
     analyze.add_argument("--min-models", type=int, default=MIN_MODELS)
+    analyze.add_argument("--sql", nargs="+", type=Path, help="run these, not the standard queries")
     sql = command("sql", _sql, "analysis_dir", "report_dir")
     sql.add_argument("files", nargs="+", type=Path, help="one statement each, titled by comment")
     command("review", _review, "analysis_dir")
     command("ingest", _ingest, "csv_dir", "output_dir")
     query = command("query", _query, "name", "data_dir")
     query.add_argument("--output-dir", help="where a query that stores tables keeps them")
-    query.add_argument("--save", help="replace the Parquet dataset at this path with the result")
+    as_of = command("as-of", _as_of, "versions_path")
+    as_of.add_argument("time", type=datetime.fromisoformat, help="ISO 8601; UTC unless it says so")
+    for saving in (query, as_of, command("faults", _faults, "csv_path")):
+        saving.add_argument("--save", help="replace this Parquet dataset with the whole result")
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
     return parser

@@ -9,6 +9,7 @@ from fuelstats.schema import CLEAN_COLUMNS
 from fuelstats.session import run_together
 from fuelstats.sources import filesystem, uploads
 from fuelstats.sources.tables import write_dataset
+from fuelstats.sources.uploads import Uploads
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -16,32 +17,27 @@ def check_files(files: DataFrame) -> DataFrame:
     return uploads.inspect(files).select("file_id", "status", "missing_columns", "records")
 
 
-def file_quality(files: DataFrame) -> DataFrame:
+def file_quality(checked: Uploads) -> DataFrame:
     """The five quality counters of each sound upload. Its extra columns take part in them."""
-    inspected = uploads.inspect(files)
-    records = quality.audited(uploads.read_records(inspected, "file_id"))
-    missing_extras = F.size(uploads.EXTRA_CELLS) - F.size(F.array_compact(uploads.EXTRA_CELLS))
-    records = records.withColumn(quality.NULL_CELLS, F.col(quality.NULL_CELLS) + missing_extras)
-    sound = inspected.where(F.col("status") == uploads.OK).select("file_id")
-    counters = quality.count_faults(records, by=["file_id"])
+    sound = checked.files.where(F.col("status") == uploads.OK).select("file_id")
+    counters = quality.count_faults(audited_records(checked), by=["file_id"])
     return side_by_side(sound, counters, keys=["file_id"]).fillna(0)
 
 
-def clean_records(inspected: DataFrame, *carry: str) -> DataFrame:
-    """The clean ratings in inspected uploads, after the upload's columns ``carry``."""
-    return cleaning.clean(uploads.read_records(inspected, *carry)).select(*carry, *CLEAN_COLUMNS)
+def audited_records(checked: Uploads) -> DataFrame:
+    """The records as :func:`quality.audited` gives them, with their extra cells counted in."""
+    missing_extras = F.size(uploads.EXTRA_CELLS) - F.size(F.array_compact(uploads.EXTRA_CELLS))
+    records = quality.audited(checked.records)
+    return records.withColumn(quality.NULL_CELLS, F.col(quality.NULL_CELLS) + missing_extras)
 
 
-def ingest_files(files: DataFrame, folder: str) -> DataFrame:
-    """Replace the datasets ``ratings`` and ``rejected_files`` in ``folder``; return the first."""
-    inspected = uploads.inspect(files)
-    ratings = clean_records(inspected, "file_id")
-    rejected = inspected.where(F.col("status") != uploads.OK).select(
-        "file_id", "file_name", "status", "missing_columns"
-    )
-    stored, _ = run_together(
-        files.sparkSession,
+def ingest_files(checked: Uploads, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Replace the datasets ``ratings`` and ``rejected_files`` in ``folder``, and return them."""
+    ratings = cleaning.clean(checked.records).select("file_id", *CLEAN_COLUMNS)
+    rejected = checked.files.where(F.col("status") != uploads.OK)
+    stored_ratings, stored_rejected = run_together(
+        ratings.sparkSession,
         lambda: write_dataset(ratings, filesystem.join(folder, "ratings")),
         lambda: write_dataset(rejected, filesystem.join(folder, "rejected_files")),
     )
-    return stored
+    return stored_ratings, stored_rejected

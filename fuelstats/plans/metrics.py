@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from fuelstats.analysis import benchmarks, change, coverage
-from fuelstats.analysis.pairing import Years
+from fuelstats.analysis.pairing import no_pairs_error, two_years
 from fuelstats.operators.bootstrap import DEFAULT_BOOTSTRAP, Bootstrap
-from fuelstats.operators.joins import side_by_side
+from fuelstats.operators.joins import rows_with_keys, side_by_side
 from fuelstats.plans.standings import Standings
+from fuelstats.schema import MODEL
 from fuelstats.session import run_together
 from fuelstats.sources import filesystem
 from fuelstats.sources.tables import replacing
 from fuelstats.workspace import checkpoint
 
+ANALYSED = "analysed"
 PAIRED = "paired_comparison"
 INTERVAL = "bootstrap_95_ci_mpg"
 
@@ -46,50 +48,57 @@ METRICS_SCHEMA = f"""
 """
 
 
-def dataset_figures(vehicles: DataFrame, quality: DataFrame) -> DataFrame:
-    """Compute, as one row, the part of the document that describes the dataset as a whole."""
-    observations = _by_year(F.col("count")).alias("source_observations_by_year")
-    return checkpoint(
-        side_by_side(
-            _nested(quality, "data_quality"),
-            coverage.dataset_overview(vehicles),
-            vehicles.groupBy("year").count().agg(observations),
-        )
-    )
-
-
-def metrics_document(
-    figures: DataFrame, standings: Standings, years: Years, bootstrap: Bootstrap = DEFAULT_BOOTSTRAP
+def assess(
+    standings: Standings, quality: DataFrame, bootstrap: Bootstrap = DEFAULT_BOOTSTRAP
 ) -> DataFrame:
-    """Complete :func:`dataset_figures` to the document, one row with ``METRICS_SCHEMA``.
+    """Per dataset, its ``status`` and the columns of ``METRICS_SCHEMA``, as far as it has them.
 
-    Fails unless there are a model rated in both years, a class and a qualifying manufacturer.
+    The status is the first that applies of ``no_manufacturer``, ``not_two_years``, ``no_pairs``,
+    ``no_class`` and ``ANALYSED``. ``quality`` holds each dataset's five counters.
     """
-
-    def paired() -> DataFrame:
-        record = change.paired_comparison(standings.model_years, years, bootstrap)
-        return checkpoint(record.withColumn(INTERVAL, F.array("ci_low", "ci_high")))
-
-    comparison, leaders = run_together(
-        figures.sparkSession,
-        paired,
-        lambda: benchmarks.efficiency_leaders(
-            standings.classes, standings.manufacturers, standings.min_models
-        ),
+    by, spark = standings.by, quality.sparkSession
+    figures, paired = run_together(
+        spark,
+        lambda: checkpoint(_dataset_figures(standings, quality)),
+        lambda: checkpoint(_paired_figures(standings, bootstrap)),
+    )
+    years = F.map_keys("source_observations_by_year").cast("array<int>")
+    status = (
+        F.when(F.isnull("top_manufacturer"), "no_manufacturer")
+        .when(F.size(years) != 2, "not_two_years")
+        .when(F.coalesce("paired_models", F.lit(0)) == 0, "no_pairs")
+        .when(F.isnull("most_efficient_class"), "no_class")
+        .otherwise(ANALYSED)
+    )
+    record = F.struct(
+        F.get(years, 0).alias("older_year"),
+        F.get(years, 1).alias("newer_year"),
+        F.array("ci_low", "ci_high").alias(INTERVAL),
+        *paired.drop(*by).columns,
     )
-    year_figures = F.struct(*(name for name in standings.years.columns if name != "year"))
-    document = side_by_side(
-        figures,
-        leaders,
-        _nested(comparison, PAIRED),
-        standings.years.agg(_by_year(year_figures).alias("year_comparison")),
-    ).withColumns(
+    assessed = side_by_side(figures, paired, keys=by).withColumns(
         {
-            "years": F.lit(list(years)),
+            "status": status,
+            "years": years,
+            PAIRED: record,
             "manufacturer_minimum_distinct_models": F.lit(standings.min_models),
         }
     )
-    return document.to(StructType.fromDDL(METRICS_SCHEMA))
+    leading = assessed.select(*by, "status").schema
+    return checkpoint(assessed.to(StructType([*leading, *StructType.fromDDL(METRICS_SCHEMA)])))
+
+
+def metrics_document(
+    standings: Standings, quality: DataFrame, bootstrap: Bootstrap = DEFAULT_BOOTSTRAP
+) -> DataFrame:
+    """The document of a single dataset; fails with the reason unless :func:`assess` accepts it."""
+    assessed = assess(standings, quality, bootstrap)
+    found = assessed.first()
+    years = two_years(found["years"])
+    if not found[PAIRED]["paired_models"]:
+        raise no_pairs_error(years)
+    benchmarks.require_leaders(found, standings.min_models)
+    return assessed.drop("status")
 
 
 def write_metrics(document: DataFrame, path: str) -> None:
@@ -110,15 +119,6 @@ def paired_record(document: DataFrame) -> DataFrame:
 
 def headline(document: DataFrame) -> DataFrame:
     """The document's main figures as one flat row."""
-    paired = F.col(PAIRED)
-    names = document.schema[PAIRED].dataType.names
-    fields = [paired[name].alias(name) for name in names]
-    place = names.index(INTERVAL)
-    fields[place : place + 1] = [
-        paired[INTERVAL][0].alias("ci_low"),
-        paired[INTERVAL][1].alias("ci_high"),
-    ]
-    leaders = ("most_efficient_class", "least_efficient_class", "top_manufacturer")
     return document.select(
         "data_quality.*",
         "manufacturer_count",
@@ -126,11 +126,24 @@ def headline(document: DataFrame) -> DataFrame:
         "median_highway_mpg",
         "median_city_mpg",
         "median_combined_mpg",
-        *fields,
-        *(name for leader in leaders for name in (leader, f"{leader}_median_mpg")),
+        *findings(),
     )
 
 
+def findings() -> list[Column | str]:
+    """A document's paired comparison and its leaders, as flat columns."""
+    paired = F.col(PAIRED)
+    names = StructType.fromDDL(METRICS_SCHEMA)[PAIRED].dataType.names
+    fields = [paired[name].alias(name) for name in names]
+    place = names.index(INTERVAL)
+    fields[place : place + 1] = [
+        paired[INTERVAL][0].alias("ci_low"),
+        paired[INTERVAL][1].alias("ci_high"),
+    ]
+    leaders = ("most_efficient_class", "least_efficient_class", "top_manufacturer")
+    return [*fields, *(name for leader in leaders for name in (leader, f"{leader}_median_mpg"))]
+
+
 def exact_figures(document: DataFrame) -> DataFrame:
     """One row per leaf with its dotted ``path``, but for the interval, which depends on draws."""
     exact = document.withColumn(PAIRED, F.col(PAIRED).dropFields(INTERVAL))
@@ -138,8 +151,32 @@ def exact_figures(document: DataFrame) -> DataFrame:
     return exact.select(F.inline(F.concat(*leaves)))
 
 
-def _nested(row: DataFrame, name: str) -> DataFrame:
-    return row.select(F.struct(*row.columns).alias(name))
+def _dataset_figures(standings: Standings, quality: DataFrame) -> DataFrame:
+    by, years = standings.by, standings.years
+    per_year = standings.model_years.groupBy(*by, "year").agg(F.sum("configurations").alias("rows"))
+    year_figures = F.struct(*years.drop(*by, "year").columns)
+    return side_by_side(
+        quality.select(*by, F.struct(*quality.drop(*by).columns).alias("data_quality")),
+        per_year.groupBy(*by).agg(_by_year(F.col("rows")).alias("source_observations_by_year")),
+        standings.model_years.groupBy(*by).agg(*coverage.name_counts()),
+        coverage.overall_medians(standings.ratings, by),
+        years.groupBy(*by).agg(_by_year(year_figures).alias("year_comparison")),
+        benchmarks.leaders(standings.classes, standings.manufacturers, by),
+        keys=by,
+    )
+
+
+def _paired_figures(standings: Standings, bootstrap: Bootstrap) -> DataFrame:
+    """The change of the models with two years, which are the pairs of a dataset with two years."""
+    by, mpg = standings.by, "median_combined_mpg"
+    gain = (F.max_by(mpg, "year") - F.min_by(mpg, "year")).alias("change_mpg")
+    models = standings.model_years.dropna(subset=MODEL).groupBy(*by, *MODEL)
+    pairs = models.agg(gain, F.count("*").alias("years")).where(F.col("years") == 2)
+    if by:
+        # Most small datasets are refused for this reason, and then need no bootstrap.
+        pairs = rows_with_keys(pairs, checkpoint(standings.manufacturers.select(*by).distinct()))
+    changes = change.changes_of(pairs, *by)
+    return side_by_side(change.summary_with_test(changes), bootstrap.interval(changes), keys=by)
 
 
 def _by_year(value: Column) -> Column:

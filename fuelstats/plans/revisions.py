@@ -24,6 +24,23 @@ REVISION_TYPES = {
 REVISION_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in REVISION_TYPES.items())
 
 
+def events(revisions: DataFrame) -> DataFrame:
+    """The revisions that take effect: valid upserts, cleaned, and deletions as ``withdrawn``."""
+    require_columns(revisions, tuple(REVISION_TYPES))
+    upserts = cleaning.clean(revisions.where(~_is_deletion()), null_tokens=False)
+    deletions = revisions.where(_is_deletion()).select("config_id", "revision_id", "revised_at")
+    return stack(
+        rows.withColumn("withdrawn", F.lit(rows is deletions)) for rows in (upserts, deletions)
+    )
+
+
+def invalid_upserts(revisions: DataFrame) -> DataFrame:
+    """Each revision that is no deletion and fails validation, once, unchanged, with ``reasons``."""
+    require_columns(revisions, tuple(REVISION_TYPES))
+    upserts = revisions.where(~_is_deletion()).select(*REVISION_TYPES)
+    return cleaning.rejected(upserts, null_tokens=False).dropDuplicates(["revision_id"])
+
+
 class RatingStore:
     """Clean ratings by ``config_id``, their model-year medians, and rejected revisions.
 
@@ -54,6 +71,13 @@ class RatingStore:
             f"{REVISION_SCHEMA}, reasons string",
             keys=("revision_id",),
         )
+        self.refresh_reports = VersionedTable(
+            spark,
+            filesystem.join(folder, "refresh_reports"),
+            "manufacturer string, model string, year int, status string, "
+            "old_configurations bigint, new_configurations bigint, "
+            "old_median_combined_mpg double, new_median_combined_mpg double",
+        )
 
     def load(self, history: DataFrame) -> None:
         """Store the clean rows of a typed extract as version 0, unless the store has ratings."""
@@ -72,17 +96,8 @@ class RatingStore:
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply revisions, writing only the ratings that change, and quarantine invalid upserts."""
-        require_columns(revisions, tuple(REVISION_TYPES))
         version = self._loaded_version() + 1
-        is_deletion = F.col("change_kind").eqNullSafe("delete")
-        upserts = revisions.where(~is_deletion)
-        deletions = revisions.where(is_deletion).select("config_id", "revision_id", "revised_at")
-        candidates = stack(
-            [
-                cleaning.clean(upserts, null_tokens=False).withColumn("withdrawn", F.lit(False)),
-                deletions.withColumn("withdrawn", F.lit(True)),
-            ]
-        )
+        candidates = events(revisions)
         latest = candidates.groupBy("config_id").agg(
             F.max_by(F.struct(*self.configurations.columns), _recency()).alias("winner"),
             F.max(_recency()).alias("offered"),
@@ -93,7 +108,7 @@ class RatingStore:
             .where(F.col("held").isNull() | (F.col("offered") > F.col("held")))
             .select("winner.*")
         )
-        invalid = cleaning.rejected(upserts, null_tokens=False).dropDuplicates(["revision_id"])
+        invalid = invalid_upserts(revisions)
         run_together(
             self.spark,
             lambda: self.configurations.upsert(newer, version),
@@ -104,19 +119,28 @@ class RatingStore:
         """Bring the stored medians up to date, and report the model-years that changed.
 
         The medians carry the version of the ratings they reflect. Only the model-years that a
-        configuration has since left or joined are computed again.
+        configuration has since left or joined are computed again. The report is stored first, so
+        a refresh that is repeated, also after a stop, returns the same one.
         """
         current, reflected = self._loaded_version(), self.medians.latest_version()
         if reflected is None:
             reflected = 0 if self.configurations.has_history_since(0) else current
             self.medians.replace(model_year_mpg(self.ratings(reflected)), reflected)
-        touched = checkpoint(self._touched_model_years(reflected, current))
-        values = self.ratings(current).select("config_id", *MODEL_YEAR, "combined_mpg")
-        new = model_year_mpg(rows_with_keys(values, touched))
-        old = self.medians.read(reflected).join(touched, list(MODEL_YEAR), "left_semi")
-        compared = checkpoint(_old_beside_new(old, new))
         if current > reflected:
+            touched = checkpoint(self._touched_model_years(reflected, current))
+            values = self.ratings(current).select("config_id", *MODEL_YEAR, "combined_mpg")
+            new = model_year_mpg(rows_with_keys(values, touched))
+            old = self.medians.read(reflected).join(touched, list(MODEL_YEAR), "left_semi")
+            compared = checkpoint(_old_beside_new(old, new))
+            self.refresh_reports.replace(compared.dropna(subset="status"), current)
             self.medians.upsert(_as_changes(compared), current)
+        return self.refresh_reports.read()
+
+    def median_changes_since(self, version: int) -> DataFrame:
+        """Report how the stored medians differ from those of a version; 0 is the loaded extract."""
+        if not self.medians.can_read(version):
+            raise InputError(f"{self.medians.path} no longer holds version {version}")
+        compared = _old_beside_new(self.medians.read(version), self.medians.read())
         return compared.dropna(subset="status")
 
     def _touched_model_years(self, reflected: int, current: int) -> DataFrame:
@@ -135,6 +159,10 @@ class RatingStore:
         return version
 
 
+def _is_deletion() -> Column:
+    return F.col("change_kind").eqNullSafe("delete")
+
+
 def _recency() -> Column:
     return F.struct("revised_at", "revision_id")
 

@@ -1,38 +1,53 @@
 """The benchmark tables that both the charts and the metrics document draw on."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
 
 from fuelstats.analysis import benchmarks
-from fuelstats.analysis.model_years import MIN_MODELS, model_year_medians
+from fuelstats.analysis.model_years import ECONOMY_MEASURES, MEDIAN_NAMES, MIN_MODELS
+from fuelstats.operators.distribution import Distribution, median
+from fuelstats.operators.tally import count_rows, tally
+from fuelstats.schema import MODEL, MODEL_YEAR
 from fuelstats.session import run_together
 from fuelstats.workspace import checkpoint
 
 
 @dataclass(frozen=True)
 class Standings:
-    """Median-based benchmarks of one clean dataset, each computed once."""
+    """Median-based benchmarks of clean ratings, which are one dataset or one per value of ``by``.
 
+    ``ratings`` and ``kinds`` are tallies of MPG, by model-year and by class and drivetrain. All
+    else derives from them. ``model_years`` includes those with a null name.
+    """
+
+    by: tuple[str, ...]
+    min_models: int
+    ratings: DataFrame
+    kinds: DataFrame
     model_years: DataFrame
     years: DataFrame
     classes: DataFrame
     manufacturers: DataFrame
-    min_models: int
 
     @classmethod
-    def of(cls, vehicles: DataFrame, min_models: int = MIN_MODELS) -> Self:
+    def of(cls, vehicles: DataFrame, min_models: int = MIN_MODELS, by: Sequence[str] = ()) -> Self:
         """Compute the benchmarks in two scans of ``vehicles``."""
         spark = vehicles.sparkSession
-        model_years, classes = run_together(
+        ratings, kinds = run_together(
             spark,
-            lambda: checkpoint(model_year_medians(vehicles)),
-            lambda: benchmarks.class_medians(vehicles),
+            lambda: Distribution.of(vehicles, [*by, *MODEL_YEAR], ECONOMY_MEASURES),
+            lambda: checkpoint(tally(vehicles, [*by, "class", "drv", "combined_mpg"])),
         )
-        years, manufacturers = run_together(
+        medians = {MEDIAN_NAMES[measure]: median(measure) for measure in ECONOMY_MEASURES}
+        model_years = checkpoint(ratings.summarize(configurations=count_rows(), **medians))
+        named = model_years.dropna(subset=MODEL)
+        tables = run_together(
             spark,
-            lambda: checkpoint(benchmarks.year_medians(model_years)),
-            lambda: benchmarks.manufacturer_medians(model_years, min_models),
+            lambda: benchmarks.year_medians(named, by),
+            lambda: benchmarks.group_medians(kinds, "class", by),
+            lambda: checkpoint(benchmarks.manufacturer_scores(named, min_models, by)),
         )
-        return cls(model_years, years, classes, manufacturers, min_models)
+        return cls(tuple(by), min_models, ratings.counts, kinds, model_years, *tables)

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelstats.analysis import coverage
+from fuelstats.analysis import coverage, spellings
+from fuelstats.analysis.pairing import Years
 from fuelstats.operators import cleaning, quality
 from fuelstats.operators.joins import stack
-from fuelstats.plans import ingest
+from fuelstats.plans import ingest, upload_analysis
 from fuelstats.plans.full_analysis import Outputs
 from fuelstats.queries import inputs
 from fuelstats.session import run_together
-from fuelstats.sources import csv, filesystem
+from fuelstats.sources import csv, filesystem, uploads
 from fuelstats.sources.tables import write_dataset
 from fuelstats.workspace import new_folder
 
@@ -99,12 +100,33 @@ def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each sound upload its own quality counters, so that poor deliveries can be traced."""
-    return ingest.file_quality(inputs.files(spark, data_dir))
+    return ingest.file_quality(uploads.from_table(inputs.files(spark, data_dir), "file_id"))
 
 
 def csv_files_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the uploads into one clean table, and list the rejected ones with their reason."""
-    folder = output_dir or new_folder(spark, "ingest")
-    return ingest.ingest_files(inputs.files(spark, data_dir), folder)
+    checked = uploads.from_table(inputs.files(spark, data_dir), "file_id", "file_name")
+    ratings, _ = ingest.ingest_files(checked, output_dir or new_folder(spark, "ingest"))
+    return ratings
+
+
+def csv_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate every unclosed quote and overlong record in the uploads, with its record and line."""
+    return uploads.find_faults(inputs.files(spark, data_dir))
+
+
+def analysis_per_upload(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Analyse each upload on its own, and store its metrics or the reason why it is refused."""
+    checked = uploads.from_table(inputs.files(spark, data_dir), "file_id", "file_name")
+    return upload_analysis.analyse_uploads(checked, output_dir or new_folder(spark, "uploads"))
+
+
+def model_spelling_audit(
+    spark: SparkSession, data_dir: str, years: Years = inputs.STUDY_YEARS
+) -> DataFrame:
+    """List the models with several spellings, which inflate model counts and can lose pairs."""
+    return spellings.spelling_audit(inputs.vehicles(spark, data_dir), years)

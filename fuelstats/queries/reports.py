@@ -1,14 +1,12 @@
 """Queries that store tables, SQL results, chart data and metrics, and answer from storage."""
 
 from collections.abc import Sequence
-from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelstats.analysis import coverage
 from fuelstats.analysis.pairing import Years
-from fuelstats.errors import UnsuitableDataError
 from fuelstats.operators.joins import stack
 from fuelstats.plans import charts, full_analysis, metrics
 from fuelstats.plans.full_analysis import Outputs
@@ -22,9 +20,8 @@ from fuelstats.plans.sql_report import (
 from fuelstats.plans.standings import Standings
 from fuelstats.queries import inputs
 from fuelstats.schema import MODEL_YEAR
-from fuelstats.session import run_together
-from fuelstats.sources import csv, filesystem
-from fuelstats.sources.tables import publish_table, write_dataset
+from fuelstats.sources import filesystem
+from fuelstats.sources.tables import publish_table
 from fuelstats.workspace import new_folder, staged
 
 HISTORY_TABLE = "vehicle_history"
@@ -121,22 +118,8 @@ def paired_analysis_review(
     The class medians and the saved paired record are kept in the folder ``review``. Ratings that
     cannot carry a metrics document are still described.
     """
-    outputs = _outputs(spark, output_dir)
-    folder = filesystem.join(outputs.folder, "review")
-
-    def review_clean_csv() -> full_analysis.PairedReview:
-        csv.write_csv(inputs.vehicles(spark, data_dir), outputs.clean_csv)
-        found = full_analysis.review_pairs(spark, outputs, years)
-        write_dataset(found.class_medians, filesystem.join(folder, "class_medians"))
-        return found
-
-    def review_metrics() -> None:
-        with suppress(UnsuitableDataError):
-            stored = full_analysis.summarize_ratings(inputs.raw_ratings(spark, data_dir), outputs)
-            write_dataset(metrics.paired_record(stored), filesystem.join(folder, metrics.PAIRED))
-
-    review, _ = run_together(spark, review_clean_csv, review_metrics)
-    return review.description
+    raw, outputs = inputs.raw_ratings(spark, data_dir), _outputs(spark, output_dir)
+    return full_analysis.store_and_review(raw, outputs, years).description
 
 
 def _outputs(spark: SparkSession, output_dir: str | None) -> Outputs:

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fuelstats.analysis import history, learning, sketches
 from fuelstats.analysis.model_years import model_year_mpg
-from fuelstats.plans.revisions import RatingStore
+from fuelstats.plans.rating_versions import version_history
+from fuelstats.plans.revisions import RatingStore, invalid_upserts
 from fuelstats.queries import inputs
+from fuelstats.sources import filesystem
+from fuelstats.sources.tables import write_dataset
 from fuelstats.workspace import new_folder
 
 
@@ -76,8 +79,27 @@ def merge_rating_revisions(
 def refresh_model_year_medians(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Update the stored model-year medians after revisions, and report those that changed."""
-    return _revised_store(spark, data_dir, output_dir).refresh_medians()
+    """Update the stored model-year medians, and report how revisions have changed them."""
+    store = _revised_store(spark, data_dir, output_dir)
+    store.refresh_medians()
+    return store.median_changes_since(0)
+
+
+def rejected_revisions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Quarantine the invalid upserts that a merge ignores, unchanged and with their reasons."""
+    path = filesystem.join(output_dir or new_folder(spark, "revisions"), "rejected_revisions")
+    return write_dataset(invalid_upserts(inputs.revisions(spark, data_dir)), path)
+
+
+def rating_version_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every version of each rating with the period in which it held."""
+    path = filesystem.join(output_dir or new_folder(spark, "revisions"), "rating_versions")
+    versions = version_history(inputs.history(spark, data_dir), inputs.revisions(spark, data_dir))
+    return write_dataset(versions, path)
 
 
 def _model_years(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _matches(spark, pattern))
 
 
+def hidden_below(spark: SparkSession, folder: str, name_pattern: str) -> set[str]:
+    """The matches at any depth that Spark skips, as a name on their path starts with _ or a dot."""
+    hidden, steps = set(), [name_pattern]
+    while _matches(spark, join(folder, *"*" * len(steps))):
+        for at, step in enumerate(steps):
+            hidden.update(glob(spark, join(folder, *steps[:at], f"[_.]{step}", *steps[at + 1 :])))
+        steps.insert(0, "*")
+    return hidden
+
+
 def require_input(spark: SparkSession, path: str) -> None:
     """Fail with a plain message if nothing matches ``path``."""
     if not _matches(spark, path):
@@ -63,12 +73,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return sum(summary.getLength() for summary in summaries)
 
 
-def largest_file_bytes(spark: SparkSession, path: str) -> int:
-    """The size of the largest file that Spark would read at ``path``. No content is read."""
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    return files.selectExpr("coalesce(max(length), 0)").first()[0]
-
-
 def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
     storage, location = locate(spark, pattern)
     return storage.globStatus(location) or []

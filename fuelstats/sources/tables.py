@@ -4,13 +4,17 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from fuelstats.schema import require_columns
+from fuelstats.schema import RATING_COLUMNS, require_columns
 from fuelstats.sources import filesystem
 
 # Spark gives a scan task no less than this, so a smaller table leaves cores without work.
 _MIN_SPLIT_BYTES = 4 * 1024**2
 
+# A page is the least that a filter can skip or must read.
+_PAGE_ROWS = 1_000
+
 # A backlog is worked off in micro-batches of about this much input.
 DEFAULT_BATCH_BYTES = 64 * 1024**3
 
@@ -68,16 +72,17 @@ def write_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 def publish_table(vehicles: DataFrame, path: str, name: str) -> DataFrame:
     """Replace the SQL table ``name`` with clean ratings, laid out for filters; return the table.
 
-    A filter on year skips folders, one on class skips files, and one on manufacturer skips pages
-    of the sorted files. Names stay inside the files, where null, ``''`` and long names survive.
-    The rebalance splits a large year and class over as many files as it needs.
+    Files hold ranges of year, class and manufacturer, in that order. A filter on year skips
+    folders, and one on the others skips row groups and pages by their statistics. Names stay inside
+    the files, where null, ``''`` and long names survive. The hash splits a large manufacturer.
     """
-    clustered = vehicles.hint("rebalance", "year", "class").sortWithinPartitions(
-        "year", "class", "manufacturer"
-    )
+    keys = ["year", "class", "manufacturer"]
+    row_hash = F.xxhash64(*RATING_COLUMNS)
+    clustered = vehicles.repartitionByRange(*keys, row_hash).sortWithinPartitions(*keys)
     spark = vehicles.sparkSession
     # The catalog would take a relative path to lie in its warehouse folder.
     writer = replacing(clustered, filesystem.qualified(spark, path))
+    writer.option("parquet.page.row.count.limit", _PAGE_ROWS)
     writer.saveAsTable(name, format="parquet", partitionBy="year")
     # A view from open_table would hide the new table and go on listing the old files.
     spark.catalog.dropTempView(name)

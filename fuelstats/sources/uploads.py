@@ -1,16 +1,25 @@
-"""CSV files held as text in a table, one upload per row, each with a header of its own.
+"""CSV files that each have a header of their own, as rows of a table or as files in a folder.
 
 Spark's CSV reader takes one header for all its files and cannot reject a file on its own, so
-uploads are cut into records and cells with regular expressions, which run in the JVM.
+uploads are cut into records and cells by :mod:`fuelstats.sources.csv_syntax`.
 """
 
+from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelstats.functions.cells import NULL_TOKENS
+from fuelstats.operators.groups import Groups
+from fuelstats.operators.joins import join_lookup
+from fuelstats.operators.ordering import WEIGHT_BEFORE, with_running_total
 from fuelstats.schema import RATING_COLUMNS
-from fuelstats.sources import filesystem
-from fuelstats.sources.csv_syntax import CELL, CLOSED_CELL, NEXT_RECORD, QUOTED_TEXT
+from fuelstats.sources import csv, csv_syntax, filesystem
+from fuelstats.sources.csv_splits import cut_records
+from fuelstats.sources.csv_syntax import CLOSED_CELL, LINE_END, NEXT_RECORD, cells_of
+from fuelstats.sources.literal import literal_table
+from fuelstats.workspace import checkpoint
 
 OK = "ok"
 
@@ -18,115 +27,157 @@ OK = "ok"
 EXTRA_CELLS = "extra_cells"
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_CSV_NAMES = "*.[cC][sS][vV]"
 
-# Larger files are cut into blocks of records, which are dealt out to all tasks.
-_LARGE_FILE_BYTES = 1024**2
+# Files are cut into blocks of records. All but a file's first are dealt out to other tasks.
 _RECORDS_PER_BLOCK = 2_000
 
 
-def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The UTF-8 ``.csv`` files below a folder as uploads, identified by a hash of their path.
+class Uploads(NamedTuple):
+    """Checked uploads: each one's ``status`` and ``missing_columns``, and the sound ones' records.
+
+    The status is the first that applies of ``empty``, ``missing_columns``, ``malformed`` (a quote
+    never closes, or a record is longer than the header) and ``ok``. Records are text, bound to the
+    rating columns by their own header. Of a repeated name the first counts, and a short record is
+    filled with nulls.
+    """
+
+    files: DataFrame
+    records: DataFrame
+
+
+def from_table(uploads: DataFrame, *carry: str) -> Uploads:
+    """Check and cut the ``content`` of each row in one pass, keeping the columns ``carry``."""
+    block = F.lit(rf"\G(?:{NEXT_RECORD}){{1,{_RECORDS_PER_BLOCK}}}+")
+    cut = F.when(F.col("status") == OK, F.regexp_extract_all("content", block, 0))
+    verdict = [*carry, "status", "missing_columns"]
+    pieces = F.posexplode_outer(cut).alias("_block_number", "_block")
+    blocks = checkpoint(_with_layout(inspect(uploads)).select(*verdict, "_layout", pieces))
+    is_first = F.coalesce("_block_number", F.lit(0)) == 0
+    records = F.regexp_extract_all("_block", F.lit(rf"\G{NEXT_RECORD}"), 1)
+    texts = (
+        blocks.where(is_first)
+        .unionByName(blocks.where(~is_first).repartition(*carry, "_block_number"))
+        .select(*carry, "_layout", "_block_number", F.posexplode(records).alias("_number", "text"))
+        .where(~is_first | (F.col("_number") > 0))
+    )
+    return Uploads(blocks.where(is_first).select(*verdict), _bound(texts, *carry))
+
 
-    As everywhere in Spark, files of no bytes and names that begin with ``_`` or ``.`` are not seen.
+def from_folder(spark: SparkSession, folder: str) -> Uploads:
+    """Check and cut every ``.csv`` file below a folder, in either case and of any size.
+
+    Files have a ``file_name`` and a ``file_id``, which their records repeat. Spark cannot read
+    paths with a name that starts with ``_`` or a dot; those files get the status ``hidden_name``.
     """
-    filesystem.require_input(spark, folder)
-    reader = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return reader.text(folder, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("content"),
+    lines = csv.read_lines(spark, folder, _CSV_NAMES)
+    text = cut_records(lines)
+    found = {_plain_path(uri): (None, False, 0, 0, False) for uri in lines.inputFiles()}
+    for path in filesystem.hidden_below(spark, folder, _CSV_NAMES):
+        found[filesystem.locate(spark, path)[1].toUri().getPath()] = (None, False, 0, 0, True)
+    for file_id, (uri, whole) in text.files.items():
+        shape = (bool(whole.ends_open), whole.records, whole.most_commas + 1)
+        found[_plain_path(uri)] = (file_id, *shape, False)
+    listed = literal_table(
+        spark,
+        [(name, *facts) for name, facts in found.items()],
+        "file_name string, file_id bigint, unclosed boolean, records bigint, widest bigint, "
+        "hidden boolean",
+    ).withColumn("file_id", F.coalesce("file_id", F.xxhash64("file_name")))
+    is_malformed = F.col("unclosed") | (F.col("widest") > F.size("header"))
+    files = _with_status(listed.join(text.headers, "file_id", "left"), is_malformed)
+    status = F.when(F.col("hidden"), "hidden_name").otherwise(F.col("status")).alias("status")
+    sound = _with_layout(files.where(F.col("status") == OK)).select("file_id", "records", "_layout")
+    return Uploads(
+        files.select("file_id", "file_name", status, "missing_columns"),
+        _bound(join_lookup(text.records, sound, ["file_id"], weight="records"), "file_id"),
     )
 
 
 def inspect(uploads: DataFrame) -> DataFrame:
-    """Add each file's ``header``, ``status``, ``missing_columns`` and number of ``records``.
+    """Add to each ``content`` its ``header``, ``status``, ``missing_columns`` and ``records``."""
+    records = F.regexp_count("content", F.lit(rf"\G{NEXT_RECORD}")).cast("bigint") - 1
+    checked = _with_status(_with_header(uploads), ~_is_well_formed())
+    return checked.withColumn("records", F.when(F.col("status") == OK, records))
 
-    The status is the first that applies of ``empty``, ``missing_columns``, ``malformed`` (a quote
-    never closes, or a record is longer than the header) and ``ok``.
+
+def find_faults(uploads: DataFrame) -> DataFrame:
+    """Each unclosed quote and overlong record in any ``content``, with its place.
+
+    The header is record 0, and a record's line is the one on which it starts, from 1.
     """
-    content, header, status = F.col("content"), F.col("header"), F.col("status")
-    first_record = F.col("_first_record")
-    absent = F.array_except(F.lit(sorted(RATING_COLUMNS)), header)
-    well_formed = F.format_string(
-        rf"\A(?:{CLOSED_CELL}(?:,{CLOSED_CELL}){{0,%d}}+(?:\r?\n|\z))*+\z", F.size(header) - 1
+    pieces = F.regexp_extract_all("content", F.lit(rf"\G{NEXT_RECORD}"), 0)
+    numbered = F.posexplode(F.when(~_is_well_formed(), pieces)).alias("record_number", "piece")
+    record = F.regexp_replace("piece", rf"\A{LINE_END}++", "")
+    records = _with_header(uploads).select("file_id", F.size("header").alias("width"), numbered)
+    records = records.select(
+        "file_id",
+        F.col("record_number").cast("bigint"),
+        F.regexp_count("piece", F.lit("\n")).alias("feeds"),
+        F.regexp_count(record, F.lit("\n")).alias("inner_feeds"),
+        *csv_syntax.fault_columns(
+            F.col("width"), F.when(csv_syntax.is_closed(record), csv_syntax.cell_count(record))
+        ),
     )
-    verdict = (
-        F.when(first_record.isNull() | (first_record == ""), "empty")
-        .when(F.size(absent) > 0, "missing_columns")
-        .when(~F.rlike(content, well_formed), "malformed")
-        .otherwise(OK)
+    placed = with_running_total(Groups.of(records, ["file_id"]), ["record_number"], F.col("feeds"))
+    line = (F.col(WEIGHT_BEFORE) + F.col("feeds") - F.col("inner_feeds") + 1).alias("line_number")
+    return placed.dropna(subset="fault").select(
+        "file_id", "record_number", line, "fault", "expected_cells", "found_cells"
     )
-    records = F.regexp_count(content, F.lit(rf"\G{NEXT_RECORD}")).cast("bigint") - 1
-    findings = {
-        "missing_columns": F.when(status == "missing_columns", F.array_join(absent, ", ")),
-        "records": F.when(status == OK, records),
-    }
+
+
+def _plain_path(uri: str) -> str:
+    return unquote(urlsplit(uri).path)
+
+
+def _with_header(uploads: DataFrame) -> DataFrame:
+    """Drop the byte order mark and add the ``header``, which is null if there is no record."""
+    content = F.col("content")
     without_mark = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
+    first_record = F.regexp_extract(content, rf"\A{NEXT_RECORD}", 1)
     return (
         uploads.withColumn("content", without_mark.otherwise(content))
-        .withColumn("_first_record", F.regexp_extract(content, rf"\A{NEXT_RECORD}", 1))
-        .withColumn("header", _cells(first_record))
-        .withColumn("status", verdict)
-        .withColumns(findings)
-        .drop("_first_record")
+        .withColumn("header", F.nullif(first_record, F.lit("")))
+        .withColumn("header", cells_of(F.col("header")))
     )
 
 
-def read_records(inspected: DataFrame, *carry: str) -> DataFrame:
-    """The records of all sound files as text, bound to the rating columns by their own header.
+def _is_well_formed() -> Column:
+    pattern = rf"\A(?:{CLOSED_CELL}(?:,{CLOSED_CELL}){{0,%d}}+(?:{LINE_END}|\z))*+\z"
+    return F.rlike("content", F.format_string(pattern, F.greatest(F.size("header") - 1, F.lit(0))))
 
-    Of a repeated name the first counts, and a short record is filled with nulls. The columns
-    ``carry`` of an upload are repeated on each of its records.
-    """
-    header, cells = F.col("header"), F.col("_cells")
-    places = F.transform(F.lit(list(RATING_COLUMNS)), lambda name: F.array_position(header, name))
-    layout = [*carry, "_places", "_extra_places"]
-
-    def blocks_of(files: DataFrame) -> DataFrame:
-        block = F.lit(rf"\G(?:{NEXT_RECORD}){{1,{_RECORDS_PER_BLOCK}}}+")
-        blocks = F.when(F.col("status") == OK, F.regexp_extract_all("content", block, 0))
-        every_place = F.sequence(F.lit(1), F.size(header))
-        return (
-            files.withColumn("_places", places.cast("array<int>"))
-            .withColumn("_extra_places", F.array_except(every_place, "_places"))
-            .select(*layout, F.posexplode(blocks).alias("_block_number", "_block"))
-        )
-
-    is_large = F.octet_length("content") > _LARGE_FILE_BYTES
-    dealt_out = blocks_of(inspected.where(is_large)).repartition(*carry, "_block_number")
-    records = F.regexp_extract_all("_block", F.lit(rf"\G{NEXT_RECORD}"), 1)
-
-    def extra_cell(place: Column) -> Column:
-        cell = F.try_element_at(cells, place)
-        return F.when(~cell.isin(*NULL_TOKENS), cell)
 
-    return (
-        blocks_of(inspected.where(~is_large))
-        .unionByName(dealt_out)
-        .select(*layout, "_block_number", F.posexplode(records).alias("_number", "_record"))
-        .where((F.col("_block_number") > 0) | (F.col("_number") > 0))
-        .withColumn("_cells", _cells(F.col("_record")))
-        .select(
-            *carry,
-            *(
-                F.try_element_at(cells, F.col("_places")[index]).alias(name)
-                for index, name in enumerate(RATING_COLUMNS)
-            ),
-            F.transform("_extra_places", extra_cell).alias(EXTRA_CELLS),
-        )
+def _with_status(files: DataFrame, is_malformed: Column) -> DataFrame:
+    absent = F.array_except(F.lit(sorted(RATING_COLUMNS)), "header")
+    status = (
+        F.when(F.isnull("header"), "empty")
+        .when(F.size(absent) > 0, "missing_columns")
+        .when(is_malformed, "malformed")
+        .otherwise(OK)
     )
+    listed = F.when(F.size(absent) > 0, F.array_join(absent, ", "))
+    return files.withColumns({"status": status, "missing_columns": listed})
 
 
-def _cells(record: Column) -> Column:
-    """The texts of a record's cells. Most records hold no quote, and a split is enough for them."""
-    spelled = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({CELL})"), 1)
-    with_quotes = F.when(record.contains('"'), F.transform(spelled, _unquoted))
-    return with_quotes.otherwise(F.split(record, ","))
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Add the places in the header, from 1, of the rating columns and then of all others."""
+    names = F.lit(list(RATING_COLUMNS))
+    places = F.transform(names, lambda name: F.array_position("header", name)).cast("array<int>")
+    every_place = F.sequence(F.lit(1), F.size("header"))
+    return files.withColumn("_layout", F.array_union(places, every_place))
 
 
-def _unquoted(cell: Column) -> Column:
-    parts = rf'(?s)\A"({QUOTED_TEXT})"?+(.*+)'
-    inside = F.replace(F.regexp_extract(cell, parts, 1), F.lit('""'), F.lit('"'))
-    text = F.concat(inside, F.regexp_extract(cell, parts, 2))
-    return F.when(cell.startswith('"'), text).otherwise(cell)
+def _bound(records: DataFrame, *carry: str) -> DataFrame:
+    def extra_cell(place: Column) -> Column:
+        cell = F.try_element_at("_cells", place)
+        return F.when(~cell.isin(*NULL_TOKENS), cell)
+
+    extra_places = F.slice("_layout", len(RATING_COLUMNS) + 1, F.size("_layout"))
+    return records.withColumn("_cells", cells_of(F.col("text"))).select(
+        *carry,
+        *(
+            F.try_element_at("_cells", F.col("_layout")[index]).alias(name)
+            for index, name in enumerate(RATING_COLUMNS)
+        ),
+        F.transform(extra_places, extra_cell).alias(EXTRA_CELLS),
+    )

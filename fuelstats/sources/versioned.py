@@ -3,13 +3,19 @@
 Each write makes one numbered folder, which counts only once Spark has marked it complete. Writing
 the same version again replaces that folder, so a repeated batch changes nothing. No earlier folder
 is ever altered, so between snapshots an upsert costs as much as its own rows.
+
+The folders are nested by their numbers and searched from the newest, so that what a read or write
+has to list does not grow with the table's age.
 """
 
+import math
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,32 +27,45 @@ from fuelstats.sources.tables import replacing
 # In rows to upsert, an optional flag that removes the row's key from the table.
 DELETED = "_deleted"
 
-# Upserts are folded into a new snapshot after this many versions.
+# After this many versions, upserts are folded into a snapshot, and appends into one folder.
 SNAPSHOT_EVERY = 50
 
+# The most versions, or folders of versions, that one folder holds.
+FOLDER_FANOUT = 100
+_FOLDER_DEPTH = 3
+
+_BUCKETS = 4096
+
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
-_COMPLETE_FOLDER = re.compile(rf"/({_SNAPSHOT}|{_CHANGES})-(\d+)/_SUCCESS\Z")
+_COMPLETE_FOLDER = re.compile(rf"/({_SNAPSHOT}|{_CHANGES})-(\d+)-(\d+)/_SUCCESS\Z")
 
 
 class _Part(NamedTuple):
-    """One written folder. Parts sort by version, and a snapshot after the changes it folds in."""
+    """One written folder, which stands for ``span`` versions up to ``version``.
+
+    Parts sort by version, and then after the parts that they fold in.
+    """
 
     version: int
     kind: str
+    span: int = 1
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """The latest snapshot below ``path`` together with the changes written since. One writer only.
 
-    With ``keys``, a change replaces the row that has its keys; without, changes add rows. Folders
-    older than the latest snapshot are needed only to read old versions, and may be expired.
+    With ``keys``, a change replaces the row that has its keys; without, changes add rows. Rows are
+    stored by a hash of the columns ``clustered_by``, so that a read of a few of their values skips
+    the rest. Folders that a later one has folded in are needed only to read old versions, and may
+    be expired.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: tuple[str, ...] = ()
+    clustered_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -55,37 +74,50 @@ class VersionedTable:
 
     def latest_version(self) -> int | None:
         """The highest complete version, if any has been written."""
-        return max((part.version for part in self._parts()), default=None)
+        return next((part.version for part in self._newest_first()), None)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table as of ``version``."""
         self._write(rows, _Part(version, _SNAPSHOT))
 
     def append(self, rows: DataFrame, version: int) -> None:
-        """Add ``rows`` as the changes of ``version``."""
+        """Add ``rows`` as the changes of ``version``.
+
+        Every ``SNAPSHOT_EVERY`` appends are copied into one folder, as many of those into another,
+        and so on. Readers thus open few folders, and a row is copied only a few times.
+        """
         self._write(rows, _Part(version, _CHANGES))
+        span = 1
+        while (version + 1) % (span * SNAPSHOT_EVERY) == 0:
+            span *= SNAPSHOT_EVERY
+        if span > 1:
+            snapshot, changes = self._parts_in_force(version - 1)
+            if not snapshot:
+                recent = [part for part in changes if part.version > version - span]
+                folded = self._scan([*recent, _Part(version, _CHANGES)])
+                self._write(folded, _Part(version, _CHANGES, span))
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Apply ``rows``, at most one per key, as the changes of ``version``."""
-        self.append(rows, version)
-        if self.is_due_for_snapshot():
+        self._write(rows, _Part(version, _CHANGES))
+        if len(self._parts_in_force(None)[1]) >= SNAPSHOT_EVERY:
             self.replace(self.read(version), version)
 
-    def is_due_for_snapshot(self) -> bool:
-        """Whether so many changes wait that readers would gain from having them folded."""
-        _, changes = self._parts_in_force(None)
-        return len(changes) >= SNAPSHOT_EVERY
-
     def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The rows as of ``version``, or the latest.
 
-        ``only`` holds distinct, already computed values of some key columns. Other rows are then
-        dropped as they are scanned, before snapshot and changes are merged.
+        ``only`` holds distinct, already computed values of some columns, among them any that the
+        table is clustered by. Other rows are skipped, or dropped as they are scanned.
         """
         snapshot, changes = self._parts_in_force(version)
+        wanted = F.lit(True)
+        if only is not None and self.clustered_by:
+            buckets = only.select(self._bucket()).distinct().collect()
+            wanted = F.expr(f"_bucket IN ({', '.join(str(row[0]) for row in buckets) or -1})")
 
         def scan(parts: list[_Part]) -> DataFrame:
-            return self._scan(parts) if only is None else rows_with_keys(self._scan(parts), only)
+            rows = self._scan(parts).where(wanted).drop("_bucket")
+            return rows if only is None else rows_with_keys(rows, only)
 
         if not self.keys or not changes:
             return scan(snapshot + changes).select(*self.columns)
@@ -97,41 +129,64 @@ class VersionedTable:
         kept = scan(snapshot).select("*", key).join(latest.select(key), "_key", "left_anti")
         return kept.select(*self.columns).unionByName(live)
 
+    def can_read(self, version: int) -> bool:
+        """Whether a snapshot from before ``version`` or of it remains."""
+        return bool(self._parts_in_force(version)[0])
+
     def has_history_since(self, version: int) -> bool:
         """Whether a snapshot from before ``version`` or of it, and every later version, remain."""
         snapshot, _ = self._parts_in_force(version)
         if not snapshot:
             return False
-        later = range(snapshot[0].version + 1, self.latest_version() + 1)
-        return {_Part(number, _CHANGES) for number in later} <= set(self._parts())
+        since, latest = snapshot[0].version, self.latest_version()
+        return len(self._single_changes(since, latest)) == latest - since
 
     def changes(self, after: int, until: int) -> DataFrame:
-        """The rows that were upserted in versions above ``after`` and up to ``until``."""
-        parts = [p for p in self._parts() if p.kind == _CHANGES and after < p.version <= until]
-        return self._scan(parts).select(*self.columns)
+        """The rows that were written in versions above ``after`` and up to ``until``."""
+        return self._scan(self._single_changes(after, until)).select(*self.columns)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.clustered_by), F.lit(_BUCKETS))
 
     def _folder(self, part: _Part) -> str:
-        return filesystem.join(self.path, f"{part.kind}-{part.version:010d}")
+        levels = range(_FOLDER_DEPTH, 0, -1)
+        parents = (f"{part.version // FOLDER_FANOUT**level:08d}" for level in levels)
+        return filesystem.join(self.path, *parents, f"{part.kind}-{part.version:010d}-{part.span}")
+
+    def _newest_first(self, until: int | None = None) -> Iterator[_Part]:
+        """The complete parts up to a version. A folder is listed only once it is reached."""
+        last = math.inf if until is None else until
+
+        def below(folder: str, level: int) -> Iterator[_Part]:
+            if level:
+                for child in reversed(filesystem.glob(self.spark, f"{folder}/{'[0-9]' * 8}")):
+                    if int(child[-8:]) * FOLDER_FANOUT**level <= last:
+                        yield from below(child, level - 1)
+            else:
+                markers = filesystem.glob(self.spark, f"{folder}/*/_SUCCESS")
+                found = filter(None, map(_COMPLETE_FOLDER.search, markers))
+                parts = (_Part(int(match[2]), match[1], int(match[3])) for match in found)
+                yield from sorted((part for part in parts if part.version <= last), reverse=True)
+
+        return below(self.path, _FOLDER_DEPTH)
 
-    def _parts(self) -> list[_Part]:
-        markers = filesystem.glob(self.spark, filesystem.join(self.path, "*", "_SUCCESS"))
-        found = filter(None, map(_COMPLETE_FOLDER.search, markers))
-        return sorted(_Part(int(match[2]), match[1]) for match in found)
+    def _single_changes(self, after: int, until: int) -> list[_Part]:
+        later = takewhile(lambda part: part.version > after, self._newest_first())
+        return [part for part in later if part.version <= until and part[1:] == (_CHANGES, 1)]
 
     def _parts_in_force(self, version: int | None) -> tuple[list[_Part], list[_Part]]:
-        snapshot, changes = [], []
-        for part in self._parts():
-            if version is not None and part.version > version:
-                break
+        changes, parts = [], self._newest_first(version)
+        while part := next(parts, None):
             if part.kind == _SNAPSHOT:
-                snapshot, changes = [part], []
-            else:
-                changes.append(part)
-        return snapshot, changes
+                return [part], changes
+            changes.append(part)
+            if part.span > 1:
+                parts = self._newest_first(part.version - part.span)
+        return [], changes
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _version bigint, {DELETED} boolean")
-        return reader.parquet(*map(self._folder, parts))
+        schema = f"{self.schema}, _version bigint, {DELETED} boolean, _bucket bigint"
+        return self.spark.read.schema(schema).parquet(*map(self._folder, parts))
 
     def _latest_per_key(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self.keys))
@@ -139,7 +194,7 @@ class VersionedTable:
         return latest.select(*self.keys, "_latest.*")
 
     def _write(self, rows: DataFrame, part: _Part) -> None:
-        if any(other.version > part.version for other in self._parts()):
+        if (self.latest_version() or 0) > part.version:
             raise InputError(
                 f"{self.path} is already past version {part.version}. "
                 "A job that has lost its checkpoint must start again in a new folder."
@@ -149,5 +204,8 @@ class VersionedTable:
             F.lit(part.version).cast("bigint").alias("_version"),
             DELETED if DELETED in rows.columns else F.lit(False).alias(DELETED),
         )
+        if self.clustered_by:
+            bucketed = stored.withColumn("_bucket", self._bucket())
+            stored = bucketed.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
         writer = replacing(stored, self._folder(part)).format("parquet")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save()

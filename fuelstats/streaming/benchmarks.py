@@ -15,6 +15,7 @@ from fuelstats.operators.groups import Groups
 from fuelstats.operators.ordering import Ties, with_rank
 from fuelstats.operators.tally import WEIGHT, tally
 from fuelstats.schema import FUEL_INTENSITY, MODEL, MODEL_YEAR
+from fuelstats.sources import versioned
 from fuelstats.streaming.feed import first_deliveries
 from fuelstats.streaming.job import StreamJob
 from fuelstats.workspace import checkpoint
@@ -57,8 +58,8 @@ class _MedianJob(StreamJob):
     """A job that keeps exact medians, which no running total can do.
 
     It stores a count per model-year and distinct rating, so a much tested model is many small rows
-    and never one large state. A batch appends its counts, and one scan of them picks out the
-    groups that it touched; only those are shuffled and computed again.
+    and never one large state. A batch appends its counts, which are clustered by model. Only the
+    groups that it touched are read back, shuffled and computed again.
     """
 
     group: tuple[str, ...]
@@ -69,6 +70,7 @@ class _MedianJob(StreamJob):
             "rating_counts",
             "manufacturer string, model string, year int, cty double, hwy double, "
             f"{WEIGHT} bigint, first_received_at timestamp_ltz",
+            clustered_by=MODEL,
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -80,9 +82,11 @@ class _MedianJob(StreamJob):
             return tally(rows, [*MODEL_YEAR, "cty", "hwy"], earliest)
 
         self.counts.append(counted(batch, "received_at"), number)
-        if self.counts.is_due_for_snapshot():
-            self.counts.replace(counted(self.counts.read(number), "first_received_at"), number)
-        touched = self.counts.changes(number - 1, number).select(*self.group).distinct()
+        new = self.counts.changes(number - 1, number)
+        if number and number % versioned.SNAPSHOT_EVERY == 0:
+            everything = self.counts.read(number - 1).union(new)
+            self.counts.replace(counted(everything, "first_received_at"), number)
+        touched = new.select(*self.group).distinct()
         ratings = self.counts.read(number, only=checkpoint(touched)).withColumns(
             {"combined_mpg": economy.combined_mpg(), FUEL_INTENSITY: economy.fuel_intensity()}
         )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelstats.operators.joins import stack
-from fuelstats.plans.ingest import clean_records
+from fuelstats.operators import cleaning
+from fuelstats.operators.joins import rows_with_keys, stack
 from fuelstats.schema import CLEAN_SCHEMA, require_columns
 from fuelstats.sources import uploads
 from fuelstats.streaming.job import StreamJob
@@ -30,23 +30,25 @@ class FileIngest(StreamJob):
             "load_log",
             "file_id bigint, file_name string, received_at timestamp_ltz, digest string, "
             "status string, missing_columns string",
+            clustered_by=("file_name",),
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         require_columns(stream, ("file_id", "file_name", "received_at", "content"))
-        return stream.withColumn("digest", F.coalesce(F.sha2("content", 256), F.lit("lost")))
+        return stream
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         version = ["file_name", "digest"]
-        arrivals = checkpoint(batch.drop("content"))
-        versions = arrivals.groupBy(*version).agg(F.min("file_id").alias("file_id"))
+        digest = F.coalesce(F.sha2("content", 256), F.lit("lost"))
+        arrivals = checkpoint(batch.withColumn("digest", digest).drop("content"))
+        versions = checkpoint(arrivals.groupBy(*version).agg(F.min("file_id").alias("file_id")))
         seen = self.log.read(number - 1, only=versions.select(*version))
         handled = seen.where(F.col("status") != RESENT)
-        first_copies = versions.join(handled, version, "left_anti").select("file_id")
-        inspected = checkpoint(uploads.inspect(batch.join(first_copies, "file_id")).drop("records"))
-        verdicts = inspected.select("file_id", "status", "missing_columns")
+        first_copies = checkpoint(versions.join(handled, version, "left_anti").select("file_id"))
+        checked = uploads.from_table(rows_with_keys(batch, first_copies), "file_id", "file_name")
+        verdicts = checked.files.drop("file_name")
         entries = arrivals.join(verdicts, "file_id", "left").fillna({"status": RESENT})
-        self.ratings.append(clean_records(inspected, "file_id", "file_name"), number)
+        self.ratings.append(cleaning.clean(checked.records), number)
         self.log.append(entries, number)
 
     def rejected_files(self) -> DataFrame:

@@ -63,6 +63,6 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, keys: tuple[str, ...] = ()) -> VersionedTable:
+    def table(self, name: str, schema: str, **layout: tuple[str, ...]) -> VersionedTable:
         """Declare one of the job's tables."""
-        return VersionedTable(self.spark, filesystem.join(self.folder, name), schema, keys)
+        return VersionedTable(self.spark, filesystem.join(self.folder, name), schema, **layout)

@@ -57,7 +57,7 @@ class Upload(NamedTuple):
 
 def check_upload(content: str | None) -> Upload:
     """Check and read a CSV file one character at a time."""
-    records, closed = _split_csv((content or "").removeprefix("\ufeff"))
+    records, _, closed = split_csv(content)
     if not records:
         return Upload("empty")
     header, *body = records
@@ -71,8 +71,23 @@ def check_upload(content: str | None) -> Upload:
     return Upload("ok", None, tuple(tuple(cells[place] for place in places) for cells in filled))
 
 
-def _split_csv(text: str) -> tuple[list[list[str]], bool]:
-    records, cells = [], [""]
+def csv_faults(content: str | None) -> list[tuple]:
+    """Record number, line number, fault, and the expected and found cells of each faulty record."""
+    records, lines, closed = split_csv(content)
+    faults = [
+        (number, lines[number], "too_many_cells", len(records[0]), len(cells))
+        for number, cells in enumerate(records if closed else records[:-1])
+        if len(cells) > len(records[0])
+    ]
+    if not closed:
+        faults.append((len(lines) - 1, lines[-1], "unclosed_quote", None, None))
+    return faults
+
+
+def split_csv(content: str | None) -> tuple[list[list[str]], list[int], bool]:
+    """A file's records, the lines on which they start, and whether every quote closes."""
+    text = (content or "").removeprefix("\ufeff") + "\n"
+    records, lines, cells = [], [], [""]
     at = line_start = cell_start = 0
     quoted = False
     while at < len(text):
@@ -89,12 +104,15 @@ def _split_csv(text: str) -> tuple[list[list[str]], bool]:
             step = 1 if character == "\n" else 2
             if at > line_start:
                 records.append(cells)
+                lines.append(1 + text.count("\n", 0, line_start))
             cells = [""]
             line_start = cell_start = at + step
         else:
             cells[-1] += character
         at += step
-    return records + [cells] * (at > line_start), not quoted
+    if quoted:
+        return [*records, cells], [*lines, 1 + text.count("\n", 0, line_start)], False
+    return records, lines, True
 
 
 def signed_rank_test(changes: Sequence[float]) -> tuple:

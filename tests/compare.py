@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fuelstats.queries import plain_sql
+from tests.builders import settings
 
 TABLES = ("ratings_raw", "rating_history", "rating_revisions", "rating_feed", "rating_files")
 
@@ -46,6 +47,19 @@ def assert_matches_plain_sql(result: DataFrame, name: str, data_dir: str | Path)
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Run a query, and return how many rows its Parquet scans could not skip."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    return sum(
+        scan.metrics().apply("numOutputRows").value()
+        for scan in scans
+        if scan.nodeName().startswith("Scan parquet")
+    )
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(cell is None, str(cell)) for cell in row if not isinstance(cell, float)]
     return exact, [round(cell, 7) for cell in row if isinstance(cell, float)]
@@ -53,5 +67,5 @@ def _sort_key(row: tuple) -> tuple:
 
 def _same(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(a) and math.isnan(b))
     return a == b

@@ -2,19 +2,22 @@
 
 import json
 import shutil
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fuelstats import cli
 from fuelstats.errors import InputError
 from fuelstats.operators.bootstrap import Bootstrap
-from fuelstats.plans import metrics, sql_report
+from fuelstats.plans import full_analysis, metrics, sql_report
 from fuelstats.plans.full_analysis import Outputs, run_analysis
 from fuelstats.plans.sql_report import Statement
 from fuelstats.queries import reports
+from fuelstats.workspace import staged
 from tests.builders import as_text, csv_text, panel, rating, vehicles, write_table
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 
 
 def write_input(folder: Path, text: str) -> str:
@@ -49,28 +52,33 @@ def test_every_output_is_written(spark, analysed):
     outputs = Outputs(str(analysed))
     charts = {p.name: spark.read.parquet(str(p)).count() for p in Path(outputs.charts).iterdir()}
     report = sql_report.read_report(spark, outputs.sql_results)
-    assert spark.read.csv(outputs.clean_csv, header=True).count() == 36
-    assert spark.read.parquet(outputs.table).count() == 36
-    assert charts == {"year": 4, "class": 3, "drivetrain": 3, "manufacturer": 3, "scatter": 36}
+    assert spark.read.csv(outputs.clean_csv, header=True).count() == 26
+    assert spark.read.parquet(outputs.table).count() == 26
+    assert charts == {"year": 4, "class": 3, "drivetrain": 3, "manufacturer": 2, "scatter": 26}
     assert tuple(result.title for result in report) == sql_report.STANDARD_TITLES
-    assert [result.rows.count() for result in report] == [2, 3, 3, 3]
+    assert [result.rows.count() for result in report] == [2, 3, 2, 3]
 
 
 def test_the_metrics_document(analysed):
     document = stored_document(analysed)
-    paired = document["paired_comparison"]
-    low, high = paired[metrics.INTERVAL]
+    by_year = document["year_comparison"]
     assert len(document) == 17
-    assert list(document["data_quality"].values()) == [37, 36, 0, 1, 1]
     assert document["years"] == [1999, 2008]
-    assert document["source_observations_by_year"] == {"1999": 18, "2008": 18}
-    assert document["median_combined_mpg"] == pytest.approx(22.950820)
-    assert document["year_comparison"]["2008"]["median_combined_mpg"] == pytest.approx(23.463599)
-    assert (paired["paired_models"], paired["models_improved"]) == (9, 6)
-    assert low <= paired["median_change_mpg"] <= high
-    assert document["most_efficient_class"] == "crossover"
-    assert document["least_efficient_class_median_mpg"] == pytest.approx(20.892857)
-    assert document["top_manufacturer"] == "works 2"
+    assert document["source_observations_by_year"] == {"1999": 14, "2008": 12}
+    assert [figures["models"] for figures in by_year.values()] == [8, 8]
+    assert [by_year[year]["median_combined_mpg"] for year in by_year] == pytest.approx([22.5, 25.5])
+
+
+def test_the_headline_row(spark, analysed):
+    headline = metrics.headline(metrics.read_metrics(spark, str(analysed / "metrics")))
+    low, high, pvalue = headline.select("ci_low", "ci_high", "wilcoxon_pvalue").first()
+    assert -3.001 < low < 2 < high < 6.001
+    assert pvalue == pytest.approx(0.1411, abs=1e-4)
+    quality_and_extent = (27, 26, 3, 1, 1, 3, 9, 23 * 1.35, 23 * 0.825, 23.0)
+    paired = (1999, 2008, 7, 2.0, 5, 1, 1, 3.5)
+    leaders = ("coupe", 34.0, "truck", 14.0, "alder", 27.0)
+    exact = headline.drop("ci_low", "ci_high", "wilcoxon_pvalue")
+    assert_same_rows(rows_of(exact), [quality_and_extent + paired + leaders])
 
 
 def test_an_indented_document_with_nulls_reads_and_writes_back(spark, analysed, tmp_path):
@@ -95,7 +103,37 @@ def test_a_second_run_leaves_nothing_stale(spark, earlier_run, tmp_path, capsys)
     assert (printed["years"], printed["manufacturer_minimum_distinct_models"]) == ([2010, 2020], 2)
     assert not before & files_in(earlier_run)
     assert (earlier_run / "notes.txt").exists()
-    assert rows_of(spark.sql("SELECT min(year), count(*) FROM vehicles")) == [(2010, 36)]
+    assert rows_of(spark.sql("SELECT min(year), count(*) FROM vehicles")) == [(2010, 26)]
+    makers = sql_report.read_report(spark, str(earlier_run / "sql_results"))[2].rows
+    assert makers.where("efficiency_rank = 1").first()[0] == printed["top_manufacturer"] == "cedar"
+
+
+def test_own_statements_replace_the_standard_report(spark, earlier_run, tmp_path):
+    (tmp_path / "own.sql").write_text("-- Vans\nFROM vehicles SELECT count_if(class = 'van'); --")
+    source = write_input(tmp_path, csv_text(panel()))
+    cli.main(["analyze", source, str(earlier_run), "--sql", str(tmp_path / "own.sql")])
+    (result,) = sql_report.read_report(spark, str(earlier_run / "sql_results"))
+    assert (result.title, rows_of(result.rows)) == ("Vans", [(7,)])
+    assert [path.name for path in (earlier_run / "sql_results").glob("*/")] == ["title=Vans"]
+
+
+def test_the_staged_rows_are_scanned_at_most_six_times(spark, tmp_path, monkeypatch):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    @contextmanager
+    def watched(rows):
+        with staged(rows) as stored:
+            yield stored.mapInArrow(counted, stored.schema)
+
+    monkeypatch.setattr(full_analysis, "staged", watched)
+    source = write_input(tmp_path, csv_text(panel()))
+    run_analysis(spark, source, str(tmp_path / "out"), Bootstrap(10))
+    assert 26 <= scanned.value <= 6 * 26
 
 
 @pytest.mark.parametrize(
@@ -104,9 +142,11 @@ def test_a_second_run_leaves_nothing_stale(spark, earlier_run, tmp_path, capsys)
         ("model,year\nx,2008\n", "missing required columns: class, cty"),
         (csv_text([*panel(), rating(year=2020)]), "exactly two years"),
         (csv_text({**row, "model": n} for n, row in enumerate(panel())), "No model occurs in both"),
-        (csv_text(panel()[:8]), "fewer than 3 distinct models"),
+        (csv_text(panel()[:7]), "fewer than 3 distinct models"),
+        (csv_text([rating(), rating(model='"open'), *panel()]), "line 3 .* never closes"),
+        (csv_text([*panel(), rating(model="a,b")]), "line 28 .* 12 cells"),
     ],
-    ids=["columns", "years", "pairs", "manufacturers"],
+    ids=["columns", "years", "pairs", "manufacturers", "quote", "cells"],
 )
 def test_unsuitable_input_leaves_earlier_outputs_alone(spark, earlier_run, tmp_path, text, message):
     before = files_in(earlier_run)
@@ -137,21 +177,45 @@ def test_sql_files_run_on_a_stored_analysis(spark, analysed, tmp_path):
         file.write_text(text)
     cli.main(["sql", str(analysed), str(tmp_path / "report"), *map(str, files)])
     report = sql_report.read_report(spark, str(tmp_path / "report"))
-    assert {r.title: rows_of(r.rows) for r in report} == {"Rows": [(36,)], "Query 2": [(2008,)]}
+    assert {r.title: rows_of(r.rows) for r in report} == {"Rows": [(26,)], "Query 2": [(2008,)]}
 
 
 def test_review_prints_the_stored_findings(spark, analysed, capsys):
     cli.main(["review", str(analysed)])
     printed = capsys.readouterr().out
-    assert all(part in printed for part in ("source_rows", "24.49", "1.03", metrics.INTERVAL))
+    assert all(part in printed for part in ("source_rows", "coupe", "1.86", metrics.INTERVAL))
+
+
+def test_a_review_of_unsuitable_ratings_leaves_no_earlier_record(spark, tmp_path):
+    def review(rows):
+        write_table(tmp_path, "ratings_raw", map(as_text, rows))
+        described = reports.paired_analysis_review(spark, str(tmp_path), str(tmp_path / "out"))
+        record = spark.read.parquet(str(tmp_path / "out" / "review" / metrics.PAIRED))
+        return {row.pairs for row in described.collect()}, record.select("paired_models", "reason")
+
+    pairs, record = review(panel())
+    assert (pairs, rows_of(record)) == ({7}, [(7, None)])
+    pairs, record = review([rating()])
+    reason = "Pairing needs exactly two years; the clean rows hold [2008]"
+    assert (pairs, rows_of(record)) == ({0}, [(None, reason)])
+    assert metrics.read_metrics(spark, str(tmp_path / "out" / "metrics")).isEmpty()
+    classes = spark.read.parquet(str(tmp_path / "out" / "review" / "class_medians"))
+    assert rows_of(classes) == [("wagon", 1, 13.33, 1)]
+
+
+def test_faults_are_listed_from_the_command_line(spark, tmp_path, capsys):
+    cli.main(["faults", write_input(tmp_path, 'a,b\n1,2,3\n"4')])
+    printed = capsys.readouterr().out
+    assert printed.index("too_many_cells") < printed.index("unclosed_quote")
 
 
-def test_ratings_without_pairs_are_still_reviewed(spark, tmp_path):
-    write_table(tmp_path, "ratings_raw", [as_text(rating())])
-    described = reports.paired_analysis_review(spark, str(tmp_path), str(tmp_path / "out"))
-    assert [row["pairs"] for row in described.collect()] == [0, 0, 0]
-    (kept,) = (tmp_path / "out" / "review").iterdir()
-    assert rows_of(spark.read.parquet(str(kept))) == [("wagon", 1, 23.53, 1)]
+def test_a_query_that_stores_needs_a_folder_and_names_it(spark, sample_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="--output-dir"):
+        cli.main(["query", "rating_version_history", sample_dir])
+    cli.main(["query", "rating_version_history", sample_dir, "--output-dir", str(tmp_path)])
+    assert capsys.readouterr().out.endswith(f"Stored in file:{tmp_path}\n")
+    cli.main(["as-of", str(tmp_path / "rating_versions"), "2025-02-01"])
+    assert capsys.readouterr().out.startswith("Ratings as of 2025-02-01 00:00:00+00:00")
 
 
 def test_ingest_reads_a_folder_of_files(spark, tmp_path, capsys):
@@ -159,7 +223,7 @@ def test_ingest_reads_a_folder_of_files(spark, tmp_path, capsys):
     (tmp_path / "in" / "site" / "good.csv").write_text(csv_text(panel()))
     (tmp_path / "in" / "bad.csv").write_text("model\nx\n")
     cli.main(["ingest", str(tmp_path / "in"), str(tmp_path / "out")])
-    assert capsys.readouterr().out == "Loaded 36 ratings\n"
+    assert capsys.readouterr().out == "Loaded 26 ratings; rejected 1 files\n"
 
 
 def test_queries_are_listed_and_run_by_name(spark, sample_dir, tmp_path, capsys):
@@ -170,7 +234,7 @@ def test_queries_are_listed_and_run_by_name(spark, sample_dir, tmp_path, capsys)
 
 
 def test_any_title_gets_a_folder_of_its_own_inside_the_report(spark, tmp_path):
-    titles = ["../up", "_hidden", "Same", "same", "*", "report.contents"]
+    titles = ["../up", "_hidden", "Same", "same", "*", "part-0", "a=b"]
     statements = [Statement(f"SELECT {n} AS n", title) for n, title in enumerate(titles)]
     sql_report.write_report(spark, statements, str(tmp_path / "report"))
     report = sql_report.read_report(spark, str(tmp_path / "report"))
@@ -194,8 +258,29 @@ def test_a_faulty_statement_leaves_the_earlier_report(spark, tmp_path, text, mes
     assert (result.title, result.rows.columns, result.rows.count()) == ("Query 1", ["n"], 0)
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "INSERT INTO vehicles SELECT * FROM vehicles",
+        "FROM vehicles INSERT INTO vehicles SELECT *",
+        "CREATE TEMP VIEW never_made AS SELECT 1",
+        "SELECT 1; DROP TABLE vehicles",
+    ],
+)
+def test_a_command_is_refused_before_table_or_report_change(spark, earlier_run, command):
+    before, count = files_in(earlier_run), Statement("SELECT count(*) FROM vehicles")
+    with pytest.raises(InputError, match="Query 2 is not one valid query"):
+        full_analysis.publish_with_report(
+            vehicles(spark, [rating()]), [count, Statement(command)], Outputs(str(earlier_run))
+        )
+    with pytest.raises(InputError, match="Query 1 is not one valid query"):
+        sql_report.write_report(spark, [Statement(command)], str(earlier_run / "sql_results"))
+    assert files_in(earlier_run) == before
+    assert not spark.catalog.tableExists("never_made")
+
+
 def test_a_custom_report_returns_rows_of_any_shape(spark, awkward_dir):
-    statements = [Statement("SELECT DISTINCT year, NULL::int AS gap FROM vehicles")]
+    statements = [Statement("SELECT DISTINCT year, NULL::int AS gap FROM vehicles -- {braces}")]
     report = reports.custom_sql_report(spark, awkward_dir, statements=statements)
     assert sorted(rows_of(report)) == [
         (1, "Query 1", '{"year":1999,"gap":null}'),
@@ -218,3 +303,14 @@ def test_sql_ranks_use_unrounded_means_and_treat_ties_as_documented(spark):
     )
     assert classes == [("a", 25, 1), ("b", 25, 1), ("c", 20, 2), ("d", 20, 3), (None, 12, 4)]
     assert makers == [("a", 25, 1), ("b", 25, 1), ("c", 20, 3), ("d", 20, 4), (None, 12, 5)]
+
+
+def test_sql_ranks_when_nearly_all_keys_tie(spark):
+    name, mpg = F.col("id").cast("string"), F.expr("decode(id, 0, 30D, 1, 10D, 20D)")
+    rows = spark.range(5_000).withColumn("model", F.explode(F.lit(["x", "y", "z"])))
+    constants = {column: F.lit(2) for column in ("year", "displ", "fuel_intensity_gal_per_100mi")}
+    rows = rows.withColumns({"manufacturer": name, "class": name, "combined_mpg": mpg, **constants})
+    for key, last_rank in (("class", 3), ("manufacturer", 5_000)):
+        ranked = sql_report.run_standard_statement(f"{key}_benchmark", rows)
+        counts = ranked.groupBy("efficiency_rank").count()
+        assert dict(counts.collect()) == {1: 1, 2: 4_998, last_rank: 1}

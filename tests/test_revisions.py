@@ -1,5 +1,6 @@
 """Merging revisions, in any order and any number of times."""
 
+import math
 from datetime import timedelta
 from pathlib import Path
 
@@ -7,7 +8,9 @@ import pytest
 
 from fuelstats.analysis.model_years import model_year_mpg
 from fuelstats.errors import InputError
-from fuelstats.plans.revisions import RatingStore
+from fuelstats.plans.rating_versions import ratings_as_of, version_history
+from fuelstats.plans.revisions import RatingStore, invalid_upserts
+from fuelstats.queries import trends
 from fuelstats.sources import versioned
 from tests.builders import START, awkward_tables, rating, table
 from tests.compare import assert_matches_plain_sql, assert_same_rows, rows_of
@@ -61,7 +64,7 @@ def test_medians_are_refreshed_even_if_old_versions_have_expired(spark, store, m
     store.load(table(spark, "rating_history", [{"config_id": 1, **rating()}]))
     store.refresh_medians()
     store.merge(table(spark, "rating_revisions", [revision(1, 1, day=1, year=2009)]))
-    Path(store.configurations.path, "snapshot-0000000000", "_SUCCESS").unlink()
+    next(Path(store.configurations.path).rglob("snapshot-0000000000-1/_SUCCESS")).unlink()
     report = store.refresh_medians().select("year", "status")
     assert dict(report.collect()) == {2008: "removed", 2009: "added"}
 
@@ -69,3 +72,47 @@ def test_medians_are_refreshed_even_if_old_versions_have_expired(spark, store, m
 def test_revisions_need_loaded_ratings(spark, store):
     with pytest.raises(InputError, match="No ratings have been loaded"):
         store.merge(table(spark, "rating_revisions", []))
+
+
+def test_a_refresh_reports_the_same_when_it_is_repeated(spark, awkward_dir, tmp_path):
+    name = "refresh_model_year_medians"
+    first = trends.refresh_model_year_medians(spark, awkward_dir, str(tmp_path))
+    stored_report = RatingStore(spark, str(tmp_path)).refresh_medians()
+    second = trends.refresh_model_year_medians(spark, awkward_dir, str(tmp_path))
+    for report in (first, stored_report, second):
+        assert_matches_plain_sql(report, name, awkward_dir)
+
+
+def test_rejected_upserts_stay_as_given_and_deletions_are_never_rejected(spark):
+    invalid = revision(1, 9, day=1, kind="Delete", model=" x ", displ=math.nan, hwy=math.inf)
+    revisions = [invalid, invalid, revision(2, 9, day=2), revision(3, 9, day=3, kind="delete")]
+    (row,) = invalid_upserts(table(spark, "rating_revisions", revisions)).collect()
+    assert (row.revision_id, row.model, row.reasons) == (1, " x ", "displ:missing,hwy:out_of_range")
+    assert math.isnan(row.displ)
+
+
+def test_versions_and_the_ratings_at_any_time(spark, either_route):
+    history = table(spark, "rating_history", [{"config_id": n, **rating()} for n in (1, 2)])
+    revisions = [
+        revision(1, 1, day=2, model="overtaken at once"),
+        revision(2, 1, day=2, model="second"),
+        revision(3, 1, day=4, kind="delete"),
+        revision(4, 1, day=3, hwy=500.0),
+        *[revision(5, 1, day=6, model="back")] * 2,
+        *(revision(10 + day, 3, day, model=f"new {day}") for day in range(1, 9)),
+    ]
+    versions = version_history(history, table(spark, "rating_revisions", revisions))
+    periods = versions.where("config_id = 1").select("version", "revision_id", "valid_to")
+    day = timedelta(days=1)
+    expected = [(1, None, START + 2 * day), (2, 2, START + 4 * day), (3, 5, None)]
+    assert sorted(rows_of(periods)) == expected
+    assert {row.version for row in versions.where("config_id = 3").collect()} == set(range(1, 9))
+
+    def models_on(number):
+        ratings = ratings_as_of(versions, START + number * day)
+        return dict(ratings.select("config_id", "model").collect())
+
+    assert models_on(0) == {1: "ridgeback", 2: "ridgeback"}
+    assert models_on(2) == {1: "second", 2: "ridgeback", 3: "new 2"}
+    assert models_on(4) == {2: "ridgeback", 3: "new 4"}
+    assert models_on(99) == {1: "back", 2: "ridgeback", 3: "new 8"}

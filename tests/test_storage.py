@@ -1,98 +1,18 @@
-"""CSV datasets, published and versioned tables, and the shared workspace."""
+"""Published and versioned tables, and the shared workspace."""
 
-from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from fuelstats import workspace
 from fuelstats.errors import InputError
-from fuelstats.sources import csv, filesystem, tables, versioned
+from fuelstats.sources import filesystem, tables, versioned
 from fuelstats.sources.literal import literal_table
 from fuelstats.sources.versioned import DELETED, VersionedTable
 from tests.builders import panel, rating, settings, vehicles
-from tests.compare import assert_same_rows, rows_of
-
-ODD_TEXTS = [
-    *('a "b", c', '"', '""', '"a', 'a"', '\\"', "back\\", "\\", "#first", " padded\t"),
-    *("a\nb", "a\r\nb", "a\rb", "\n", "\r", ',\n"\n\n",'),
-    *("\ufeffmark", "a\x00b", "\x00", "\U0001f697", "x" * 70_000),
-]
-
-
-@pytest.fixture(params=["whole_files", "split_files"])
-def either_reader(request, monkeypatch):
-    """Run a test once as for small CSV files and once as for very large ones."""
-    if request.param == "split_files":
-        monkeypatch.setattr(csv, "MAX_WHOLE_FILE_BYTES", 0)
-
-
-def test_csv_keeps_every_character(spark, tmp_path, either_reader):
-    rows = [(first, second) for first in ODD_TEXTS for second in (first, "plain", None)]
-    csv.write_csv(literal_table(spark, rows, "a string, b string"), str(tmp_path))
-    assert_same_rows(csv.read_csv(spark, str(tmp_path)).collect(), rows)
-
-
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_csv_is_split_even_inside_quoted_cells(spark, tmp_path, monkeypatch, line_end):
-    spellings = {
-        "plain": "plain",
-        '5" rim': '5" rim',
-        '"a,""b"""': 'a,"b"',
-        '"ends in a break\n"': "ends in a break\n",
-        '"\n\n1,2\n""3"",4\n' + "long line\n" * 12 + '"': '\n\n1,2\n"3",4\n' + "long line\n" * 12,
-    }
-    records = list(product(spellings, repeat=2))
-    lines = ["\ufeffa,b", "", *map(",".join, records)]
-    (tmp_path / "large.csv").write_bytes(line_end.join(lines).encode())
-    monkeypatch.setattr(csv, "MAX_WHOLE_FILE_BYTES", 100)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
-        read = csv.read_csv(spark, str(tmp_path / "large.csv")).select("a", "b").collect()
-    assert_same_rows(read, [(spellings[a], spellings[b]) for a, b in records])
-
-
-def test_csv_from_other_tools_is_bound_by_its_header(spark, tmp_path, either_reader):
-    path = tmp_path / "input.csv"
-    path.write_bytes('\ufeffb,"a"\r\n"x ""y""",NA\r\n\r\nshort\r\n'.encode())
-    read = csv.read_csv(spark, str(path))
-    assert_same_rows(read.select("a", "b").collect(), [("NA", 'x "y"'), (None, "short")])
-
-
-def test_csv_with_blank_and_repeated_names(spark, tmp_path):
-    for name in ("one", "two"):
-        (tmp_path / f"{name}.csv").write_text(f",Year,year,cty,cty\n{name},x,2008,20,99\n")
-    read = csv.read_csv(spark, str(tmp_path))
-    assert rows_of(read.select("year", "cty")) == [("2008", "20")] * 2
-    assert_same_rows(read.drop("year", "cty").collect(), [("one", "x", "99"), ("two", "x", "99")])
-
-
-def test_csv_files_in_subfolders_add_no_columns(spark, tmp_path, either_reader):
-    for number in (1, 2):
-        (tmp_path / f"batch={number}").mkdir()
-        (tmp_path / f"batch={number}" / "rows.csv").write_text(f'a,b\n{number},"x\n"\n')
-    assert_same_rows(csv.read_csv(spark, str(tmp_path)).collect(), [("1", "x\n"), ("2", "x\n")])
-    assert filesystem.size_in_bytes(spark, str(tmp_path / "batch=*")) == 22
-
-
-def test_csv_files_with_different_headers_are_refused(spark, tmp_path, either_reader):
-    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "two.csv").write_text('b,a\n2,"1\n"\n')
-    with pytest.raises(Exception, match="header"):
-        csv.read_csv(spark, str(tmp_path)).collect()
-
-
-def test_clean_csv_keeps_types_and_every_bit(spark, tmp_path):
-    clean = vehicles(spark, panel())
-    csv.write_csv(clean, str(tmp_path))
-    stored = csv.read_clean_csv(spark, str(tmp_path))
-    assert stored.dtypes == clean.dtypes
-    assert sorted(stored.collect()) == sorted(clean.collect())
-
-
-def test_a_missing_input_is_named(spark, tmp_path):
-    with pytest.raises(InputError, match="No input found at .*absent.csv"):
-        csv.read_csv(spark, str(tmp_path / "absent.csv"))
+from tests.compare import assert_same_rows, rows_of, rows_scanned
 
 
 @pytest.mark.parametrize("name", ["notes.txt", "part-list.txt", "_drafts/a.txt", "year=1/a.txt"])
@@ -117,6 +37,30 @@ def test_publishing_replaces_the_whole_table(spark, tmp_path):
     assert_same_rows(stored, [(2008, name and name.strip()) for name in names])
 
 
+def test_each_filter_reads_a_small_part_of_a_table_of_many_files(spark, tmp_path):
+    varied = {
+        "year": F.expr("int(2000 + id % 4)"),
+        "class": F.expr("concat('class ', id % 5)"),
+        "manufacturer": F.expr("if(id % 3 = 0, 'hot', concat('maker ', id % 23))"),
+        "displ": F.expr("1 + id % 997 / 200"),
+    }
+    base = vehicles(spark, [rating()]).first().asDict()
+    rows = spark.range(600_000).withColumns({name: F.lit(base[name]) for name in base} | varied)
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "96",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, many_tasks):
+        table = tables.publish_table(rows, str(tmp_path), "many_files")
+    assert len(table.inputFiles()) >= 96
+    for lookup in ("year = 2001", "class = 'class 2'", "manufacturer = 'maker 7'"):
+        needless = rows_scanned(table.where(lookup).select("id")) - table.where(lookup).count()
+        # A page at either end of the matches, in each of the 20 pairs of year and class.
+        assert 0 <= needless <= 2 * 1_000 * 20
+    hot = table.where("year = 2001 AND class = 'class 2' AND manufacturer = 'hot'")
+    assert hot.select("_metadata.file_name").distinct().count() > 1
+
+
 @pytest.fixture
 def keyed(spark, tmp_path):
     return VersionedTable(spark, str(tmp_path / "table"), "key string, value int", keys=("key",))
@@ -142,6 +86,29 @@ def test_upserts_deletes_old_versions_and_snapshots(spark, keyed, monkeypatch):
     assert rows_of(keyed.changes(1, 2)) == [("c", None)]
 
 
+def test_appends_are_folded_and_every_version_stays_readable(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(versioned, "FOLDER_FANOUT", 3)
+    log = VersionedTable(spark, str(tmp_path), "key string, value int")
+    for version in range(11):
+        log.append(changes(spark, ("a", version, False)), version)
+    log.append(changes(spark, ("a", -1, False)), 11)
+    log.append(changes(spark, ("a", 11, False)), 11)
+    assert len({Path(file).parent for file in log.read().inputFiles()}) == 2
+    for version in (0, 6, 7, 11):
+        assert sorted(row["value"] for row in log.read(version).collect()) == [*range(version + 1)]
+    assert rows_of(log.changes(6, 7)) == [("a", 7)]
+
+
+def test_a_read_of_a_few_keys_skips_most_of_a_clustered_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "key string, value int", clustered_by=("key",))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.append(spark.range(200_000).selectExpr("id % 50000 AS key", "id AS value"), 0)
+    found = table.read(only=literal_table(spark, [["77"]], "key string"))
+    assert rows_scanned(found) <= 200_000 / 7
+    assert sorted(row["value"] for row in found.collect()) == [*range(77, 200_000, 50_000)]
+
+
 def test_an_earlier_version_cannot_be_written(spark, keyed):
     keyed.upsert(changes(spark), 5)
     with pytest.raises(InputError, match="already past version 0"):
@@ -150,7 +117,8 @@ def test_an_earlier_version_cannot_be_written(spark, keyed):
 
 def test_a_half_written_version_is_invisible_and_can_be_written_again(spark, keyed):
     keyed.upsert(changes(spark, ("a", 1, False)), 0)
-    unfinished = Path(keyed.path, "changes-0000000001")
+    (finished,) = Path(keyed.path).rglob("changes-*")
+    unfinished = finished.with_name("changes-0000000001-1")
     unfinished.mkdir()
     # Stands for a file that a stopped job left incomplete.
     (unfinished / "part-0.parquet").write_bytes(b"PAR1")
