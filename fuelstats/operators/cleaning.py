@@ -26,6 +26,18 @@ from fuelstats.schema import (
 _NUMBER = "_number_"
 
 
+def check_columns(ratings: DataFrame, *working: str) -> None:
+    """Fail if a rating column is absent, or an extra one has a name that is taken.
+
+    Spark ignores case, so it would confuse that with a clean column or one of the ``working`` ones.
+    """
+    require_columns(ratings)
+    reserved = (*CLEAN_COLUMNS, WEIGHT, *(_NUMBER + name for name in NUMBER_COLUMNS), *working)
+    for name in ratings.columns:
+        if name not in CLEAN_COLUMNS and name.lower() in reserved:
+            raise InputError(f"The extra column {name} has a reserved name; rename it")
+
+
 def clean(ratings: DataFrame, null_tokens: bool = True) -> DataFrame:
     """The valid ratings, normalised and with their derived measures.
 
@@ -33,7 +45,7 @@ def clean(ratings: DataFrame, null_tokens: bool = True) -> DataFrame:
     Derived columns that the input already has are computed anew, and any other clash of names
     raises ``InputError``.
     """
-    require_columns(ratings)
+    check_columns(ratings)
     # Numbers that need no parsing are checked as they are stored, so that the scan can do it.
     typed = [name for name in NUMBER_COLUMNS if _is_number(ratings.schema[name])]
     if typed:
@@ -43,11 +55,7 @@ def clean(ratings: DataFrame, null_tokens: bool = True) -> DataFrame:
 
 def normalize(ratings: DataFrame, null_tokens: bool = True) -> DataFrame:
     """Make missing cells null, strip the text columns and read the numbers as doubles."""
-    require_columns(ratings)
-    for name in ratings.columns:
-        reserved = name.lower() in (*CLEAN_COLUMNS, WEIGHT) or name.lower().startswith(_NUMBER)
-        if reserved and name not in CLEAN_COLUMNS:
-            raise InputError(f"Spark cannot tell the column {name} from one of ours; rename it")
+    check_columns(ratings)
 
     def normalized(field: StructField) -> Column:
         if field.name in NUMBER_COLUMNS:
@@ -86,7 +94,7 @@ def rejected(ratings: DataFrame, null_tokens: bool = True) -> DataFrame:
 
     Reasons read like ``displ:missing,cty:unparsable,hwy:out_of_range``.
     """
-    require_columns(ratings)
+    check_columns(ratings)
     faults = [_fault(ratings.schema[name], null_tokens) for name in NUMBER_COLUMNS]
     return (
         _with_numbers(ratings)

@@ -22,7 +22,7 @@ def audited(
     That cannot be told later, when unparsable numbers are null too. All columns are ``counted``
     unless some are named.
     """
-    require_columns(ratings)
+    cleaning.check_columns(ratings, NULL_CELLS)
     fields = [ratings.schema[name] for name in counted or ratings.columns]
     missing = sum(F.isnull(cleaning.present_value(f, null_tokens)).cast("int") for f in fields)
     return cleaning.normalize(ratings.withColumn(NULL_CELLS, missing), null_tokens)

@@ -78,10 +78,10 @@ def test_extra_columns_pass_through_and_count(spark):
     assert (found["duplicate_rows_detected"], found["null_cells_raw"]) == (0, 1)
 
 
-@pytest.mark.parametrize("name", ["Combined_MPG", "YEAR", "_weight", "_number_cty"])
+@pytest.mark.parametrize("name", ["Combined_MPG", "YEAR", "_weight", "_number_cty", "_null_cells"])
 def test_an_extra_column_that_clashes_is_reported_and_not_dropped(spark, name):
     with pytest.raises(InputError, match=f"{name} .* rename it"):
-        vehicles(spark, [rating(**{name: "1200"})])
+        counters(spark, [rating(**{name: "1200"})])
 
 
 def test_no_rows_give_zeros(spark):
