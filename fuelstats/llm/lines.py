@@ -28,12 +28,14 @@ from fuelstats.llm.parcels import PARCEL_SCHEMA, pack, unpack
 from fuelstats.llm.set_filters import BITMAP_WORDS, INDEX, POSTING, PROBE
 from fuelstats.llm.words import Words
 from fuelstats.operators.joins import rows_with_keys
+from fuelstats.operators.tally import total
 from fuelstats.workspace import checkpoint
 
 _PLACE = ["doc_id", "line"]
 _OTHER_PLACE = ["other_doc_id", "other_line"]
 
 _QUOTA_GROWTH = 256
+_COUNTERS_PER_REDUCER = 2**18
 
 
 @dataclass(frozen=True)
@@ -63,8 +65,7 @@ def drop_similar_lines(docs: DataFrame, search: LineSearch = LineSearch()) -> Da
     """
     texts = texts_of(docs)
     with freeing_shuffles(docs.sparkSession):
-        counts = _count(texts.select("text"), _tokens, search)
-        rarity = np.minimum(6 * np.log2(counts + 1, dtype=np.float32), 255).astype(np.uint8)
+        rarity = _graded_counts(texts.select("text"), _tokens, _rarity, search.counters)
         lines = checkpoint(_distinct_lines(texts, _broadcast(docs, rarity), search))
         kept = lines.select(*_PLACE)
         for matched in _matched_lines(texts, lines, search):
@@ -80,32 +81,40 @@ def _broadcast(rows: DataFrame, table: np.ndarray) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(table)
 
 
-def _count(
-    rows: DataFrame, tokens_of: Callable[[Batches], Iterator[np.ndarray]], search: LineSearch
+def _graded_counts(
+    rows: DataFrame,
+    tokens_of: Callable[[Batches], Iterator[np.ndarray]],
+    grade: Callable[[np.ndarray], np.ndarray],
+    counters: int,
 ) -> np.ndarray:
-    """Count 32-bit tokens in the hashed counters. Reducers add up one stretch of counters each."""
+    """Count 32-bit tokens in hashed counters, and collect only each counter's small ``grade``."""
     tally = np.dtype([("slot", "<u4"), ("count", "<i8")])
-    stretch = 2**18
+    stretch = _COUNTERS_PER_REDUCER
 
     def counted(batches: Batches) -> Batches:
-        counts = np.zeros(search.counters, np.int64)
+        counts = np.zeros(counters, np.int64)
         for tokens in tokens_of(batches):
-            np.add.at(counts, tokens % search.counters, 1)
-        slots = np.flatnonzero(counts)
+            np.add.at(counts, tokens % counters, 1)
+        slots = np.flatnonzero(counts > 0)
         yield pack(np.rec.fromarrays([slots % stretch, counts[slots]], tally), slots // stretch)
 
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((1, stretch), np.int64)
+    def graded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(stretch, np.int64)
         for batch in arrays.slices(batches, "parcel"):
             part = unpack(batch["parcel"], tally)
-            np.add.at(counts[0], part["slot"], part["count"].copy())
-        yield pa.record_batch({"shard": batch["shard"][:1], "counts": arrays.row_lists(counts)})
+            np.add.at(counts, part["slot"], part["count"].copy())
+        yield pack(grade(counts), np.full(stretch, batch["shard"][0].as_py()))
 
     parts = rows.mapInArrow(counted, PARCEL_SCHEMA).groupBy("shard")
-    parts = parts.applyInArrow(summed, "shard bigint, counts array<bigint>").toArrow()
-    total = np.zeros((-(-search.counters // stretch), stretch), np.int64)
-    total[parts["shard"]] = arrays.flat(parts["counts"].combine_chunks())[0].reshape(-1, stretch)
-    return total.ravel()[: search.counters]
+    table = np.tile(grade(np.zeros(stretch, np.int64)), (-(-counters // stretch), 1))
+    for shard, parcel in parts.applyInArrow(graded, PARCEL_SCHEMA).collect():
+        table[shard] = unpack(pa.array([parcel]), table.dtype)
+    return table.ravel()[:counters]
+
+
+def _rarity(counts: np.ndarray) -> np.ndarray:
+    """Counts on a logarithmic scale with six grades to each doubling."""
+    return np.minimum(6 * np.log2(counts + 1), 255).astype(np.uint8)
 
 
 def _tokens(batches: Batches) -> Iterator[np.ndarray]:
@@ -169,19 +178,22 @@ def _distinct_lines(texts: DataFrame, rarity: Broadcast, search: LineSearch) ->
 
 def _matched_lines(texts: DataFrame, lines: DataFrame, search: LineSearch) -> Iterator[DataFrame]:
     """The places of the lines that resemble an earlier one, pass by pass."""
-    indexed = _count(lines.select("prefix"), _prefix_tokens, search)
-    shards = 1 + int(indexed.sum()) // search.task_postings
-    # A list is cut into a grid of tiles: its index into columns, and its probes into rows.
-    columns = np.where(indexed > 1, -(-indexed // search.task_postings), 0)
+    postings = lines.agg(total(F.length("prefix") / 4)).first()[0]
+    shards = 1 + int(postings) // search.task_postings
+
+    def parts_per_list(rows: DataFrame, fewest: int) -> np.ndarray:
+        def parts(counts: np.ndarray) -> np.ndarray:
+            needed = -(-counts // search.task_postings) * (counts >= fewest)
+            return needed.astype(np.min_scalar_type(shards))
+
+        return _graded_counts(rows.select("prefix"), _prefix_tokens, parts, search.counters)
 
     def posted(rows: DataFrame, role: int, grid: Broadcast) -> DataFrame:
         return rows.mapInArrow(partial(_post, role=role, grid=grid, shards=shards), PARCEL_SCHEMA)
 
-    def grid_of(rows: np.ndarray) -> Broadcast:
-        narrowest = np.min_scalar_type(columns.max())
-        return _broadcast(lines, np.stack([columns.astype(narrowest), rows.astype(narrowest)]))
-
-    quota, grid = 1, grid_of(columns > 0)
+    # A list is cut into a grid of tiles: its index into columns, and its probes into rows.
+    columns = parts_per_list(lines, fewest=2)
+    quota, grid = 1, _broadcast(lines, np.stack([columns, columns > 0]))
     parcels = posted(lines, PROBE | INDEX, grid)
     in_split_lists = _in_split_lists(lines if columns.max() > 1 else lines.limit(0), grid)
     while True:
@@ -196,8 +208,8 @@ def _matched_lines(texts: DataFrame, lines: DataFrame, search: LineSearch) -> It
         if undecided.isEmpty():
             return
         probes = checkpoint(rows_with_keys(lines, undecided))
-        probing = _count(probes.select("prefix"), _prefix_tokens, search)
-        quota, grid = quota * _QUOTA_GROWTH, grid_of(-(-probing // search.task_postings))
+        quota *= _QUOTA_GROWTH
+        grid = _broadcast(lines, np.stack([columns, parts_per_list(probes, fewest=1)]))
         parcels = posted(lines, INDEX, grid).union(posted(probes, PROBE, grid))
 
 
