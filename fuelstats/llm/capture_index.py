@@ -50,12 +50,12 @@ def capture_histories(
         F.coalesce("archive", F.lit("")).alias("archive"),
         F.coalesce("offset", F.lit(0)).alias("offset"),
     )
-    keyed = order.withField("url", F.udf(url_key, "string", useArrow=True)(order["url"]))
-    rows = checkpoint(captures.select(keyed.alias("key"), F.struct("*").alias("capture")))
+    rows = checkpoint(captures.select(order.alias("key"), F.struct("*").alias("capture")))
     boundaries = rows.sparkSession.sparkContext.broadcast(_boundaries(rows, block_captures))
 
     def sorted_runs(batches: Batches) -> Batches:
         for batch in batches:
+            batch = batch.set_column(0, "key", _with_url_keys(batch["key"]))
             keys = _tuples(batch["key"])
             in_order = sorted(range(len(keys)), key=keys.__getitem__)
             blocks = np.array([bisect_left(boundaries.value, keys[row]) for row in in_order])
@@ -122,6 +122,12 @@ def merge_runs(runs: Sequence[Iterable]) -> Iterator:
             node //= 2
 
 
+def _with_url_keys(keys: pa.StructArray) -> pa.StructArray:
+    urls, *others = keys.flatten()
+    url_keys = pa.array(map(url_key, urls.to_pylist()), urls.type)
+    return pa.StructArray.from_arrays([url_keys, *others], fields=list(keys.type))
+
+
 def _tuples(keys: pa.StructArray) -> list[tuple]:
     return list(zip(*(field.to_pylist() for field in keys.flatten()), strict=True))
 
@@ -132,7 +138,7 @@ def _boundaries(rows: DataFrame, block_captures: int) -> list[tuple]:
     blocks = max(count // block_captures + 1, shuffle_partitions(rows.sparkSession))
     wanted = min(blocks * _SAMPLED_KEYS_PER_BLOCK, _MAX_SAMPLED_KEYS)
     sample = rows.select("key").sample(min(wanted / max(count, 1), 1.0), seed=0).toArrow()
-    keys = sorted(set(_tuples(sample["key"].combine_chunks())))
+    keys = sorted(set(_tuples(_with_url_keys(sample["key"].combine_chunks()))))
     step = max(len(keys) // blocks, 1)
     return keys[step - 1 :: step]
 
