@@ -26,7 +26,8 @@ from fuelstats.llm.frames import freeing_shuffles, scratch_folder, shuffle_parti
 from fuelstats.llm.parcels import PARCEL_SCHEMA, pack, unpack
 from fuelstats.llm.storage import open_storage, uri_of
 from fuelstats.llm.vocabulary import END, count_words, encode, id_type
-from fuelstats.operators.joins import join_lookup
+from fuelstats.operators.joins import join_lookup, stack
+from fuelstats.operators.tally import total
 from fuelstats.sources.filesystem import join
 from fuelstats.sources.literal import literal_table
 from fuelstats.workspace import checkpoint
@@ -40,6 +41,7 @@ _TABLES = {
     "weights": "length bigint, totals array<double>, backoffs array<double>, shard bigint",
 }
 
+_PARTIAL_SCORE = np.dtype([("doc_id", "<i8"), ("score", "<f8")])
 _CHUNK_BYTES = 4 * 1024**2
 
 
@@ -159,7 +161,6 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     end. Repeated rows are one document whose tokens all count.
     """
     spark = docs.sparkSession
-    evaluate = partial(_evaluate, model=model, factors=_discounts(spark, model))
     with freeing_shuffles(spark), scratch_folder(spark, "scores") as results:
         with scratch_folder(spark, "tokens") as scratch:
             encoded = _encoded(texts_of(docs), model, scratch)
@@ -168,16 +169,28 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
                 "doc_id bigint, n_tokens bigint, n_known bigint, base_score double",
             )
             by_words = checkpoint(by_words)
-            by_shard = (
+            (tokens,) = by_words.agg(total("n_tokens")).first()
+            evaluate = partial(
+                _evaluate,
+                model=model,
+                factors=_discounts(spark, model),
+                doc_shards=1 + tokens // model.settings.shard_tokens,
+            )
+            answers = (
                 encoded.mapInArrow(partial(_ask, model=model), PARCEL_SCHEMA)
                 .hint("rebalance", "shard")
                 .sortWithinPartitions("shard")
-                .mapInArrow(evaluate, "doc_id bigint, context binary, amount double")
+                .mapInArrow(evaluate, f"{PARCEL_SCHEMA}, owed_length bigint")
             )
-            by_shard = _write(by_shard, results, "parts")
-        terms = by_shard.where(F.col("context").isNull()).select("doc_id", "amount")
-        terms = terms.union(_distant_backoffs(by_shard.dropna(subset="context"), model))
-        rows = by_words.unionByName(terms.toDF("doc_id", "score"), allowMissingColumns=True)
+            answers = _write(answers, results, "answers")
+        settled = answers.where("owed_length = 0").groupBy("shard")
+        rows = stack(
+            [
+                by_words,
+                settled.applyInArrow(_add_partial_scores, "doc_id bigint, score double"),
+                _distant_backoffs(answers.where("owed_length > 0"), model),
+            ]
+        )
         sums = (F.sum(name).alias(name) for name in rows.columns[1:])
         return checkpoint(rows.groupBy("doc_id").agg(*sums))
 
@@ -360,12 +373,17 @@ def _ask(batches: Batches, model: KatzModel) -> Batches:
         yield pack(records, model.shard_of(ngrams))
 
 
-def _evaluate(batches: Batches, model: KatzModel, factors: np.ndarray) -> Batches:
-    """Each document's log10 probability within a shard, as the ``amount`` of a row.
+def _evaluate(batches: Batches, model: KatzModel, factors: np.ndarray, doc_shards: int) -> Batches:
+    """Parcels, by document, of each document's log10 probability within a shard.
 
     A context that a split shard lacks may occur in another, and then owes its backoff weight. Such
-    a ``context`` gets a row of its own, whose ``amount`` counts its tokens.
+    tokens are returned too, in parcels whose ``owed_length`` is that of the context and not 0.
     """
+
+    def addressed(records: np.ndarray, owed_length: int) -> pa.RecordBatch:
+        parcels = pack(records, arrays.mix(records["doc_id"]) % doc_shards)
+        return parcels.append_column("owed_length", pa.repeat(owed_length, parcels.num_rows))
+
     runs = (
         batch.slice(start, end - start)
         for batch in arrays.slices(batches, "parcel", _CHUNK_BYTES)
@@ -379,26 +397,28 @@ def _evaluate(batches: Batches, model: KatzModel, factors: np.ndarray) -> Batche
             ngrams, doc_ids = tokens["ngram"], tokens["doc_id"]
             chance, known, _ = backoff.evaluate(ngrams, levels, weights, model.unigrams, factors)
             docs = arrays.run_bounds(doc_ids)
-            yield pa.record_batch(
-                {
-                    "doc_id": doc_ids[docs[:-1]],
-                    "context": pa.nulls(len(docs) - 1, pa.binary()),
-                    "amount": arrays.sums(np.log10(chance), docs),
-                }
-            )
+            scores = [doc_ids[docs[:-1]], arrays.sums(np.log10(chance), docs)]
+            yield addressed(np.rec.fromarrays(scores, _PARTIAL_SCORE), 0)
             for length in range(1, model.settings.order if shard in model.split_shards else 0):
-                contexts = ngrams[known < length, 1 : length + 1].astype(np.int64)
-                yield pa.record_batch(
-                    {
-                        "doc_id": doc_ids[known < length],
-                        "context": arrays.row_cells(contexts),
-                        "amount": np.ones(len(contexts)),
-                    }
-                )
+                yield addressed(tokens[known < length], length)
+
 
+def _add_partial_scores(parcels: pa.Table) -> pa.Table:
+    parts = unpack(parcels["parcel"], _PARTIAL_SCORE)
+    doc_ids, owners = np.unique(parts["doc_id"], return_inverse=True)
+    return pa.table({"doc_id": doc_ids, "score": np.bincount(owners, parts["score"])})
 
-def _distant_backoffs(owed: DataFrame, model: KatzModel) -> DataFrame:
-    """``doc_id`` and the log10 backoff weights of the owed contexts that some shard knows."""
+
+def _distant_backoffs(parcels: DataFrame, model: KatzModel) -> DataFrame:
+    """``doc_id`` and, as ``score``, the log10 backoff weight of each owed context that is known."""
+
+    def unpacked(batches: Batches) -> Batches:
+        for batch in arrays.slices(batches, "parcel"):
+            for length in range(1, model.settings.order):
+                chosen = batch["parcel"].filter(batch["owed_length"].to_numpy() == length)
+                tokens = unpack(chosen, model.record_type("doc_id"))
+                contexts = arrays.row_cells(tokens["ngram"][:, 1 : length + 1].astype(np.int64))
+                yield pa.record_batch({"doc_id": tokens["doc_id"], "context": contexts})
 
     def listed(batches: Batches) -> Batches:
         for shard, levels in _stored_levels(batches, model):
@@ -407,13 +427,13 @@ def _distant_backoffs(owed: DataFrame, model: KatzModel) -> DataFrame:
             for cells, level in zip(contexts, weights, strict=True):
                 yield pa.record_batch({"context": cells, "weight": level.backoffs})
 
-    known = _shard_numbers(owed.sparkSession, model.split_shards)
+    owed = parcels.mapInArrow(unpacked, "doc_id bigint, context binary")
+    known = _shard_numbers(parcels.sparkSession, model.split_shards)
     wanted = (
-        known.mapInArrow(listed, "context binary, weight double")
-        .unionByName(owed.select("context", "amount"), allowMissingColumns=True)
+        stack([known.mapInArrow(listed, "context binary, weight double"), owed])
         .groupBy("context")
-        .agg(F.max("weight").alias("weight"), F.sum("amount").alias("tokens"))
-        .dropna()
+        .agg(F.max("weight").alias("weight"), F.count("doc_id").alias("tokens"))
+        .where(F.col("weight").isNotNull() & (F.col("tokens") > 0))
     )
     weighted = join_lookup(owed, wanted, ["context"], weight="tokens")
-    return weighted.select("doc_id", F.col("amount") * F.log10("weight"))
+    return weighted.select("doc_id", F.log10("weight").alias("score"))
