@@ -7,6 +7,7 @@ numbered slots for each length, and the n-th piece of a length takes the n-th sl
 import json
 import zlib
 from collections import Counter
+from collections.abc import Callable
 from functools import partial
 from pathlib import Path
 
@@ -41,16 +42,16 @@ def cut_pieces(
     be shorter than that. The checksum is over little-endian 32-bit ids. Repeated rows each give
     their pieces.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    by_word = _splits_at_spaces(json.loads(definition))
-    threads = int(docs.sparkSession.conf.get("spark.task.cpus", "1"))
+    spark = docs.sparkSession
+    threads = int(spark.conf.get("spark.task.cpus", "1"))
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
 
     def cut(batches: Batches) -> Batches:
         use_threads(threads)
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encode = WordCache(tokenizer).encode if by_word else partial(encode_whole, tokenizer)
+        # A Python worker keeps its copy of a broadcast from task to task, and with it the cache.
+        if "encode" not in shared.value:
+            shared.value["encode"] = _encoder(shared.value["definition"])
+        encode = shared.value["encode"]
         for batch in arrays.slices(batches, size=ENCODING_BYTES):
             pieces = _pieces(batch["doc_id"], encode(batch["text"]), capacity, end_id)
             yield pieces if with_ids else pieces.drop_columns("ids")
@@ -107,6 +108,15 @@ def _with_positions(pieces: DataFrame) -> DataFrame:
     return salted.join(offsets, part).withColumn("position", F.col("earlier") + within)
 
 
+def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if _splits_at_spaces(json.loads(definition)):
+        return WordCache(tokenizer).encode
+    return partial(encode_whole, tokenizer)
+
+
 def _splits_at_spaces(definition: dict) -> bool:
     """Whether a tokenizer is plain byte-level BPE, in which no token spans two words."""
     splitter = definition["pre_tokenizer"] or {}

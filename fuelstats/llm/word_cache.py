@@ -12,7 +12,7 @@ from fuelstats.llm import arrays
 # Text per call at which a cache repays the cost of searching it.
 ENCODING_BYTES = 4 * 1024**2
 
-_MAX_CACHE_BYTES = 32 * 1024**2
+_MAX_CACHE_BYTES = 48 * 1024**2
 
 # The library's results take about a hundred times the size of their text.
 _LIBRARY_BATCH_BYTES = 64 * 1024
