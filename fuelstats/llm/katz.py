@@ -133,8 +133,8 @@ def fit(docs: DataFrame, folder: str, settings: KatzSettings = KatzSettings()) -
         _write(count_words(texts), folder, "vocabulary")
         model = load(spark, folder)
         with scratch_folder(spark, "tokens") as scratch:
-            _write(_count_ngrams(_encoded(texts, model, scratch), model), folder, "ngrams")
-        _write(_weigh(spark, model), folder, "weights")
+            _write(_count_ngrams(_encoded(texts, model, scratch), model), folder, "ngrams", "shard")
+        _write(_weigh(spark, model), folder, "weights", "shard")
     return model
 
 
@@ -195,10 +195,9 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
         return checkpoint(rows.groupBy("doc_id").agg(*sums))
 
 
-def _write(rows: DataFrame, folder: str, table: str) -> DataFrame:
-    path, partitions = join(folder, table), ["shard"] if "shard" in rows.columns else None
-    writer = rows.write.option("parquet.writer.version", "v2")
-    writer.parquet(path, mode="errorifexists", partitionBy=partitions, compression="zstd")
+def _write(rows: DataFrame, folder: str, table: str, partition_by: str | None = None) -> DataFrame:
+    path, writer = join(folder, table), rows.write.option("parquet.writer.version", "v2")
+    writer.parquet(path, mode="errorifexists", partitionBy=partition_by, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
