@@ -12,6 +12,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A full analysis generates more classes than Spark keeps by default, and uses many again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds code to its session, so all sessions can share one class loader and those classes.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
