@@ -1,5 +1,9 @@
 """Jobs that load the feed of rating messages and watch its quality."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +17,6 @@ from fuelstats.workspace import checkpoint
 FEED_SCHEMA = f"message_id bigint, issued_at timestamp_ltz, received_at timestamp_ltz, {RAW_SCHEMA}"
 FEED_COLUMNS = ("message_id", "issued_at", "received_at", *RATING_COLUMNS)
 
-_SALTS = 64
 _SECONDS_PER_DAY = 24 * 60 * 60
 
 # A message is late if it arrives more than a day after it was issued.
@@ -24,16 +27,17 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each message once, however long after its first delivery it is sent again.
 
     A stream is not combined before its shuffle, so a sender that repeats one message without end
-    would flood one task. A first step, salted by input partition, leaves at most ``_SALTS`` copies
-    to meet; it costs a second shuffle and a second entry of state per message.
+    would flood one task. Each Arrow batch of the scan therefore passes on only one copy. The feed
+    is then shuffled once, and the state holds one entry per message.
     """
     require_columns(feed, FEED_COLUMNS)
-    return (
-        feed.withColumn("_salt", F.spark_partition_id() % _SALTS)
-        .dropDuplicates(["message_id", "_salt"])
-        .dropDuplicates(["message_id"])
-        .drop("_salt")
-    )
+
+    def thinned(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["message_id"]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return feed.mapInArrow(thinned, feed.schema).dropDuplicates(["message_id"])
 
 
 class CleanIngest(StreamJob):
