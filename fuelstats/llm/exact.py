@@ -10,7 +10,7 @@ from functools import partial
 from heapq import nlargest
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelstats.llm.arrays import Batches
@@ -31,11 +31,9 @@ def mark_copies(docs: DataFrame, counters: int = DEFAULT_COUNTERS) -> DataFrame:
     At most ``counters`` digests are broadcast, and no digest that is shuffled has more than
     ``1 / (counters + 1)`` of the rows. The result does not depend on ``counters``.
     """
-    digest = F.unhex(F.sha2(F.regexp_replace("text", SPACE_PATTERN, ""), 256)).alias("digest")
-    precedence = F.struct((-F.length("text")).alias("shortness"), "doc_id").alias("precedence")
-    rows = checkpoint(texts_of(docs).select("doc_id", digest, precedence))
-    rows = rows.join(F.broadcast(checkpoint(heavy_digests(rows, counters))), "digest", "left")
-    beaten = F.coalesce(F.col("precedence") != F.col("winner"), F.lit(False))
+    rows = checkpoint(_digested(docs))
+    rows = _against_winners(rows, heavy_digests(rows, counters))
+    beaten = F.col("beaten")
     settled = rows.where(beaten).withColumn("kept", F.lit(False))
 
     in_order = Window.partitionBy("digest").orderBy("precedence")
@@ -53,9 +51,17 @@ def mark_copies(docs: DataFrame, counters: int = DEFAULT_COUNTERS) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, counters: int = DEFAULT_COUNTERS) -> DataFrame:
-    """The rows that ``mark_copies`` keeps, with all their columns."""
-    kept = mark_copies(docs, counters).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The rows that ``mark_copies`` keeps, with all their columns.
+
+    The copies of a heavy digest are dropped as they are scanned, so their texts never move. The
+    other rows are shuffled once, by digest.
+    """
+    heavy = heavy_digests(checkpoint(_digested(docs)), counters)
+    rows = _against_winners(_digested(docs, F.struct("*").alias("row")), heavy)
+    place = F.row_number().over(Window.partitionBy("digest").orderBy("precedence"))
+    # Without the explicit shuffle, Spark would sort the texts before it as well as after.
+    contenders = rows.where(~F.col("beaten")).repartition("digest")
+    return contenders.withColumn("place", place).where(F.col("place") == 1).select("row.*")
 
 
 def heavy_digests(rows: DataFrame, counters: int) -> DataFrame:
@@ -82,6 +88,20 @@ def heavy_digests(rows: DataFrame, counters: int) -> DataFrame:
     )
 
 
+def _digested(docs: DataFrame, *others: Column) -> DataFrame:
+    """``doc_id``, ``others``, the text's ``digest`` and its ``precedence``; the least one wins."""
+    digest = F.unhex(F.sha2(F.regexp_replace("text", SPACE_PATTERN, ""), 256))
+    precedence = F.struct((-F.length("text")).alias("shortness"), "doc_id")
+    rows = texts_of(docs, *others).withColumns({"digest": digest, "precedence": precedence})
+    return rows.drop("text")
+
+
+def _against_winners(rows: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Add what is known of a heavy digest, and whether the row is ``beaten`` by its winner."""
+    rows = rows.join(F.broadcast(checkpoint(heavy)), "digest", "left")
+    return rows.withColumn("beaten", F.col("precedence") != F.coalesce("winner", "precedence"))
+
+
 def _misra_gries(batches: Batches, counters: int) -> Batches:
     summary = Counter()
     for batch in batches:

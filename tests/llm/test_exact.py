@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fuelstats.llm import exact, plain_sql, queries
+from tests.builders import settings
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, frame, numbered, run_sql, words_of
 
@@ -26,6 +27,20 @@ def test_groups_and_winners_do_not_depend_on_the_counters(spark, counters):
     ]
     marked = exact.mark_copies(frame(spark, rows), counters)
     assert_same_rows(rows_of(marked.drop("digest")), expected)
+    winners = {min(group)[1] for group in groups.values()}
+    kept = exact.drop_copies(frame(spark, rows), counters).select("doc_id", "text")
+    assert_same_rows(rows_of(kept), [row for row in rows if row[0] in winners])
+
+
+def test_the_copies_of_a_heavy_text_never_enter_the_shuffle(spark):
+    texts = [*["hot text"] * 300, *(f"text {number // 2}" for number in range(40))]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        kept = exact.drop_copies(frame(spark, numbered(texts)), counters=3)
+        assert len(kept.collect()) == 1 + 20
+    step = kept._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert step.metrics().apply("shuffleRecordsWritten").value() == 1 + 40
 
 
 def test_a_heavy_digest_is_found_among_many_light_ones(spark):
@@ -47,6 +62,7 @@ def test_one_of_repeated_rows_stays_with_all_its_columns(spark, counters):
 
 def test_no_documents_give_no_rows(spark):
     assert exact.mark_copies(frame(spark, [])).count() == 0
+    assert exact.drop_copies(frame(spark, [])).count() == 0
 
 
 def test_the_query_equals_its_sql(spark, sample_dir):
