@@ -5,8 +5,9 @@ counts them exactly and finds their winners, which are broadcast, so that their
 where they lie. Every digest left for the shuffle is therefore a light one.
 """
 
+import string
 from collections import Counter
-from functools import partial
+from functools import partial, reduce
 from heapq import nlargest
 
 import pyarrow as pa
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from fuelstats.llm.arrays import Batches
 from fuelstats.llm.frames import texts_of
-from fuelstats.llm.words import SPACE_PATTERN
 from fuelstats.workspace import checkpoint
 
 DEFAULT_COUNTERS = 10_000
@@ -90,7 +90,9 @@ def heavy_digests(rows: DataFrame, counters: int) -> DataFrame:
 
 def _digested(docs: DataFrame, *others: Column) -> DataFrame:
     """``doc_id``, ``others``, the text's ``digest`` and its ``precedence``; the least one wins."""
-    digest = F.unhex(F.sha2(F.regexp_replace("text", SPACE_PATTERN, ""), 256))
+    # Plain replacements work on the bytes, where a pattern would decode and encode each text.
+    bare = reduce(F.replace, map(F.lit, string.whitespace), F.col("text"))
+    digest = F.unhex(F.sha2(bare, 256))
     precedence = F.struct((-F.length("text")).alias("shortness"), "doc_id")
     rows = texts_of(docs, *others).withColumns({"digest": digest, "precedence": precedence})
     return rows.drop("text")
