@@ -42,6 +42,11 @@ def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
     yield from waiting
 
 
+def taken(batch: pa.RecordBatch, columns: list[str], rows: np.ndarray) -> dict[str, pa.Array]:
+    """Some columns of a batch by name, each at the given rows."""
+    return {name: batch[name].take(rows) for name in columns}
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of consecutive lists with the given sizes."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

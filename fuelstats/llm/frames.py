@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from fuelstats.sources import filesystem
 from fuelstats.workspace import new_folder
 
+# Positions within a text are filed under this key, so they never reach another text with its id.
+TEXT_KEY = ["doc_id", "variant"]
+TEXT_KEY_SCHEMA = "doc_id bigint, variant int"
+
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -19,6 +23,16 @@ def texts_of(docs: DataFrame, *others: Column) -> DataFrame:
     return rows.where(F.col("doc_id").isNotNull())
 
 
+def keyed_texts(docs: DataFrame, *others: Column) -> DataFrame:
+    """``texts_of`` with the ``variant``, a hash that tells apart the texts that share an id."""
+    return texts_of(docs, *others).withColumn("variant", F.hash("text"))
+
+
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """The key of each text beside its whole ``row``, in which no column's name can clash."""
+    return keyed_texts(docs, F.struct("*").alias("row")).drop("text")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

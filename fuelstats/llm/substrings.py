@@ -20,15 +20,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fuelstats.llm import arrays
 from fuelstats.llm.arrays import Batches
-from fuelstats.llm.frames import freeing_shuffles, texts_of
+from fuelstats.llm.frames import TEXT_KEY, TEXT_KEY_SCHEMA, freeing_shuffles, keyed_texts
 from fuelstats.llm.words import Words, sequence_hashes
 from fuelstats.operators.joins import join_lookup, stack
 from fuelstats.workspace import checkpoint, staged
 
 _SPAN = "start bigint, end bigint"
+_CUT = f"text string, n_words bigint, n_removed bigint, repeats array<struct<{_SPAN}>>"
 
 # In monotonous text every word is a seed, and its flanks multiply the size of a slice.
 _FLANKING_BYTES = arrays.SLICE_BYTES // 8
@@ -59,42 +61,46 @@ def cut_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataF
     in the same document or another. Every occurrence goes, so repeated rows erase each other.
     ``repeats`` lists word positions from ``start`` up to ``end``. The stretches left are joined by
     line breaks; a text without repeats, such as an empty or short one, is returned unchanged.
+    Different texts under one id are separate documents.
     """
-    texts = texts_of(docs)
+    return _cut_texts(keyed_texts(docs), search).drop("variant")
+
+
+def without_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
+    """``docs`` with all columns and the texts that ``cut_repeats`` leaves; emptied ones go."""
+    row = F.struct("*").withField("text", F.lit("")).alias("row")
+    cut = _cut_texts(keyed_texts(docs, row), search)
+    left = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
+    return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
+def _cut_texts(rows: DataFrame, search: RepeatSearch) -> DataFrame:
+    """Cut keyed texts. Their other columns ride along, so no text is shuffled once it is cut."""
+    texts = rows.select(*TEXT_KEY, "text")
     seeds = _seeds(texts, search)
-    span = F.struct("start", "end").alias("spans")
+    span, single = F.struct("start", "end").alias("spans"), F.col("start").alias("singles")
     findings = stack(
         [
-            _extended(texts, seeds, search).select("doc_id", span),
-            _single_windows(texts, seeds, search).select("doc_id", F.col("start").alias("singles")),
-            seeds.where(F.size("crowded") > 0).select("doc_id", "crowded"),
+            _extended(texts, seeds, search).select(*TEXT_KEY, span),
+            _single_windows(texts, seeds, search).select(*TEXT_KEY, single),
+            seeds.where(F.size("crowded") > 0).select(*TEXT_KEY, "crowded"),
         ]
     )
     listed = (F.collect_list(name).alias(name) for name in ("spans", "singles"))
     crowded = F.flatten(F.collect_list("crowded")).alias("seeds")
-    findings = findings.groupBy("doc_id").agg(*listed, crowded)
-    return texts.join(findings, "doc_id", "left").mapInArrow(
-        partial(_cut, search=search),
-        "doc_id bigint, text string, n_words bigint, n_removed bigint, "
-        f"repeats array<struct<{_SPAN}>>",
+    findings = findings.groupBy(*TEXT_KEY).agg(*listed, crowded)
+    carried = rows.drop("text").schema
+    return rows.join(findings, TEXT_KEY, "left").mapInArrow(
+        partial(_cut, search=search, carried=carried.names),
+        StructType([*carried, *StructType.fromDDL(_CUT)]),
     )
 
 
-def without_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
-    """``docs`` with all columns and the texts that ``cut_repeats`` leaves; emptied ones go."""
-    cut = cut_repeats(docs, search)
-    left = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
-    left = left.select("doc_id", "text").dropDuplicates(["doc_id"])
-    rows = docs.withColumn("text", F.lit("")).select("doc_id", F.struct("*").alias("row"))
-    rewritten = F.col("row").withField("text", F.col("text")).alias("row")
-    return rows.join(left, "doc_id").select(rewritten).select("row.*")
-
-
 def _seeds(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     """Per document, its anchors that occur again, as the lists ``ordinary`` and ``crowded``."""
     winnowed = texts.mapInArrow(
         partial(_winnow, search=search),
-        "anchor bigint, doc_id bigint, at bigint, before bigint, after bigint",
+        f"anchor bigint, {TEXT_KEY_SCHEMA}, at bigint, before bigint, after bigint",
     )
     seed = F.struct("at", "before", "after")
     crowded = F.col("count") > search.max_task_occurrences
@@ -102,7 +108,7 @@ def _seeds(texts: DataFrame, search: RepeatSearch) -> DataFrame:
         shared = anchors.groupBy("anchor").count().where(F.col("count") > 1)
         return checkpoint(
             join_lookup(anchors, shared, ["anchor"], weight="count")
-            .groupBy("doc_id")
+            .groupBy(*TEXT_KEY)
             .agg(
                 F.collect_set(F.when(~crowded, seed)).alias("ordinary"),
                 F.collect_set(F.when(crowded, seed)).alias("crowded"),
@@ -111,20 +117,20 @@ def _seeds(texts: DataFrame, search: RepeatSearch) -> DataFrame:
 
 
 def _with_seeds(texts: DataFrame, seeds: DataFrame, kind: str) -> DataFrame:
-    chosen = seeds.where(F.size(kind) > 0).select("doc_id", F.col(kind).alias("seeds"))
-    return texts.join(chosen, "doc_id")
+    chosen = seeds.where(F.size(kind) > 0).select(*TEXT_KEY, F.col(kind).alias("seeds"))
+    return texts.join(chosen, TEXT_KEY)
 
 
 def _extended(texts: DataFrame, seeds: DataFrame, search: RepeatSearch) -> DataFrame:
     """The matches around ordinary seeds, whose occurrences meet in one task."""
     flanked = _with_seeds(texts, seeds, "ordinary").mapInArrow(
         partial(_flank, search=search),
-        "anchor bigint, doc_id bigint, at bigint, left binary, right binary",
+        f"anchor bigint, {TEXT_KEY_SCHEMA}, at bigint, left binary, right binary",
     )
     return (
         flanked.repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_extend, search=search), f"doc_id bigint, {_SPAN}")
+        .mapInArrow(partial(_extend, search=search), f"{TEXT_KEY_SCHEMA}, {_SPAN}")
     )
 
 
@@ -132,11 +138,11 @@ def _single_windows(texts: DataFrame, seeds: DataFrame, search: RepeatSearch) ->
     """The windows around crowded seeds that occur only once. All the others are matches."""
     windows = _with_seeds(texts, seeds, "crowded").mapInArrow(
         partial(_count_windows, search=search),
-        "anchor bigint, window bigint, n bigint, doc_id bigint, start bigint",
+        f"anchor bigint, window bigint, n bigint, {TEXT_KEY_SCHEMA}, start bigint",
     )
     return (
         windows.groupBy("anchor", "window")
-        .agg(F.sum("n").alias("n"), *(F.min(name).alias(name) for name in ("doc_id", "start")))
+        .agg(F.sum("n").alias("n"), *(F.min(name).alias(name) for name in (*TEXT_KEY, "start")))
         .where(F.col("n") == 1)
     )
 
@@ -155,7 +161,7 @@ def _winnow(batches: Batches, search: RepeatSearch) -> Batches:
         yield pa.record_batch(
             {
                 "anchor": anchors[at].view(np.int64),
-                "doc_id": batch["doc_id"].take(owners),
+                **arrays.taken(batch, TEXT_KEY, owners),
                 "at": at - words.bounds[owners],
                 "before": at - first,
                 "after": last + search.reach - at,
@@ -194,7 +200,7 @@ def _flank(batches: Batches, search: RepeatSearch) -> Batches:
         yield pa.record_batch(
             {
                 "anchor": sequence_hashes(hashes, search.anchor_words)[places].view(np.int64),
-                "doc_id": batch["doc_id"].take(owners),
+                **arrays.taken(batch, TEXT_KEY, owners),
                 "at": at,
                 "left": arrays.as_binary(left, arrays.bounds_of(before)),
                 "right": arrays.as_binary(right, arrays.bounds_of(after)),
@@ -219,7 +225,8 @@ def _extend(batches: Batches, search: RepeatSearch) -> Batches:
             furthest_right[matched] = np.maximum(furthest_right[matched], right)
         at = batch["at"].to_numpy()
         spans = {"start": at - furthest_left, "end": at + search.anchor_words + furthest_right}
-        yield pa.record_batch({"doc_id": batch["doc_id"], **spans}).filter(furthest_left >= 0)
+        keys = {name: batch[name] for name in TEXT_KEY}
+        yield pa.record_batch(keys | spans).filter(furthest_left >= 0)
 
 
 def _grow(anchors: np.ndarray, flanks: pa.Array, reach: int) -> tuple[np.ndarray, np.ndarray]:
@@ -255,13 +262,13 @@ def _count_windows(batches: Batches, search: RepeatSearch) -> Batches:
                 "anchor": sequence_hashes(hashes, search.anchor_words)[seeds].view(np.int64),
                 "window": windows,
                 "n": counts,
-                "doc_id": batch["doc_id"].take(owners),
+                **arrays.taken(batch, TEXT_KEY, owners),
                 "start": starts - words.bounds[owners],
             }
         )
 
 
-def _cut(batches: Batches, search: RepeatSearch) -> Batches:
+def _cut(batches: Batches, search: RepeatSearch, carried: list[str]) -> Batches:
     for batch in arrays.slices(batches):
         words = Words(batch["text"])
         singles, listed = arrays.flat(batch["singles"])
@@ -286,7 +293,7 @@ def _cut(batches: Batches, search: RepeatSearch) -> Batches:
         span = pa.struct({"start": pa.int64(), "end": pa.int64()})
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
+                **{name: batch[name] for name in carried},
                 "text": pc.if_else(n_removed > 0, shortened, batch["text"]),
                 "n_words": words.counts,
                 "n_removed": n_removed,

@@ -26,7 +26,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own working and result columns.
-CLASHING = ("digest", "count", "line", "kept", "score", "length", "spans", "row", "_salt", "a.b")
+CLASHING = "digest count line kept score length spans row variant _salt a.b".split()
 
 
 def words_of(text: str | None) -> list[str]:

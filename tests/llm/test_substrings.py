@@ -8,6 +8,7 @@ import pytest
 
 from fuelstats.llm import plain_sql, queries
 from fuelstats.llm.substrings import RepeatSearch, cut_repeats, without_repeats
+from fuelstats.sources.literal import literal_table
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, edited, frame, numbered, prose, run_sql, words_of
 
@@ -66,6 +67,21 @@ def test_documents_keep_their_columns_and_clean_ones_their_exact_text(spark):
     assert sorted(row[:2] for row in rows_of(left)) == expected
 
 
+@pytest.mark.parametrize("max_task_occurrences", [2, 10_000])
+def test_different_texts_under_one_id_are_cut_on_their_own(spark, max_task_occurrences):
+    rng = random.Random(21)
+    rows = [(n % 4, " ".join(rng.choices("abc", k=rng.randrange(60)))) for n in range(30)]
+    assert_exact(spark, rows, RepeatSearch(7, 3, max_task_occurrences))
+
+
+def test_each_text_stays_with_its_own_row(spark):
+    rows = [(1, "p a b c", ["first"]), (1, "a b c q r", None), (2, "s", []), (2, "s", ["again"])]
+    docs = literal_table(spark, rows, "doc_id int, text string, tags array<string>")
+    left = without_repeats(docs, RepeatSearch(3, 2))
+    assert left.dtypes == docs.dtypes
+    assert_same_rows(rows_of(left), [(1, "p", ["first"]), (1, "q r", None), *rows[2:]])
+
+
 def test_no_documents_give_no_rows(spark):
     assert cut_repeats(frame(spark, [])).count() == 0
 
