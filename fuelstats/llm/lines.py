@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 
 from fuelstats.llm import arrays, set_filters
 from fuelstats.llm.arrays import Batches
-from fuelstats.llm.frames import freeing_shuffles, salted_join, texts_of
+from fuelstats.llm.frames import (
+    TEXT_KEY,
+    TEXT_KEY_SCHEMA,
+    freeing_shuffles,
+    keyed_texts,
+    salted_join,
+)
 from fuelstats.llm.parcels import PARCEL_SCHEMA, pack, unpack
 from fuelstats.llm.set_filters import BITMAP_WORDS, INDEX, POSTING, PROBE
 from fuelstats.llm.words import Words
@@ -31,8 +37,9 @@ from fuelstats.operators.joins import rows_with_keys
 from fuelstats.operators.tally import total
 from fuelstats.workspace import checkpoint
 
-_PLACE = ["doc_id", "line"]
-_OTHER_PLACE = ["other_doc_id", "other_line"]
+_PLACE = [*TEXT_KEY, "line"]
+_PLACE_SCHEMA = f"{TEXT_KEY_SCHEMA}, line int"
+_OTHER_PLACE = [f"other_{name}" for name in _PLACE]
 
 _QUOTA_GROWTH = 256
 _COUNTERS_PER_REDUCER = 2**18
@@ -62,16 +69,17 @@ def drop_similar_lines(docs: DataFrame, search: LineSearch = LineSearch()) -> Da
     case. It goes if its Jaccard similarity to any earlier line, by ``doc_id`` and then line number,
     reaches ``min_percent``, whether or not that line stays. Lines without words always stay, so an
     empty text is one line. Repeated rows get the same result and do not count against each other.
+    Different texts under one id are separate documents, in the order of their hashes.
     """
-    texts = texts_of(docs)
+    texts = keyed_texts(docs)
     with freeing_shuffles(docs.sparkSession):
         rarity = _graded_counts(texts.select("text"), _tokens, _rarity, search.counters)
         lines = checkpoint(_distinct_lines(texts, _broadcast(docs, rarity), search))
         kept = lines.select(*_PLACE)
         for matched in _matched_lines(texts, lines, search):
             kept = kept.join(matched, _PLACE, "left_anti")
-        kept = checkpoint(kept.groupBy("doc_id").agg(F.collect_list("line").alias("lines")))
-    return texts.join(kept, "doc_id", "left").mapInArrow(
+        kept = checkpoint(kept.groupBy(*TEXT_KEY).agg(F.collect_list("line").alias("lines")))
+    return texts.join(kept, TEXT_KEY, "left").mapInArrow(
         _rewrite,
         "doc_id bigint, text string, n_lines bigint, n_removed bigint, removed_lines array<int>",
     )
@@ -128,12 +136,12 @@ def _prefix_tokens(batches: Batches) -> Iterator[np.ndarray]:
 
 
 def _split(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
-    """One row per line, with ``doc_id``, ``line`` and ``text``, and each document's bounds."""
+    """One row per line, with its place and ``text``, and each document's bounds."""
     lines = pc.split_pattern(batch["text"], "\n")
     bounds = lines.offsets.to_numpy().astype(np.int64)
     numbers = arrays.ranges(0, np.diff(bounds)).astype(np.int32)
-    ids = batch["doc_id"].take(arrays.owners_of(bounds))
-    return pa.record_batch({"doc_id": ids, "line": numbers, "text": lines.flatten()}), bounds
+    keys = arrays.taken(batch, TEXT_KEY, arrays.owners_of(bounds))
+    return pa.record_batch({**keys, "line": numbers, "text": lines.flatten()}), bounds
 
 
 def _listed_rows(batch: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
@@ -168,7 +176,7 @@ def _distinct_lines(texts: DataFrame, rarity: Broadcast, search: LineSearch) ->
             )
 
     schema = (
-        "doc_id bigint, line int, digest bigint, checksum bigint, size bigint, bitmap binary, "
+        f"{_PLACE_SCHEMA}, digest bigint, checksum bigint, size bigint, bitmap binary, "
         "prefix binary"
     )
     first = F.min(F.struct(*_PLACE, "size", "bitmap", "prefix")).alias("first")
@@ -228,7 +236,7 @@ def _post(batches: Batches, role: int, grid: Broadcast, shards: int) -> Batches:
         owners = arrays.owners_of(bounds)[entries]
 
         postings = np.empty(len(entries), POSTING)
-        for name in ("doc_id", "line", "size"):
+        for name in (*_PLACE, "size"):
             postings[name] = batch[name].to_numpy()[owners]
         salt = (arrays.mix(postings["doc_id"] * 65_537 + postings["line"]) >> 1).astype(np.int64)
         column = copy if role == PROBE else salt % columns[entries]
@@ -249,7 +257,7 @@ def _in_split_lists(lines: DataFrame, grid: Broadcast) -> DataFrame:
             is_split = column_counts[tokens % len(column_counts)] > 1
             yield batch.select(_PLACE).filter(arrays.sums(is_split, bounds) > 0)
 
-    return lines.mapInArrow(chosen, "doc_id bigint, line int")
+    return lines.mapInArrow(chosen, _PLACE_SCHEMA)
 
 
 def _candidates(parcels: DataFrame, percent: int, quota: int) -> DataFrame:
@@ -263,7 +271,7 @@ def _candidates(parcels: DataFrame, percent: int, quota: int) -> DataFrame:
         columns += [pa.array(postings[name][others], mask=probes == others) for name in _PLACE]
         return pa.table(columns, names=_PLACE + _OTHER_PLACE)
 
-    schema = "doc_id bigint, line int, other_doc_id bigint, other_line int"
+    schema = f"{_PLACE_SCHEMA}, other_doc_id bigint, other_variant int, other_line int"
     return parcels.groupBy("shard").applyInArrow(paired, schema).distinct()
 
 
@@ -279,9 +287,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             yield lines.select(_PLACE).append_column("tokens", arrays.as_lists(*sets))
 
     places = pairs.select(*_PLACE).union(pairs.select(*_OTHER_PLACE))
-    wanted = checkpoint(places.groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
-    holders = rows_with_keys(texts, wanted.select("doc_id")).join(wanted, "doc_id")
-    schema = "doc_id bigint, line int, tokens array<bigint>"
+    wanted = checkpoint(places.groupBy(*TEXT_KEY).agg(F.collect_set("line").alias("lines")))
+    holders = rows_with_keys(texts, wanted.select("doc_id").distinct()).join(wanted, TEXT_KEY)
+    schema = f"{_PLACE_SCHEMA}, tokens array<bigint>"
     sets = checkpoint(holders.mapInArrow(whole_sets, schema))
     common = F.size(F.array_intersect("tokens", "others")).cast("bigint")
     return (

@@ -20,6 +20,7 @@ POSTING = np.dtype(
         ("list", "<u4"),
         ("role", "u1"),
         ("doc_id", "<i8"),
+        ("variant", "<i4"),
         ("line", "<i4"),
         ("size", "<i4"),
         ("rest", "<i4"),
@@ -53,7 +54,8 @@ def candidate_pairs(
     expanded into its pairs. The third array holds the probes that have more.
     """
     sizes, rests = postings["size"].astype(np.int64), postings["rest"].astype(np.int64)
-    doc_ids, lines = postings["doc_id"].copy(), postings["line"].copy()
+    doc_ids = postings["doc_id"].copy()
+    lines = postings["variant"].astype(np.int64) << 32 | postings["line"]
     narrow_bitmaps = np.bitwise_xor.reduce(postings["bitmap"], axis=1)
     lists = postings["list"].astype(np.int64) << 31
     in_order = np.argsort(lists + sizes)

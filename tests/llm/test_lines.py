@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from fuelstats.llm import queries, set_filters
+from fuelstats.llm.frames import TEXT_KEY, keyed_texts
 from fuelstats.llm.lines import LineSearch, drop_similar_lines
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, edited, frame, lower_words_of, numbered, prose, stored_rows
@@ -45,6 +46,16 @@ def test_lines_around_the_threshold_are_judged_exactly(spark, search):
     assert_same_rows(rows_of(found), brute_force(rows, search.min_percent))
 
 
+def test_different_texts_under_one_id_count_against_each_other(spark):
+    rng = random.Random(22)
+    lines = [" ".join(prose(rng, rng.randrange(12), 14)) for _ in range(200)]
+    docs = frame(spark, [(n % 3, "\n".join(rng.sample(lines, 1 + n))) for n in range(15)])
+    in_order = rows_of(keyed_texts(docs).orderBy(*TEXT_KEY))
+    results = brute_force([(place, row[1]) for place, row in enumerate(in_order)], 80)
+    expected = [(in_order[place][0], *result) for place, *result in results]
+    assert_same_rows(rows_of(drop_similar_lines(docs)), expected)
+
+
 def test_a_group_of_similar_lines_is_not_expanded_into_its_pairs():
     postings = np.zeros(3_000, set_filters.POSTING)
     postings["role"] = set_filters.PROBE | set_filters.INDEX
