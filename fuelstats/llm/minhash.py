@@ -26,7 +26,14 @@ from pyspark.sql import functions as F
 from fuelstats.llm import arrays
 from fuelstats.llm.arrays import Batches
 from fuelstats.llm.components import connected_components
-from fuelstats.llm.frames import freeing_shuffles, salted_join, texts_of
+from fuelstats.llm.frames import (
+    TEXT_KEY,
+    TEXT_KEY_SCHEMA,
+    freeing_shuffles,
+    keyed_rows,
+    keyed_texts,
+    salted_join,
+)
 from fuelstats.llm.words import Words, shingles
 from fuelstats.operators.joins import join_lookup, rows_with_keys
 from fuelstats.workspace import checkpoint
@@ -92,46 +99,29 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     A document is the set of its word shingles, with A to Z in lower case; a shorter text is one
     shingle. Documents are linked if their Jaccard similarity reaches ``min_percent``, and the
     least id of each connected group is kept. A text without words is linked with nothing.
-    Repeated rows get the same result.
+    Repeated rows get the same result. A set stands under the least id that has it; different sets
+    that stand under one id are in one group, and stay or go together.
     """
-    texts = texts_of(docs)
-    with freeing_shuffles(docs.sparkSession):
-        sketches = checkpoint(sketch(texts, method))
-        originals = sketches.where(F.col("n_shingles") > 0).groupBy("digest")
-        originals = originals.agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
-        rows = sketches.select("doc_id", "n_shingles", "digest")
-        rows = checkpoint(join_lookup(rows, originals, ["digest"], weight="copies", how="left"))
-        distinct = sketches.join(rows.where("doc_id = original"), "doc_id", "left_semi")
-        components = _components(texts, checkpoint(distinct.dropDuplicates(["doc_id"])), method)
-        copies = originals.join(components.toDF("original", "component_id"), "original")
-        rows = join_lookup(
-            rows.drop("copies"), copies.drop("original"), ["digest"], weight="copies", how="left"
-        )
-    component = F.coalesce("component_id", "original", "doc_id")
-    return rows.select(
-        "doc_id",
-        "n_shingles",
-        component.alias("component_id"),
-        (component == F.col("doc_id")).alias("kept"),
-    )
+    return _grouped(keyed_texts(docs), method).drop("variant")
 
 
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
-    """One row of each group that ``near_duplicates`` finds, with all its columns."""
-    kept = near_duplicates(docs, method).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The rows that ``near_duplicates`` keeps, with all their columns; a repeated one only once."""
+    kept = _grouped(keyed_texts(docs), method).where("kept")
+    rows = keyed_rows(docs).join(kept, TEXT_KEY, "left_semi")
+    return rows.dropDuplicates(TEXT_KEY).select("row.*")
 
 
 def sketch(texts: DataFrame, method: MinHash) -> DataFrame:
-    """Per text: ``n_shingles``, the set's ``digest``, its ``buckets`` and its ``signature``."""
+    """Per keyed text: ``n_shingles``, the set's ``digest``, its ``buckets`` and its ``signature``."""
 
     def sketched(batches: Batches) -> Batches:
-        for ids, sets, bounds in _shingle_sets(batches, method):
+        for keys, sets, bounds in _shingle_sets(batches, method):
             minima = _minima(sets, bounds, method.functions)
             digests = [xxhash.xxh3_128_digest(sets[start:end]) for start, end in pairwise(bounds)]
             yield pa.record_batch(
                 {
-                    "doc_id": ids,
+                    **keys,
                     "n_shingles": np.diff(bounds),
                     "digest": digests,
                     "buckets": arrays.row_lists(_buckets(minima, method).view(np.int64)),
@@ -141,7 +131,7 @@ def sketch(texts: DataFrame, method: MinHash) -> DataFrame:
 
     return texts.mapInArrow(
         sketched,
-        "doc_id bigint, n_shingles bigint, digest binary, buckets array<bigint>, "
+        f"{TEXT_KEY_SCHEMA}, n_shingles bigint, digest binary, buckets array<bigint>, "
         "signature array<bigint>",
     )
 
@@ -158,26 +148,49 @@ def estimated_similarity(one: Column, other: Column, method: MinHash) -> Column:
     return method.estimate(F.aggregate(F.zip_with(one, other, differing), F.lit(0), F.try_add))
 
 
+def _grouped(texts: DataFrame, method: MinHash) -> DataFrame:
+    """The result of ``near_duplicates`` under each text's whole key."""
+    with freeing_shuffles(texts.sparkSession):
+        sketches = checkpoint(sketch(texts, method))
+        originals = sketches.where(F.col("n_shingles") > 0).groupBy("digest")
+        originals = originals.agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
+        rows = sketches.select(*TEXT_KEY, "n_shingles", "digest")
+        rows = checkpoint(join_lookup(rows, originals, ["digest"], weight="copies", how="left"))
+        distinct = sketches.join(rows.where("doc_id = original"), TEXT_KEY, "left_semi")
+        components = _components(texts, checkpoint(distinct.dropDuplicates(TEXT_KEY)), method)
+        copies = originals.join(components.toDF("original", "component_id"), "original")
+        rows = join_lookup(
+            rows.drop("copies"), copies.drop("original"), ["digest"], weight="copies", how="left"
+        )
+    component = F.coalesce("component_id", "original", "doc_id")
+    return rows.select(
+        *TEXT_KEY,
+        "n_shingles",
+        component.alias("component_id"),
+        (component == F.col("doc_id")).alias("kept"),
+    )
+
+
 def _components(texts: DataFrame, sketches: DataFrame, method: MinHash) -> DataFrame:
     """The components among documents whose sets all differ."""
-    banded = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    banded = sketches.select(*TEXT_KEY, "n_shingles", F.explode("buckets").alias("bucket"))
     # Bands often put the same documents together. One bucket with each membership is enough.
     shared = (
         banded.groupBy("bucket")
         .agg(
             F.count("*").alias("size"),
             F.min("doc_id").alias("leader"),
-            F.bit_xor(F.xxhash64("doc_id")).alias("membership"),
+            F.bit_xor(F.xxhash64(*TEXT_KEY)).alias("membership"),
         )
         .where(F.col("size") > 1)
         .groupBy("leader", "size", "membership")
         .agg(F.min("bucket").alias("bucket"))
         .drop("membership")
     )
-    members = checkpoint(join_lookup(banded, shared, ["bucket"], weight="size"))
+    members = checkpoint(join_lookup(banded.drop("variant"), shared, ["bucket"], weight="size"))
     involved = checkpoint(members.select("doc_id").distinct())
     sets = _whole_sets(rows_with_keys(texts, involved), method)
-    sets = checkpoint(sets.join(sketches.select("doc_id", "signature"), "doc_id"))
+    sets = checkpoint(sets.join(sketches.select(*TEXT_KEY, "signature"), TEXT_KEY).drop("variant"))
 
     followers = members.where(F.col("doc_id") != F.col("leader"))
     components = connected_components(_leader_links(followers, sets, method))
@@ -274,19 +287,20 @@ def _differing_minima(difference: np.ndarray, method: MinHash) -> np.ndarray:
 
 def _shingle_sets(
     batches: Batches, method: MinHash
-) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+) -> Iterator[tuple[dict[str, pa.Array], np.ndarray, np.ndarray]]:
     for batch in arrays.slices(batches):
         words = Words(pc.ascii_lower(batch["text"]))
-        yield batch["doc_id"], *arrays.sorted_sets(*shingles(words, method.shingle_words))
+        keys = {name: batch[name] for name in TEXT_KEY}
+        yield keys, *arrays.sorted_sets(*shingles(words, method.shingle_words))
 
 
 def _whole_sets(texts: DataFrame, method: MinHash) -> DataFrame:
     def listed(batches: Batches) -> Batches:
-        for ids, sets, bounds in _shingle_sets(batches, method):
+        for keys, sets, bounds in _shingle_sets(batches, method):
             lists = arrays.as_lists(sets.view(np.int64), bounds)
-            yield pa.record_batch({"doc_id": ids, "shingles": lists})
+            yield pa.record_batch({**keys, "shingles": lists})
 
-    return texts.mapInArrow(listed, "doc_id bigint, shingles array<bigint>")
+    return texts.mapInArrow(listed, f"{TEXT_KEY_SCHEMA}, shingles array<bigint>")
 
 
 def _minima(sets: np.ndarray, bounds: np.ndarray, functions: int) -> np.ndarray:

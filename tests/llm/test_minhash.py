@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fuelstats.llm import minhash, queries
 from fuelstats.llm.components import connected_components
-from fuelstats.llm.frames import texts_of
+from fuelstats.llm.frames import keyed_texts
 from fuelstats.llm.minhash import MinHash
 from fuelstats.sources.literal import literal_table
 from tests.compare import assert_same_rows, rows_of
@@ -64,6 +64,13 @@ def test_a_pair_exactly_at_the_threshold_is_linked_and_one_row_stays(spark):
     assert sorted(row[0] for row in rows_of(kept)) == [1, 3, 4, 5]
 
 
+def test_every_text_under_a_shared_id_is_compared(spark):
+    kept = [(1, "a b c d"), (1, "p q r s"), (4, "x y")]
+    copies = [(2, "a b c d e"), (3, "p q r s t"), (4, "A B C D")]
+    left = minhash.drop_near_duplicates(frame(spark, kept + copies), MinHash(shingle_words=1))
+    assert sorted(row[:2] for row in rows_of(left)) == kept
+
+
 @pytest.mark.parametrize("bits", [1, 2, 8])
 def test_the_estimate_is_corrected_for_chance_agreement(spark, bits):
     method = MinHash(shingle_words=1, bits=bits)
@@ -72,7 +79,7 @@ def test_the_estimate_is_corrected_for_chance_agreement(spark, bits):
         for pair in range(100)
         for side in (0, 1)
     ]
-    both = minhash.sketch(texts_of(frame(spark, rows)), method).groupBy(F.expr("doc_id div 2"))
+    both = minhash.sketch(keyed_texts(frame(spark, rows)), method).groupBy(F.expr("doc_id div 2"))
     both = both.agg(F.min("signature").alias("one"), F.max("signature").alias("other"))
     estimate = minhash.estimated_similarity(F.col("one"), F.col("other"), method)
     assert both.agg(F.avg(estimate)).first()[0] == pytest.approx(1 / 3, abs=0.02)
