@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fuelstats.errors import UnsuitableDataError
 from fuelstats.llm import arrays
 from fuelstats.llm.arrays import Batches
-from fuelstats.llm.frames import texts_of
+from fuelstats.llm.frames import TEXT_KEY, TEXT_KEY_SCHEMA, keyed_rows, keyed_texts, texts_of
 from fuelstats.llm.quality_features import surface_features, vocabulary_of
 from fuelstats.llm.shrinkage import with_site_rates
 from fuelstats.workspace import checkpoint
@@ -49,7 +49,8 @@ def train(
 
     At most ``max_labels`` labelled documents are used, chosen by a hash of their id. Null labels
     and labels without a document are ignored, and of two that contradict, false holds. Without
-    any label, a criterion passes every text that has words.
+    any label, a criterion passes every text that has words. If different texts share an id, its
+    label goes to the one that sorts first.
     """
     criteria = [name for name in labels.columns if name != "doc_id"]
     if not criteria:
@@ -63,7 +64,8 @@ def train(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_labels)
     )
-    sample = checkpoint(texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]))
+    labelled = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "good")
+    sample = checkpoint(labelled.agg(F.min("text").alias("text")))
     return {
         name: _train(sample.withColumn("good", F.col("good")[number]).dropna(subset="good"))
         for number, name in enumerate(criteria)
@@ -80,18 +82,38 @@ def judge(
     posterior, and a document is kept if that is at least a half. A text without words scores 0.
     A null host or path is a site like any other, and repeated rows each count.
     """
+    verdicts = _verdicts(docs, list(classifiers.values()), host, path)
+    return verdicts.drop("variant").toDF("doc_id", "kept", "score", *classifiers)
+
+
+def keep_good(
+    docs: DataFrame, classifiers: Mapping[str, Classifier], host: Column, path: Column
+) -> DataFrame:
+    """The rows that ``judge`` keeps, with all their columns. A text never passes for another."""
+    kept = _verdicts(docs, list(classifiers.values()), host, path).where("kept")
+    return keyed_rows(docs).join(kept, TEXT_KEY, "left_semi").select("row.*")
+
+
+def host_and_path(url: Column) -> tuple[Column, Column]:
+    """A URL's host without ``www.`` and the first folder of its path; null if it is malformed."""
+    host = F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^www\.", "")
+    return host, F.regexp_extract(F.try_parse_url(url, F.lit("PATH")), "^/([^/]*)/", 1)
+
+
+def _verdicts(docs: DataFrame, models: list[Classifier], host: Column, path: Column) -> DataFrame:
+    """Per row: its text's key, ``kept``, ``score`` and the verdict of each model."""
     site = (F.xxhash64(host).alias("host"), F.xxhash64(host, F.lit(0), path).alias("path"))
-    models = list(classifiers.values())
 
     def classified(batches: Batches) -> Batches:
         for batch in arrays.slices(batches):
             features = _features(batch["text"], [model.markers for model in models])
             odds = np.column_stack([x @ m.weights + m.bias for x, m in zip(features, models)])
             odds[features[0][:, 0] == 0] = -np.inf
-            yield batch.drop_columns("text").append_column("log_odds", arrays.row_lists(odds))
+            placed = batch.select([*TEXT_KEY, "host", "path"])
+            yield placed.append_column("log_odds", arrays.row_lists(odds))
 
-    schema = "doc_id bigint, host bigint, path bigint, log_odds array<double>"
-    rows = texts_of(docs, *site).mapInArrow(classified, schema)
+    schema = f"{TEXT_KEY_SCHEMA}, host bigint, path bigint, log_odds array<double>"
+    rows = keyed_texts(docs, *site).mapInArrow(classified, schema)
     verdicts = [f"verdict_{number}" for number in range(len(models))]
     for number, model in enumerate(models):
         log_odds = F.col("log_odds")[number]
@@ -102,23 +124,7 @@ def judge(
         verdict = F.struct(evidence.alias("evidence"), "host_rate", "path_rate", posterior)
         rows = rows.withColumn(verdicts[number], verdict).drop("host_rate", "path_rate")
     score = F.array_min(F.array(*verdicts)["posterior"])
-    return rows.select("doc_id", score >= 0.5, score, *verdicts).toDF(
-        "doc_id", "kept", "score", *classifiers
-    )
-
-
-def keep_good(
-    docs: DataFrame, classifiers: Mapping[str, Classifier], host: Column, path: Column
-) -> DataFrame:
-    """The rows that ``judge`` keeps, with all their columns."""
-    kept = judge(docs, classifiers, host, path).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
-
-
-def host_and_path(url: Column) -> tuple[Column, Column]:
-    """A URL's host without ``www.`` and the first folder of its path; null if it is malformed."""
-    host = F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^www\.", "")
-    return host, F.regexp_extract(F.try_parse_url(url, F.lit("PATH")), "^/([^/]*)/", 1)
+    return rows.select(*TEXT_KEY, (score >= 0.5).alias("kept"), score.alias("score"), *verdicts)
 
 
 def _chance(log_odds: Column) -> Column:
