@@ -3,7 +3,7 @@
 Documents are rows with a ``doc_id`` and a ``text``. Unless an operator says otherwise:
 
 - a null text is an empty one, and a row without an id is left out, as nothing could refer to it;
-- rows may repeat, but one id must not name two different texts;
+- rows may repeat, and different texts under one id are each processed on their own;
 - other columns are ignored, whatever their names, and an empty table gives an empty result;
 - texts are processed whole, so the longest one must fit in the memory of a task;
 - words are the runs of characters between ASCII white space, and are told apart by 64-bit hashes.

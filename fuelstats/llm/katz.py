@@ -158,7 +158,7 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
 
     ``score`` is the log10 probability of the text, with all unknown words as one. ``base_score``
     is that under add-one smoothed word counts, as a yardstick. An empty text is one token, its
-    end. Repeated rows are one document whose tokens all count.
+    end. Rows with one id, repeated or not, are one document whose tokens all count.
     """
     spark = docs.sparkSession
     with freeing_shuffles(spark), scratch_folder(spark, "scores") as results:

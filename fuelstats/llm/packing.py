@@ -27,6 +27,9 @@ from fuelstats.workspace import checkpoint
 
 DEFAULT_CAPACITY = 2048
 
+# The checksum orders the pieces of different texts that share an id.
+_PIECE_IDENTITY = ("doc_id", "piece", "start", "ids_crc32")
+
 
 def cut_pieces(
     docs: DataFrame,
@@ -104,7 +107,8 @@ def _with_positions(pieces: DataFrame) -> DataFrame:
     salted, part = pieces.withColumn("salt", salt), ["length", "salt"]
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     offsets = salted.groupBy(*part).count().select(*part, earlier.alias("earlier"))
-    within = F.row_number().over(Window.partitionBy(*part).orderBy("doc_id", "piece"))
+    order = [name for name in pieces.columns if name in _PIECE_IDENTITY]
+    within = F.row_number().over(Window.partitionBy(*part).orderBy(*order))
     return salted.join(offsets, part).withColumn("position", F.col("earlier") + within)
 
 
