@@ -79,8 +79,9 @@ def judge(
 
     The struct holds the text's ``evidence``, the ``host_rate`` and ``path_rate`` of the other
     documents there, and the ``posterior`` chance that the document is good. ``score`` is the least
-    posterior, and a document is kept if that is at least a half. A text without words scores 0.
-    A null host or path is a site like any other, and repeated rows each count.
+    posterior, and a document is kept if that is at least a half. A text without words scores 0,
+    and says nothing about its site: there it counts at the rate of the labels. A null host or path
+    is a site like any other, and repeated rows each count.
     """
     verdicts = _verdicts(docs, list(classifiers.values()), host, path)
     return verdicts.drop("variant").toDF("doc_id", "kept", "score", *classifiers)
@@ -117,7 +118,8 @@ def _verdicts(docs: DataFrame, models: list[Classifier], host: Column, path: Col
     verdicts = [f"verdict_{number}" for number in range(len(models))]
     for number, model in enumerate(models):
         log_odds = F.col("log_odds")[number]
-        rows = with_site_rates(checkpoint(rows.withColumn("chance", _chance(log_odds))), "chance")
+        chance = _chance(F.when(log_odds > -math.inf, log_odds).otherwise(model.base_log_odds))
+        rows = with_site_rates(checkpoint(rows.withColumn("chance", chance)), "chance")
         evidence = log_odds - model.base_log_odds
         prior = F.least(F.greatest("path_rate", F.lit(1 - _CERTAINTY)), F.lit(_CERTAINTY))
         posterior = _chance(evidence + F.log(prior / (1 - prior))).alias("posterior")

@@ -75,6 +75,7 @@ def test_the_site_decides_a_doubtful_text_but_not_a_clear_one(spark):
 @pytest.mark.parametrize("labels", [[], [(1, True), (2, None), (99, False), (None, False)]])
 def test_without_a_bad_example_only_wordless_texts_go(spark, labels):
     rows = numbered([*ODD_TEXTS, "long " * 100_000]) + [(1, "twice"), (1, "twice"), (2, "b")]
+    rows += [(2, " "), *((doc_id, None) for doc_id in range(100, 140))]
     docs = frame(spark, rows)
     classifiers = quality.train(docs, literal_table(spark, labels, "doc_id bigint, fine boolean"))
     kept = quality.keep_good(docs, classifiers, F.lit(None), F.lit(None))
