@@ -50,6 +50,9 @@ CAPTURE_SCHEMA = pa.schema(
 # The standard's name for revisit records whose payload equals an earlier one.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+# The variant is a hash that tells apart the captures that share an id.
+_CAPTURE_KEY = ["page_id", "variant"]
+
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_FORMAT = 31
 _READ_BYTES = 16 * 1024
@@ -67,6 +70,7 @@ def write_archives(
     that with the smallest id is a response and the others revisit it. A null page is empty, a null
     URL is ``about:blank`` and a null time is the start of 1970. White space and control characters
     in a URL are percent-encoded. Rows without an id are left out, and repeated rows written once.
+    Rows that share an id but differ in URL, time or payload are separate records.
     """
     spark = pages.sparkSession
     if filesystem.glob(spark, filesystem.join(folder, "*")):
@@ -80,10 +84,11 @@ def write_archives(
         captured_at.alias("at"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     ).dropna(subset="page_id")
+    rows = rows.withColumn("variant", F.hash("url", "at", "payload"))
     write = partial(_write_partition, uri=uri_of(spark, folder), archive_bytes=archive_bytes)
     with freeing_shuffles(spark):
-        records = rows.join(_revisits(rows, min_revisit_bytes), "page_id", "left")
-        records = records.repartition("page_id").sortWithinPartitions("page_id")
+        records = rows.join(_revisits(rows, min_revisit_bytes), _CAPTURE_KEY, "left")
+        records = records.repartition(*_CAPTURE_KEY).sortWithinPartitions(*_CAPTURE_KEY)
         return checkpoint(records.mapInArrow(write, "archive string, records bigint, bytes bigint"))
 
 
@@ -116,7 +121,7 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = False)
 def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
     """The pages that repeat a payload, each with the ``original`` capture of it."""
     digest = F.unhex(F.sha2("payload", 256)).alias("digest")
-    page = F.struct("page_id", "url", "at").alias("page")
+    page = F.struct("page_id", "at", "url", "variant").alias("page")
     digests = checkpoint(rows.where(F.length("payload") >= min_bytes).select(digest, page))
     originals = (
         digests.groupBy("digest")
@@ -125,8 +130,8 @@ def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
     )
     return (
         join_lookup(digests, originals, ["digest"], weight="copies")
-        .where(F.col("page.page_id") != F.col("original.page_id"))
-        .select("page.page_id", "original")
+        .where(F.col("page") != F.col("original"))
+        .select("page.page_id", "page.variant", "original")
         .distinct()
     )
 
@@ -150,9 +155,10 @@ def _write_partition(batches: Batches, uri: str, archive_bytes: int) -> Batches:
 def _distinct_pages(batches: Batches) -> Iterator[dict]:
     previous = None
     for page in (page for batch in slices(batches, "payload") for page in batch.to_pylist()):
-        if page["page_id"] != previous:
+        key = [page[name] for name in _CAPTURE_KEY]
+        if key != previous:
             yield page
-        previous = page["page_id"]
+        previous = key
 
 
 def _record(page: dict) -> bytes:
@@ -179,7 +185,7 @@ def _record(page: dict) -> bytes:
 def _identity(page: dict) -> tuple[str, str, str]:
     target = re.sub(r"[\s\x00-\x1f\x7f<>]", lambda found: quote(found[0]), page["url"])
     date = page["at"].astimezone(UTC).isoformat().replace("+00:00", "Z")
-    return f"<urn:page:{page['page_id']}:{date}>", target, date
+    return f"<urn:page:{page['page_id']}:{page['variant'] % 2**32:08x}>", target, date
 
 
 def _head(first_line: str, fields: dict) -> bytes:

@@ -64,6 +64,15 @@ def test_pages_survive_the_round_trip(spark, tmp_path, min_bytes):
         assert record.startswith(f"WARC/1.1\r\nWARC-Type: {capture['record_type']}\r\n".encode())
 
 
+def test_captures_that_share_an_id_are_all_archived(spark, tmp_path):
+    later = START + timedelta(days=1)
+    rows = [(1, "u", START, "a"), (1, "u", later, "a"), (2, "v", START, "a"), (2, "v", START, "bb")]
+    warc.write_archives(literal_table(spark, rows * 2, PAGES), str(tmp_path))
+    captures = warc.read_archives(spark, str(tmp_path))
+    found = captures.select("page_id", F.day("captured_at"), "payload_bytes", "refers_to")
+    assert_same_rows(rows_of(found), [(1, 1, 1, None), (1, 2, 1, 1), (2, 1, 1, 1), (2, 1, 2, None)])
+
+
 @pytest.mark.parametrize(
     ("damage", "message"),
     [
