@@ -106,7 +106,7 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, with all their columns; a repeated one only once."""
+    """The rows that ``near_duplicates`` keeps, with all their columns, each only once."""
     kept = _grouped(keyed_texts(docs), method).where("kept")
     rows = keyed_rows(docs).join(kept, TEXT_KEY, "left_semi")
     return rows.dropDuplicates(TEXT_KEY).select("row.*")
