@@ -76,7 +76,8 @@ def without_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> D
 
 def _cut_texts(rows: DataFrame, search: RepeatSearch) -> DataFrame:
     """Cut keyed texts. Their other columns ride along, so no text is shuffled once it is cut."""
-    texts = rows.select(*TEXT_KEY, "text")
+    # In the order of ``rows``, so that without other columns all joins share one shuffle of texts.
+    texts = rows.select("doc_id", "text", "variant")
     seeds = _seeds(texts, search)
     span, single = F.struct("start", "end").alias("spans"), F.col("start").alias("singles")
     findings = stack(
