@@ -6,7 +6,7 @@ from a hash of the row's key is the same in every run and after every task retry
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _FRACTION_BITS = 52
@@ -35,14 +35,11 @@ def normal(key: Column) -> Column:
 
 def gamma(key: Column, shape: Column) -> Column:
     """A gamma draw with scale 1 and a shape of at least 1 (Marsaglia and Tsang, 2000)."""
-    d = shape - 1 / 3
 
     def attempt(number: Column) -> Column:
         own_key = subkey(key, number)
         z = normal(own_key)
-        v = F.pow(1 + z / F.sqrt(9 * d), 3)
-        # The logarithm of a v below 0 is null, which rejects the attempt.
-        return F.when(F.log(uniform(own_key)) < z * z / 2 + d * (1 - v + F.log(v)), d * v)
+        return _if_accepted(own_key, shape, z, _proposal(shape, z))
 
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(_GAMMA_ATTEMPTS)),
@@ -54,3 +51,31 @@ def gamma(key: Column, shape: Column) -> Column:
 def beta(key: Column, a: Column, b: Column) -> Column:
     """A beta draw with both shapes at least 1."""
     return 1 / (1 + gamma(subkey(key, "b"), b) / gamma(subkey(key, "a"), a))
+
+
+def with_beta(rows: DataFrame, name: str, key: Column, a: Column, b: Column) -> DataFrame:
+    """Add the very draw that :func:`beta` gives, at a lower cost per row.
+
+    Spark interprets a loop over attempts. The first attempt, which nearly always succeeds, is
+    therefore made in columns of its own, which are compiled and computed once each.
+    """
+    drawn, z, v, gammas = rows, F.col("_z"), F.col("_v"), {}
+    for side, shape in {"a": a, "b": b}.items():
+        own_key = subkey(subkey(key, side), F.lit(1))
+        drawn = (
+            drawn.withColumn("_z", normal(own_key))
+            .withColumn("_v", _proposal(shape, z))
+            .withColumn(f"_first_{side}", _if_accepted(own_key, shape, z, v))
+        )
+        gammas[side] = F.coalesce(f"_first_{side}", gamma(subkey(key, side), shape))
+    return drawn.select(*rows.columns, (1 / (1 + gammas["b"] / gammas["a"])).alias(name))
+
+
+def _proposal(shape: Column, z: Column) -> Column:
+    return F.pow(1 + z / F.sqrt(9 * (shape - 1 / 3)), 3)
+
+
+def _if_accepted(key: Column, shape: Column, z: Column, v: Column) -> Column:
+    d = shape - 1 / 3
+    # The logarithm of a v below 0 is null, which rejects the attempt.
+    return F.when(F.log(uniform(key)) < z * z / 2 + d * (1 - v + F.log(v)), d * v)

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from fuelstats.errors import InputError
 from fuelstats.functions import draws
 from fuelstats.operators.distribution import Distribution
-from fuelstats.operators.tally import count_rows
+from fuelstats.operators.tally import WEIGHT, count_rows, tally
 
 # The replicates of a group are drawn in runs of this length, which are spread over the tasks.
 _RUN_LENGTH = 500
 
+_MIDDLE = ("_lower_position", "_upper_position")
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -33,23 +35,24 @@ class Bootstrap:
 
     def medians(self, values: Distribution) -> DataFrame:
         """Per group and ``replicate``, numbered from 0, the ``resample_median``."""
-        (column,) = values.columns
-        found = values.values_at(self._middle_positions(values))
-        return found.groupBy(*values.keys, "replicate").agg(F.avg(column).alias("resample_median"))
+        return _with_median(values, self._middle_positions(values)).drop(*_MIDDLE)
 
     def interval(self, values: Distribution) -> DataFrame:
-        """Per group, ``ci_low`` and ``ci_high``: the central 95% of the resample medians."""
+        """Per group, ``ci_low`` and ``ci_high``: the central 95% of the resample medians.
+
+        Replicates that fall on the same positions are counted where they are drawn, so a small
+        group shuffles a few rows, however many resamples it has.
+        """
+        drawn = tally(self._middle_positions(values), [*values.keys, *_MIDDLE])
+        ends = F.percentile("resample_median", [0.025, 0.975], F.col(WEIGHT))
         return (
-            self.medians(values)
+            _with_median(values, drawn)
             .groupBy(*values.keys)
-            .agg(
-                F.percentile("resample_median", 0.025).alias("ci_low"),
-                F.percentile("resample_median", 0.975).alias("ci_high"),
-            )
+            .agg(ends[0].alias("ci_low"), ends[1].alias("ci_high"))
         )
 
     def _middle_positions(self, values: Distribution) -> DataFrame:
-        """Two rows per replicate, with the sorted positions that its middle draws fall on."""
+        """Per replicate, the two sorted positions that its middle draws fall on."""
         keys = values.keys
         n, start, lower = F.col("_n"), F.col("_start"), F.col("_lower")
         final = F.lit(self.resamples - 1)
@@ -68,10 +71,19 @@ class Bootstrap:
         # The next draw above the k-th is the least of the n - k that are uniform on the rest.
         step = -F.expm1(F.log(draws.uniform(key)) / (n - k))
         upper = F.when(n % 2 == 0, lower + (1 - lower) * step).otherwise(lower)
-        positions = F.array(*(F.least(F.floor(draw * n), n - 1) for draw in (lower, upper)))
-        return replicates.withColumn("_lower", draws.beta(key, k, n + 1 - k)).select(
-            *keys, "replicate", F.explode(positions).alias("position")
+        positions = (
+            F.least(F.floor(draw * n), n - 1).alias(name)
+            for name, draw in zip(_MIDDLE, (lower, upper), strict=True)
         )
+        drawn = draws.with_beta(replicates, "_lower", key, k, n + 1 - k)
+        return drawn.select(*keys, "replicate", *positions)
+
+
+def _with_median(values: Distribution, drawn: DataFrame) -> DataFrame:
+    """Add to distinct rows with middle positions the mean of the values there."""
+    (column,) = values.columns
+    found = values.values_at(drawn.withColumn("position", F.explode(F.array(*_MIDDLE))))
+    return found.groupBy(*drawn.columns).agg(F.avg(column).alias("resample_median"))
 
 
 DEFAULT_BOOTSTRAP = Bootstrap()

@@ -74,3 +74,9 @@ def test_beta_draws_follow_their_distribution(spark, a, b):
     drawn = spark.range(20_000).select(draws.beta(F.col("id"), F.lit(a), F.lit(b))).toArrow()
     expected = np.random.default_rng(0).beta(a, b, 200_000)
     assert distribution_distance(drawn[0].to_numpy(), expected) < 0.015
+
+
+def test_a_beta_column_holds_the_same_draws_as_the_expression(spark):
+    key, a, b = F.col("id"), F.col("id") % 3 + 1, F.col("id") % 5 + 1
+    drawn = draws.with_beta(spark.range(5_000), "draw", key, a, b)
+    assert drawn.where(F.col("draw") == draws.beta(key, a, b)).count() == 5_000

@@ -12,6 +12,7 @@ from fuelstats.analysis.model_years import model_year_mpg
 from fuelstats.analysis.pairing import Years
 from fuelstats.errors import UnsuitableDataError
 from fuelstats.operators.bootstrap import Bootstrap
+from fuelstats.operators.distribution import Distribution
 from fuelstats.operators.signed_rank import signed_rank_test, with_signed_ranks
 from fuelstats.queries import paired
 from fuelstats.sources.literal import literal_table
@@ -79,6 +80,16 @@ def test_draws_depend_on_the_seed_alone(spark, request):
     assert drawn(5, seed=42) == usual
 
 
+def test_an_interval_looks_up_each_drawn_pair_of_positions_once(spark, monkeypatch):
+    changes = change.changes_of(pairs(spark, "tied"), "label")
+    medians = [row["resample_median"] for row in Bootstrap().medians(changes).collect()]
+    asked, values_at = [], Distribution.values_at
+    monkeypatch.setattr(Distribution, "values_at", lambda x, y: asked.append(y) or values_at(x, y))
+    _, *ends = Bootstrap().interval(changes).first()
+    assert ends == pytest.approx(np.quantile(medians, [0.025, 0.975]))
+    assert asked[0].count() <= 2 * len(list(combinations_with_replacement(CHANGES["tied"], 2)))
+
+
 def test_a_bootstrap_needs_resamples_and_pairs(spark):
     assert change.bootstrap_medians(pairs(spark)).isEmpty()
     with pytest.raises(ValueError, match="at least one resample"):
