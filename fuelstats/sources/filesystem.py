@@ -3,6 +3,7 @@
 import os
 import posixpath
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -47,6 +48,12 @@ def hidden_below(spark: SparkSession, folder: str, name_pattern: str) -> set[str
     return hidden
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of the one file at an escaped URI, as ``DataFrame.inputFiles`` lists them."""
+    storage, location = locate(spark, unquote(uri))
+    return storage.getFileStatus(location).getLen()
+
+
 def require_input(spark: SparkSession, path: str) -> None:
     """Fail with a plain message if nothing matches ``path``."""
     if not _matches(spark, path):
