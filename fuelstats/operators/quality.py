@@ -55,8 +55,10 @@ def data_quality(ratings: DataFrame, null_tokens: bool = True) -> DataFrame:
 def duplicate_groups(ratings: DataFrame, null_tokens: bool = True) -> DataFrame:
     """Each normalised rating that occurs more than once, with its ``copies`` and ``is_valid``."""
     normalized = cleaning.normalize(ratings, null_tokens)
+    compared = [cells.quoted(name) for name in normalized.columns]
     return (
-        normalized.groupBy(*map(cells.quoted, normalized.columns))
+        shuffled_for_grouping(normalized, compared)
+        .groupBy(*compared)
         .agg(F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
         .withColumn("is_valid", cleaning.is_valid())

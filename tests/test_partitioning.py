@@ -31,3 +31,7 @@ def assert_tasks_follow_the_input(spark, folder, grouping):
 
 def test_quality_counters(spark, folder):
     assert_tasks_follow_the_input(spark, folder, quality.data_quality)
+
+
+def test_duplicate_groups(spark, folder):
+    assert_tasks_follow_the_input(spark, folder, quality.duplicate_groups)
