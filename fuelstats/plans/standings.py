@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from fuelstats.analysis import benchmarks
 from fuelstats.analysis.model_years import ECONOMY_MEASURES, MEDIAN_NAMES, MIN_MODELS
 from fuelstats.operators.distribution import Distribution, median
+from fuelstats.operators.partitioning import shuffled_for_grouping
 from fuelstats.operators.tally import count_rows, tally
 from fuelstats.schema import MODEL, MODEL_YEAR
 from fuelstats.session import run_together
@@ -35,10 +36,11 @@ class Standings:
     @classmethod
     def of(cls, vehicles: DataFrame, min_models: int = MIN_MODELS, by: Sequence[str] = ()) -> Self:
         """Compute the benchmarks in two scans of ``vehicles``."""
-        spark = vehicles.sparkSession
+        spark, keys = vehicles.sparkSession, [*by, *MODEL_YEAR]
+        by_rating = shuffled_for_grouping(vehicles, [*keys, *ECONOMY_MEASURES])
         ratings, kinds = run_together(
             spark,
-            lambda: Distribution.of(vehicles, [*by, *MODEL_YEAR], ECONOMY_MEASURES),
+            lambda: Distribution.of(by_rating, keys, ECONOMY_MEASURES),
             lambda: checkpoint(tally(vehicles, [*by, "class", "drv", "combined_mpg"])),
         )
         medians = {MEDIAN_NAMES[measure]: median(measure) for measure in ECONOMY_MEASURES}

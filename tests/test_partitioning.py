@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from fuelstats.operators import quality
+from fuelstats.operators import cleaning, groups, quality
 from fuelstats.operators.partitioning import TASK_BYTES_SETTING
+from fuelstats.plans.standings import Standings
+from fuelstats.workspace import checkpoint
 from tests.builders import panel, raw, settings
 from tests.compare import assert_same_rows, rows_of
 
@@ -35,3 +37,13 @@ def test_quality_counters(spark, folder):
 
 def test_duplicate_groups(spark, folder):
     assert_tasks_follow_the_input(spark, folder, quality.duplicate_groups)
+
+
+def test_the_tally_behind_the_metrics(spark, folder, monkeypatch):
+    def first_tally(ratings):
+        tallies = []
+        monkeypatch.setattr(groups, "checkpoint", lambda x: tallies.append(x) or checkpoint(x))
+        Standings.of(cleaning.clean(ratings))
+        return tallies[0].select("*")
+
+    assert_tasks_follow_the_input(spark, folder, first_tally)
