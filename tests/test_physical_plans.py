@@ -6,7 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from fuelstats.analysis import history, pairing
+from fuelstats.analysis import coverage, history, pairing
 from fuelstats.operators import cleaning, joins, quality
 from fuelstats.operators.signed_rank import with_signed_ranks
 from fuelstats.plans.sql_report import STANDARD_TITLES, run_standard_statement
@@ -80,3 +80,10 @@ def test_shortlists_are_cut_before_their_shuffle(spark, sample_dir, changes, mon
 def test_an_oversized_ranking_uses_no_single_partition(changes, tiny_tasks):
     plan = plan_of(with_signed_ranks(changes, "change_mpg"))
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)
+
+
+def test_the_preflight_aggregates_ratings_without_sorting_them(raw_scan, monkeypatch):
+    computed = []
+    monkeypatch.setattr(coverage, "checkpoint", lambda rows: computed.append(rows) or rows)
+    coverage.preflight(cleaning.clean(raw_scan))
+    assert not re.search("ObjectHashAggregate|Sort", plan_of(computed[0]))
