@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from fuelstats.analysis.coverage import duplicate_removal_impact
 from fuelstats.operators import cleaning, groups, quality
 from fuelstats.operators.partitioning import TASK_BYTES_SETTING
 from fuelstats.plans.standings import Standings
@@ -47,3 +48,13 @@ def test_the_tally_behind_the_metrics(spark, folder, monkeypatch):
         return tallies[0].select("*")
 
     assert_tasks_follow_the_input(spark, folder, first_tally)
+
+
+def test_the_impact_of_removing_duplicates(spark, folder, monkeypatch):
+    def first_tally(ratings):
+        tallies = []
+        monkeypatch.setattr(groups, "checkpoint", lambda x: tallies.append(x) or checkpoint(x))
+        duplicate_removal_impact(cleaning.clean(ratings))
+        return tallies[0].select("*")
+
+    assert_tasks_follow_the_input(spark, folder, first_tally)
