@@ -53,19 +53,28 @@ class Distribution:
     def summarize(self, **outputs: Quantile | Column) -> DataFrame:
         """One row per group with the named quantiles and aggregates of the tally."""
         keys = self.keys
+        quantiles = {name: q for name, q in outputs.items() if isinstance(q, Quantile)}
+        others = [outputs[name].alias(name) for name in outputs if name not in quantiles]
 
         def in_one_task(counts: DataFrame) -> DataFrame:
-            aggregates = (_as_aggregate(output).alias(name) for name, output in outputs.items())
             if not keys:
-                return counts.agg(*aggregates)
+                found = (_percentile(q).alias(name) for name, q in quantiles.items())
+                return counts.agg(*found, *others).select(*outputs)
             # A tally is split by value, which leaves a partial aggregation nothing to combine, so
             # it is shuffled first. Spark then sorts by the keys, and a leading hash speeds that up.
             whole_groups = counts.withColumn("_hash", group_hash(keys)).repartition("_hash")
-            return whole_groups.groupBy("_hash", *keys).agg(*aggregates).drop("_hash")
+            # As an aggregate, a percentile is serialised once per group, which costs far more than
+            # a small group's rows do. Over a window it is not.
+            group = Window.partitionBy("_hash", *keys)
+            beside = {f"_{name}": _percentile(q).over(group) for name, q in quantiles.items()}
+            return (
+                whole_groups.withColumns(beside)
+                .groupBy("_hash", *keys)
+                .agg(*(F.first(f"_{name}").alias(name) for name in quantiles), *others)
+                .select(*keys, *outputs)
+            )
 
         def distributed(counts: DataFrame) -> DataFrame:
-            quantiles = {name: q for name, q in outputs.items() if isinstance(q, Quantile)}
-            others = [outputs[name].alias(name) for name in outputs if name not in quantiles]
             parts = [counts.groupBy(*keys).agg(count_rows().alias(WEIGHT), *others)]
             if quantiles:
                 parts.append(select_quantiles(counts, keys, quantiles))
@@ -112,7 +121,5 @@ def summarize(rows: DataFrame, keys: Sequence[str], **outputs: Quantile | Column
     return Distribution.of(rows, keys, list(columns)).summarize(**outputs)
 
 
-def _as_aggregate(output: Quantile | Column) -> Column:
-    if isinstance(output, Quantile):
-        return F.percentile(output.column, output.probability, F.col(WEIGHT))
-    return output
+def _percentile(quantile: Quantile) -> Column:
+    return F.percentile(quantile.column, quantile.probability, F.col(WEIGHT))
