@@ -33,7 +33,8 @@ from fuelstats.llm.frames import (
 from fuelstats.llm.parcels import PARCEL_SCHEMA, pack, unpack
 from fuelstats.llm.set_filters import BITMAP_WORDS, INDEX, POSTING, PROBE
 from fuelstats.llm.words import Words
-from fuelstats.operators.joins import rows_with_keys
+from fuelstats.operators.groups import Step
+from fuelstats.operators.joins import max_broadcast_keys, rows_with_keys, stack
 from fuelstats.operators.tally import total
 from fuelstats.workspace import checkpoint
 
@@ -44,6 +45,9 @@ _OTHER_PLACE = [f"other_{name}" for name in _PLACE]
 _QUOTA_GROWTH = 256
 _COUNTERS_PER_REDUCER = 2**18
 
+# Against the limit on broadcast keys, a set counts once, and once more for each so many tokens.
+_TOKENS_PER_KEY = 16
+
 
 @dataclass(frozen=True)
 class LineSearch:
@@ -75,9 +79,8 @@ def drop_similar_lines(docs: DataFrame, search: LineSearch = LineSearch()) -> Da
     with freeing_shuffles(docs.sparkSession):
         rarity = _graded_counts(texts.select("text"), _tokens, _rarity, search.counters)
         lines = checkpoint(_distinct_lines(texts, _broadcast(docs, rarity), search))
-        kept = lines.select(*_PLACE)
-        for matched in _matched_lines(texts, lines, search):
-            kept = kept.join(matched, _PLACE, "left_anti")
+        matched = stack(_matched_lines(texts, lines, search))
+        kept = lines.select(*_PLACE).join(matched, _PLACE, "left_anti")
         kept = checkpoint(kept.groupBy(*TEXT_KEY).agg(F.collect_list("line").alias("lines")))
     return texts.join(kept, TEXT_KEY, "left").mapInArrow(
         _rewrite,
@@ -188,6 +191,12 @@ def _matched_lines(texts: DataFrame, lines: DataFrame, search: LineSearch) -> It
     """The places of the lines that resemble an earlier one, pass by pass."""
     postings = lines.agg(total(F.length("prefix") / 4)).first()[0]
     shards = 1 + int(postings) // search.task_postings
+    # A pass reads its tables several times, in as many tasks as the corpus needs.
+    tasks = max(shards, lines.sparkSession.sparkContext.defaultParallelism)
+    lines = lines.coalesce(tasks)
+
+    def stored(rows: DataFrame) -> DataFrame:
+        return checkpoint(rows).coalesce(tasks)
 
     def parts_per_list(rows: DataFrame, fewest: int) -> np.ndarray:
         def parts(counts: np.ndarray) -> np.ndarray:
@@ -205,14 +214,14 @@ def _matched_lines(texts: DataFrame, lines: DataFrame, search: LineSearch) -> It
     parcels = posted(lines, PROBE | INDEX, grid)
     in_split_lists = _in_split_lists(lines if columns.max() > 1 else lines.limit(0), grid)
     while True:
-        candidates = checkpoint(_candidates(parcels, search.min_percent, quota))
+        candidates = stored(_candidates(parcels, search.min_percent, quota))
         pairs = candidates.where(F.col("other_line").isNotNull())
-        matched = checkpoint(_verified(pairs, texts, search.min_percent))
+        matched = stored(_verified(pairs, texts, search.min_percent, stored))
         yield matched
         unfinished = candidates.where(F.col("other_line").isNull()).select(*_PLACE)
         if quota == 1:
             unfinished = unfinished.union(in_split_lists).distinct()
-        undecided = checkpoint(unfinished.join(matched, _PLACE, "left_anti"))
+        undecided = stored(unfinished.join(matched, _PLACE, "left_anti"))
         if undecided.isEmpty():
             return
         probes = checkpoint(rows_with_keys(lines, undecided))
@@ -275,7 +284,7 @@ def _candidates(parcels: DataFrame, percent: int, quota: int) -> DataFrame:
     return parcels.groupBy("shard").applyInArrow(paired, schema).distinct()
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, percent: int, stored: Step) -> DataFrame:
     """The lines that are similar to one of their candidates, judged on their whole sets."""
 
     def whole_sets(batches: Batches) -> Batches:
@@ -287,20 +296,28 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             yield lines.select(_PLACE).append_column("tokens", arrays.as_lists(*sets))
 
     places = pairs.select(*_PLACE).union(pairs.select(*_OTHER_PLACE))
-    wanted = checkpoint(places.groupBy(*TEXT_KEY).agg(F.collect_set("line").alias("lines")))
-    holders = rows_with_keys(texts, wanted.select("doc_id").distinct()).join(wanted, TEXT_KEY)
+    wanted = stored(places.groupBy(*TEXT_KEY).agg(F.collect_set("line").alias("lines")))
+    holders = rows_with_keys(texts, wanted.select("doc_id")).join(wanted, TEXT_KEY)
     schema = f"{_PLACE_SCHEMA}, tokens array<bigint>"
-    sets = checkpoint(holders.mapInArrow(whole_sets, schema))
+    sets = stored(holders.mapInArrow(whole_sets, schema))
     common = F.size(F.array_intersect("tokens", "others")).cast("bigint")
     return (
-        salted_join(pairs, sets.toDF(*_OTHER_PLACE, "others"), _OTHER_PLACE)
-        .join(sets, _PLACE)
+        _with_sets(pairs, sets)
         .where(100 * common >= percent * (F.size("tokens") + F.size("others") - common))
         .select(*_PLACE)
         .distinct()
     )
 
 
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each pair with the ``tokens`` of its line and the ``others`` of its candidate."""
+    others = sets.toDF(*_OTHER_PLACE, "others")
+    (size,) = sets.agg(total(1 + F.size("tokens") / _TOKENS_PER_KEY)).first()
+    if size <= max_broadcast_keys(sets.sparkSession):
+        return pairs.join(F.broadcast(others), _OTHER_PLACE).join(F.broadcast(sets), _PLACE)
+    return salted_join(pairs, others, _OTHER_PLACE).join(sets, _PLACE)
+
+
 def _rewrite(batches: Batches) -> Batches:
     for batch in arrays.slices(batches):
         lines, bounds = _split(batch)

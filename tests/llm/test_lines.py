@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 from fuelstats.llm import queries, set_filters
-from fuelstats.llm.frames import TEXT_KEY, keyed_texts
+from fuelstats.llm.frames import TEXT_KEY, keyed_texts, salted_join
 from fuelstats.llm.lines import LineSearch, drop_similar_lines
+from fuelstats.operators.joins import MAX_BROADCAST_KEYS_SETTING
+from tests.builders import settings
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, edited, frame, lower_words_of, numbered, prose, stored_rows
 
@@ -75,3 +77,15 @@ def test_a_corpus_without_words_is_left_alone(spark, rows):
 def test_the_query_equals_brute_force(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(sample_dir)]
     assert_same_rows(rows_of(queries.distinct_lines(spark, sample_dir)), brute_force(rows, 80))
+
+
+@pytest.mark.parametrize(("limit", "shuffled"), [("100", False), ("1", True)])
+def test_word_sets_are_shuffled_only_beyond_the_limit(spark, monkeypatch, limit, shuffled):
+    joins = []
+    monkeypatch.setattr(
+        "fuelstats.llm.lines.salted_join", lambda *sides: joins.append(sides) or salted_join(*sides)
+    )
+    rows = numbered(["a b c d e\nf g", "h\na b c d"])
+    with settings(spark, {MAX_BROADCAST_KEYS_SETTING: limit}):
+        assert_same_rows(rows_of(drop_similar_lines(frame(spark, rows))), brute_force(rows, 80))
+    assert bool(joins) == shuffled
