@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fuelstats.llm import arrays
 from fuelstats.llm.arrays import Batches
@@ -19,6 +20,8 @@ from fuelstats.llm.word_cache import ENCODING_BYTES, WordCache, encode_whole, us
 
 DEFAULT_THREADS = 2
 
+_WORDS_PER_RUN = 64
+
 
 def encode_documents(
     docs: DataFrame, model_path: str | Path, verify: bool = False, threads: int = DEFAULT_THREADS
@@ -36,7 +39,7 @@ def encode_documents(
     def encoded(batches: Batches) -> Batches:
         use_threads(threads)
         tokenizer, decoder = model.tokenizer(), _Decoder(model)
-        cache = WordCache(tokenizer, adds_space=True)
+        cache = WordCache(tokenizer, adds_space=True, encode_parts=_Runs(model, tokenizer).encode)
         encode = cache.encode if model.splits_at_spaces else partial(encode_whole, tokenizer)
         original = sentencepiece.SentencePieceProcessor(model_proto=serialized) if verify else None
         for batch in arrays.slices(batches, size=ENCODING_BYTES):
@@ -44,7 +47,7 @@ def encode_documents(
             columns = {"doc_id": batch["doc_id"], "ids": ids}
             if verify:
                 columns["parity"] = [
-                    original.encode(text) == found.values.to_numpy().tolist()
+                    np.array_equal(original.encode_as_numpy(text), found.values.to_numpy())
                     for text, found in zip(batch["text"].to_pylist(), ids, strict=True)
                 ]
                 columns["round_trip"] = pc.equal(decoder.decode(ids), batch["text"])
@@ -71,6 +74,28 @@ def decode_documents(encoded: DataFrame, model_path: str | Path) -> DataFrame:
     return rows.mapInArrow(decoded, "doc_id bigint, text string")
 
 
+class _Runs:
+    """Encodes single words in runs, as the library spends more on each text than on one word."""
+
+    def __init__(self, model: PieceModel, tokenizer: Tokenizer) -> None:
+        self._encode = partial(encode_whole, tokenizer)
+        self._starts_word = np.array([piece.startswith(MARKER) for piece in model.pieces])
+
+    def encode(self, parts: pa.StringArray) -> pa.ListArray:
+        is_word = np.array(pc.match_substring_regex(parts, rf"\A[^ {MARKER}]+\z"))
+        words = parts.filter(is_word)
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_RUN), len(words))
+        ids, _ = arrays.flat(self._encode(pc.binary_join(arrays.as_lists(words, bounds), " ")))
+        starts = np.flatnonzero(self._starts_word[ids])
+        # A model without a piece for the bare marker may leave the start of a word unmarked.
+        if len(starts) != len(words):
+            return self._encode(parts)
+        of_words = arrays.as_lists(ids, np.append(starts, len(ids)))
+        found = pa.concat_arrays([of_words, self._encode(parts.filter(~is_word))])
+        places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+        return found.take(places)
+
+
 class _Decoder:
     """Spells whole batches by table lookup, which spares the library a string per piece."""
 

@@ -1,6 +1,8 @@
 """Encode texts with a ``tokenizers`` tokenizer, which is asked about each distinct word once."""
 
 import os
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -45,10 +47,17 @@ class WordCache:
 
     Texts are cut there, and the ids of the parts are remembered until the cache is full. With
     ``adds_space``, the tokenizer puts a space before every text, which replaces that of a part.
+    ``encode_parts`` may offer a faster way than ``encode_whole`` to the ids of new parts.
     """
 
-    def __init__(self, tokenizer: Tokenizer, adds_space: bool = False) -> None:
-        self._tokenizer, self._adds_space = tokenizer, adds_space
+    def __init__(
+        self,
+        tokenizer: Tokenizer,
+        adds_space: bool = False,
+        encode_parts: Callable[[pa.Array], pa.ListArray] | None = None,
+    ) -> None:
+        self._encode_parts = encode_parts or partial(encode_whole, tokenizer)
+        self._adds_space = adds_space
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -75,7 +84,7 @@ class WordCache:
         new = parts.filter(places < 0)
         places[places < 0] = len(self._parts) + np.arange(len(new))
         asked = pc.binary_replace_slice(new, 0, 1, "") if self._adds_space else new
-        answers = encode_whole(self._tokenizer, asked.view(pa.string()))
+        answers = self._encode_parts(asked.view(pa.string()))
         self._parts = pa.concat_arrays([self._parts, new])
         self._ids = pa.concat_arrays([self._ids, answers])
         return self._ids.take(places)

@@ -102,3 +102,18 @@ def test_the_query_verifies_every_document(spark, sample_dir):
     ids = {row["doc_id"]: original.encode(row["text"]) for row in stored_rows(sample_dir)}
     expected = [(doc_id, found, True, True, len(found)) for doc_id, found in ids.items()]
     assert_same_rows(rows_of(queries.sentence_piece_ids(spark, sample_dir)), expected)
+
+
+@pytest.mark.parametrize("options", [None, *product([False, True], [True], [False, True])], ids=str)
+def test_new_words_reach_the_library_in_runs(options, monkeypatch):
+    serialized = unigram_model(*options) if options else model_path().read_bytes()
+    rng, model, asked = random.Random(14), PieceModel.parse(serialized), []
+    parts = ["".join(rng.choices("abc\né漢🦩", k=rng.randrange(1, 6))) for _ in range(3_000)]
+    parts += ["".join(rng.choices(FRAGMENTS, k=rng.randrange(6))) for _ in range(200)]
+    rng.shuffle(parts)
+    monkeypatch.setattr(
+        sentence_pieces, "encode_whole", lambda x, y: asked.extend(y) or encode_whole(x, y)
+    )
+    found = sentence_pieces._Runs(model, model.tokenizer()).encode(pa.array(parts))
+    assert found.to_pylist() == SentencePieceProcessor(model_proto=serialized).encode(parts)
+    assert len(asked) < len(parts) / 10
