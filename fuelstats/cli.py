@@ -52,8 +52,9 @@ def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the whole analysis on a CSV file or folder and print its metrics."""
     bootstrap = Bootstrap(options.resamples, options.seed)
     statements = _statements(options.sql) if options.sql else None
+    paths = options.csv_path, options.output_dir
     document = full_analysis.run_analysis(
-        spark, options.csv_path, options.output_dir, bootstrap, options.min_models, statements
+        spark, *paths, bootstrap, options.min_models, statements, options.plain_csv
     )
     (text,) = document.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").first()
     print(json.dumps(json.loads(text), indent=2, ensure_ascii=False))
@@ -139,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     analyze.add_argument("--seed", type=int, default=DEFAULT_BOOTSTRAP.seed)
     analyze.add_argument("--min-models", type=int, default=MIN_MODELS)
     analyze.add_argument("--sql", nargs="+", type=Path, help="run these, not the standard queries")
+    analyze.add_argument("--plain-csv", action="store_true", help="do not gzip the clean CSV")
     sql = command("sql", _sql, "analysis_dir", "report_dir")
     sql.add_argument("files", nargs="+", type=Path, help="one statement each, titled by comment")
     command("review", _review, "analysis_dir")

@@ -5,15 +5,17 @@ a task, and :mod:`fuelstats.operators.selection` the others.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fuelstats.operators import parcels
 from fuelstats.operators.groups import Groups, group_hash, max_group_rows
 from fuelstats.operators.joins import side_by_side, stack
 from fuelstats.operators.ordering import WEIGHT_BEFORE, with_running_total
+from fuelstats.operators.partitioning import shuffled_for_grouping
 from fuelstats.operators.selection import Quantile, select_quantiles
 from fuelstats.operators.tally import WEIGHT, count_rows, tally
 
@@ -112,6 +114,29 @@ def summarize(rows: DataFrame, keys: Sequence[str], **outputs: Quantile | Column
     return Distribution.of(rows, keys, list(columns)).summarize(**outputs)
 
 
+def stored_quantiles(
+    rows: DataFrame, keys: Sequence[str], count: str, **quantiles: Quantile
+) -> DataFrame:
+    """Each group's size, named ``count``, and exact quantiles, for stored rows in small groups.
+
+    A tally hardly shrinks such groups, so those of a large table are shuffled once, as they are.
+    Only the groups that are too large for a task are tallied first.
+    """
+    columns = [*keys, *dict.fromkeys(quantile.column for quantile in quantiles.values())]
+    shards = 0 if WEIGHT in rows.columns else parcels.shard_count(rows.select(columns))
+
+    def untallied(part: DataFrame) -> DataFrame:
+        wanted = {name: astuple(quantile) for name, quantile in quantiles.items()}
+        return parcels.group_quantiles(part, keys, wanted, shards).withColumnRenamed(WEIGHT, count)
+
+    def tallied(part: DataFrame) -> DataFrame:
+        return summarize(part, keys, **{count: count_rows()}, **quantiles)
+
+    if not shards:
+        return tallied(shuffled_for_grouping(rows, columns))
+    return Groups.of_stored(rows.select(columns), keys).apply(untallied, tallied)
+
+
 def _as_aggregate(output: Quantile | Column) -> Column:
     if isinstance(output, Quantile):
         return F.percentile(output.column, output.probability, F.col(WEIGHT))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fuelstats.functions import cells
 from fuelstats.operators import cleaning
+from fuelstats.operators.parcels import wide_tally
 from fuelstats.operators.partitioning import shuffled_for_grouping
 from fuelstats.operators.tally import WEIGHT, count_rows, count_where, tally, total
 from fuelstats.schema import RATING_COLUMNS, TEXT_COLUMNS, VALID_RANGES, require_columns
@@ -34,10 +35,9 @@ def count_faults(audited_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Duplicates are the copies beyond the first, valid or not, equal in every column.
     """
-    compared = [cells.quoted(name) for name in audited_rows.columns if name != NULL_CELLS]
-    distinct = shuffled_for_grouping(audited_rows, compared).groupBy(*compared).agg(
-        F.count("*").alias(WEIGHT), F.sum(NULL_CELLS).alias(NULL_CELLS)
-    )
+    compared = [name for name in audited_rows.columns if name != NULL_CELLS]
+    unread = [name for name in compared if name not in (*by, *VALID_RANGES)]
+    distinct = wide_tally(audited_rows, compared, [NULL_CELLS], omitted=unread)
     return distinct.groupBy(*by).agg(
         count_rows().alias("rows_raw"),
         count_where(cleaning.is_valid()).alias("rows_clean"),

@@ -159,7 +159,7 @@ def _dataset_figures(standings: Standings, quality: DataFrame) -> DataFrame:
         quality.select(*by, F.struct(*quality.drop(*by).columns).alias("data_quality")),
         per_year.groupBy(*by).agg(_by_year(F.col("rows")).alias("source_observations_by_year")),
         standings.model_years.groupBy(*by).agg(*coverage.name_counts()),
-        coverage.overall_medians(standings.ratings, by),
+        coverage.overall_medians(standings.kinds, by),
         years.groupBy(*by).agg(_by_year(year_figures).alias("year_comparison")),
         benchmarks.leaders(standings.classes, standings.manufacturers, by),
         keys=by,

@@ -7,10 +7,10 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from fuelstats.analysis import benchmarks
-from fuelstats.analysis.model_years import ECONOMY_MEASURES, MEDIAN_NAMES, MIN_MODELS
-from fuelstats.operators.distribution import Distribution, median
-from fuelstats.operators.partitioning import shuffled_for_grouping
-from fuelstats.operators.tally import count_rows, tally
+from fuelstats.analysis.model_years import ECONOMY_MEASURES, MEDIAN_NAMES, MIN_MODELS, MPG_MEASURES
+from fuelstats.operators.distribution import median, stored_quantiles
+from fuelstats.operators.groups import Groups
+from fuelstats.operators.parcels import wide_tally
 from fuelstats.schema import MODEL, MODEL_YEAR
 from fuelstats.session import run_together
 from fuelstats.workspace import checkpoint
@@ -20,13 +20,12 @@ from fuelstats.workspace import checkpoint
 class Standings:
     """Median-based benchmarks of clean ratings, which are one dataset or one per value of ``by``.
 
-    ``ratings`` and ``kinds`` are tallies of MPG, by model-year and by class and drivetrain. All
-    else derives from them. ``model_years`` includes those with a null name.
+    ``kinds`` is a tally of MPG by class and drivetrain, and ``model_years`` has the medians of each
+    model and year, including those with a null name. All else derives from these two.
     """
 
     by: tuple[str, ...]
     min_models: int
-    ratings: DataFrame
     kinds: DataFrame
     model_years: DataFrame
     years: DataFrame
@@ -35,16 +34,11 @@ class Standings:
 
     @classmethod
     def of(cls, vehicles: DataFrame, min_models: int = MIN_MODELS, by: Sequence[str] = ()) -> Self:
-        """Compute the benchmarks in two scans of ``vehicles``."""
+        """Compute the benchmarks of stored ``vehicles``, in two to four scans of a few columns."""
         spark, keys = vehicles.sparkSession, [*by, *MODEL_YEAR]
-        by_rating = shuffled_for_grouping(vehicles, [*keys, *ECONOMY_MEASURES])
-        ratings, kinds = run_together(
-            spark,
-            lambda: Distribution.of(by_rating, keys, ECONOMY_MEASURES),
-            lambda: checkpoint(tally(vehicles, [*by, "class", "drv", "combined_mpg"])),
-        )
+        kinds = Groups.of(wide_tally(vehicles, [*by, "class", "drv", *MPG_MEASURES]), by).rows
         medians = {MEDIAN_NAMES[measure]: median(measure) for measure in ECONOMY_MEASURES}
-        model_years = checkpoint(ratings.summarize(configurations=count_rows(), **medians))
+        model_years = checkpoint(stored_quantiles(vehicles, keys, "configurations", **medians))
         named = model_years.dropna(subset=MODEL)
         tables = run_together(
             spark,
@@ -52,4 +46,4 @@ class Standings:
             lambda: benchmarks.group_medians(kinds, "class", by),
             lambda: checkpoint(benchmarks.manufacturer_scores(named, min_models, by)),
         )
-        return cls(tuple(by), min_models, ratings.counts, kinds, model_years, *tables)
+        return cls(tuple(by), min_models, kinds, model_years, *tables)
