@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fuelstats.operators.distribution import median, summarize
+from fuelstats.operators.distribution import median, stored_quantiles, summarize
 from fuelstats.operators.tally import count_rows
 from fuelstats.schema import FUEL_INTENSITY, MODEL, MODEL_YEAR
 
@@ -25,20 +25,28 @@ MIN_MODELS = 3
 
 
 def model_year_medians(
-    vehicles: DataFrame, measures: Sequence[str] = ECONOMY_MEASURES, within: Sequence[str] = ()
+    vehicles: DataFrame,
+    measures: Sequence[str] = ECONOMY_MEASURES,
+    within: Sequence[str] = (),
+    stored: bool = False,
 ) -> DataFrame:
     """Per model and year, the number of ``configurations`` and the exact median of each measure.
 
     ``within`` splits models further, for example by class. Rows with a null key are left out.
+    Rows that are ``stored``, and so cheap to scan again, take one shuffle instead of two.
     """
     keys = [*within, *MODEL_YEAR]
     medians = {MEDIAN_NAMES[measure]: median(measure) for measure in measures}
+    if stored:
+        return stored_quantiles(vehicles.dropna(subset=keys), keys, "configurations", **medians)
     return summarize(vehicles.dropna(subset=keys), keys, configurations=count_rows(), **medians)
 
 
-def model_year_mpg(vehicles: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def model_year_mpg(
+    vehicles: DataFrame, within: Sequence[str] = (), stored: bool = False
+) -> DataFrame:
     """:func:`model_year_medians` of combined MPG alone, which is all that most analyses need."""
-    return model_year_medians(vehicles, ["combined_mpg"], within)
+    return model_year_medians(vehicles, ["combined_mpg"], within, stored)
 
 
 def model_year_means(vehicles: DataFrame) -> DataFrame:

@@ -80,3 +80,11 @@ def test_a_beta_column_holds_the_same_draws_as_the_expression(spark):
     key, a, b = F.col("id"), F.col("id") % 3 + 1, F.col("id") % 5 + 1
     drawn = draws.with_beta(spark.range(5_000), "draw", key, a, b)
     assert drawn.where(F.col("draw") == draws.beta(key, a, b)).count() == 5_000
+
+
+def test_only_text_that_may_be_padded_is_trimmed(spark, monkeypatch):
+    ends = [*cells.WHITE_SPACE, "!", "~", "\x00", "\x7f", "\u00e9", "\u200b", ""]
+    texts = [f"{first}a{last}" for first in ends for last in ends]
+    assert evaluate(spark, cells.stripped("x"), texts, "string") == [t.strip() for t in texts]
+    monkeypatch.setattr(cells, "_WHITE_SPACE_SQL", " a")
+    assert evaluate(spark, cells.stripped("x"), ["aba", "aba "], "string") == ["aba", "b"]
